@@ -1,0 +1,180 @@
+"""The command line: ``python -m fadeout JOB ...``, or the same under spark-submit.
+
+Arguments can be kept in a file, one per line, and passed as ``@file``.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fadeout.jobs.features import run_feature_job
+from fadeout.jobs.flow import run_churn_flow
+from fadeout.jobs.reporting import run_report_job
+from fadeout.jobs.scoring import run_scoring_job
+from fadeout.jobs.training import run_training_job
+from fadeout.operators.events import clean_events
+from fadeout.operators.messages import decode_payload, parse_messages
+from fadeout.operators.pages import discover_pages
+from fadeout.operators.profiling import profile_events
+from fadeout.schema import USUAL_PAGES
+from fadeout.session import build_session
+from fadeout.sources.event_table import EventTable, scan_events
+from fadeout.sources.files import read_lines
+from fadeout.sources.tables import AppendLog
+from fadeout.sources.topics import POSITION, open_topic
+from fadeout.sources.workspace import Workspace
+from fadeout.streaming.ingest import publish_lines, run_ingest, subscribe
+from fadeout.streaming.queries import AVAILABLE_NOW, await_all, tap_stream
+
+Arguments = argparse.Namespace
+
+_OPTIONS = {
+    "--files": {"required": True, "help": "folder of JSON-lines export files, plain or gzipped"},
+    "--topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
+    "--start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "first run only"},
+    "--max-per-trigger": {"type": int, "help": "most messages, or files, in one micro-batch"},
+    "--trigger": {"help": f"an interval such as '20 seconds', or '{AVAILABLE_NOW}' to drain once"},
+    "--reset": {"action": "store_true", "help": "start the table and its checkpoint anew"},
+    "--raw": {"action": "store_true", "help": "show the messages' text instead of parsed events"},
+    "--events": {"help": "a catalog table or Parquet path to read instead of the workspace's"},
+    "--dates": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "partitions, as yyyyMMdd"},
+    "--all-pages": {"action": "store_true", "help": "use every page found, not the usual ones"},
+    "--model": {"help": "model folder; by default 'model' in the workspace"},
+    "--file-megabytes": {"type": int, "default": 256, "help": "size to compact files to"},
+}
+
+
+def publish(workspace: Workspace, args: Arguments) -> None:
+    """Publish the events of export files to a topic, each file once."""
+    lines = read_lines(workspace.spark, args.files, True, args.max_per_trigger)
+    topic = open_topic(workspace.spark, args.topic)
+    rejects = AppendLog(workspace.table("rejected_lines"))
+    await_all(publish_lines(lines, topic, rejects, workspace.checkpoint("publish"), args.trigger))
+
+
+def ingest(workspace: Workspace, args: Arguments) -> None:
+    """Stream a topic into the event table."""
+    query = run_ingest(
+        open_topic(workspace.spark, args.topic),
+        _event_table(workspace),
+        workspace.checkpoint("ingest"),
+        args.trigger,
+        start_at=args.start,
+        max_per_trigger=args.max_per_trigger,
+        reset=args.reset,
+    )
+    await_all(query)
+
+
+def tap(workspace: Workspace, args: Arguments) -> None:
+    """Print what a topic carries."""
+    checkpoint = Workspace.scratch(workspace.spark).checkpoint("tap")
+    topic = open_topic(workspace.spark, args.topic)
+    messages = subscribe(topic, checkpoint, args.start, args.max_per_trigger)
+    if args.raw:
+        shown = decode_payload(messages).select(*POSITION, "payload")
+    else:
+        shown = parse_messages(messages, POSITION)
+    await_all(tap_stream(shown, checkpoint, args.trigger))
+
+
+def repair(workspace: Workspace, args: Arguments) -> None:
+    """Move misfiled events to their true dates and merge small files. Stop the ingest first."""
+    _print(_event_table(workspace).repair(args.file_megabytes * 2**20).orderBy("part_date"))
+
+
+def profile(workspace: Workspace, args: Arguments) -> None:
+    """Print missing values, statistics and category counts of the event table."""
+    _print(profile_events(scan_events(workspace.spark, _source(workspace, args), args.dates)))
+
+
+def report(workspace: Workspace, args: Arguments) -> None:
+    """Write the daily report, or with --dates correct the days that those partitions hold."""
+    events = scan_events(workspace.spark, _source(workspace, args))
+    arrivals = events.where(events.part_date.between(*args.dates)) if args.dates else None
+    run_report_job(events, workspace.table("daily_report"), arrivals)
+
+
+def features(workspace: Workspace, args: Arguments) -> None:
+    """Overwrite the feature table."""
+    run_feature_job(_source(workspace, args), workspace.table("features"), _pages(workspace, args))
+
+
+def train(workspace: Workspace, args: Arguments) -> None:
+    """Tune, evaluate, explain and save the churn forest."""
+    folder, pages = _model_folder(workspace, args), _pages(workspace, args)
+    _print(run_training_job(workspace, _source(workspace, args), folder, pages).report)
+
+
+def score(workspace: Workspace, args: Arguments) -> None:
+    """Score every remaining user with the saved model."""
+    events = scan_events(workspace.spark, _source(workspace, args))
+    run_scoring_job(_model_folder(workspace, args), events, workspace.table("scores"))
+
+
+def flow(workspace: Workspace, args: Arguments) -> None:
+    """Go from export files to churn scores in one run."""
+    lines = read_lines(workspace.spark, args.files, streaming=True)
+    topic = open_topic(workspace.spark, args.topic)
+    run_churn_flow(workspace, lines, topic, _event_table(workspace))
+
+
+_STREAM = ("--topic", "--max-per-trigger", "--trigger")
+_JOBS: dict[Callable[[Workspace, Arguments], None], Sequence[str]] = {
+    publish: ("--files", *_STREAM),
+    ingest: (*_STREAM, "--start", "--reset"),
+    tap: (*_STREAM, "--start", "--raw"),
+    repair: ("--file-megabytes",),
+    profile: ("--events", "--dates"),
+    report: ("--events", "--dates"),
+    features: ("--events", "--all-pages"),
+    train: ("--events", "--all-pages", "--model"),
+    score: ("--events", "--model"),
+    flow: ("--files", "--topic"),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one job, in ``spark`` if a session is given."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fadeout").setLevel(logging.INFO)
+    spark = spark or build_session(args.job.__name__)
+    args.job(Workspace(spark, args.workspace, args.table_prefix), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="fadeout", fromfile_prefix_chars="@")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job, options in _JOBS.items():
+        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        command.add_argument("--workspace", required=True, help="shared folder of the tables")
+        command.add_argument("--table-prefix", default="", help="for example a database and a dot")
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _event_table(workspace: Workspace) -> EventTable:
+    return EventTable(workspace.table("events"))
+
+
+def _source(workspace: Workspace, args: Arguments) -> EventTable | str:
+    return args.events or _event_table(workspace)
+
+
+def _model_folder(workspace: Workspace, args: Arguments) -> str:
+    return args.model or workspace.path("model")
+
+
+def _pages(workspace: Workspace, args: Arguments) -> Sequence[str]:
+    if not args.all_pages:
+        return USUAL_PAGES
+    return discover_pages(clean_events(scan_events(workspace.spark, _source(workspace, args))))
+
+
+def _print(report_rows: DataFrame) -> None:
+    report_rows.show(10_000, truncate=False)

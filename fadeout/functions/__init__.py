@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(text: str) -> str:
+    """``text`` as a Spark SQL literal, safe from quotes, escapes and variable substitution."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fadeout.functions import ColumnOrName, as_column
+from fadeout.functions import ColumnOrName, as_column, quoted
+from fadeout.functions.times import DAY_MS
 from fadeout.schema import CHURN_PAGE
 
 # The first token after the first "(". White space and ";" separate tokens, and "(" ends the search.
@@ -25,6 +26,11 @@ def on_page(page: str) -> Column:
     return F.col("page") == page
 
 
+def count_on(page: str) -> Column:
+    """Aggregate: the events on ``page``. Unlike ``count_if``, it costs other rows no update."""
+    return F.expr(f"count(*) FILTER (WHERE page = {quoted(page)})")
+
+
 def churn_flag(page: ColumnOrName = "page") -> Column:
     """1 on the event that completes a cancellation, else 0."""
     return as_column(page).eqNullSafe(CHURN_PAGE).cast("int")
@@ -41,10 +47,10 @@ def device(useragent: ColumnOrName = "useragent") -> Column:
     return F.get(F.regexp_extract_all(useragent, F.lit(_DEVICE_PATTERN), 1), 0)
 
 
-def latest(column: str) -> Column:
-    """Aggregate: ``column`` on the newest event.
+def moment_in_day() -> Column:
+    """One number that sorts a day's events by time and then by item, with nulls lowest.
 
-    Ties on ``ts`` go to the later item in the session, then to the greater value, so the
-    answer never depends on the order in which rows arrive.
+    The millisecond of the day takes 27 bits, and the item, shifted above zero, takes 33.
     """
-    return F.max(F.struct("ts", "iteminsession", column))[column]
+    item = F.zeroifnull(F.col("iteminsession").cast("long") + (2**31 + 1))
+    return F.shiftleft(F.zeroifnull(F.pmod("ts", F.lit(DAY_MS))), 33) + item

@@ -84,14 +84,14 @@ def index_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def one_hot(rows: DataFrame, slots: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add a sparse ``<column>_slots`` vector per text column. Unlisted values give all zeros."""
-    for name, values in slots.items():
-        index = f"{name}_index"
-        # Unlisted values share the extra, last index, which is the one that the encoder drops.
-        indexer = StringIndexerModel.from_labels(list(values), name, index, handleInvalid="keep")
-        indexed = indexer.transform(rows)
-        encoder = OneHotEncoder(inputCol=index, outputCol=f"{name}_slots")
-        rows = encoder.fit(indexed).transform(indexed).drop(index)
-    return rows
+    if not slots:
+        return rows
+    labels, indexes = [list(values) for values in slots.values()], [f"{n}_index" for n in slots]
+    # Unlisted values share the extra, last index, which is the one that the encoder drops.
+    indexer = StringIndexerModel.from_arrays_of_labels(labels, list(slots), indexes, "keep")
+    indexed = indexer.transform(rows)
+    encoder = OneHotEncoder(inputCols=indexes, outputCols=[f"{name}_slots" for name in slots])
+    return encoder.fit(indexed).transform(indexed).drop(*indexes)
 
 
 def assemble(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:

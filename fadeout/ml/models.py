@@ -21,11 +21,16 @@ from fadeout.ml.splits import SEED, Split
 from fadeout.sources.folders import Versions
 
 Setting = TypeVar("Setting")
+Result = TypeVar("Result")
 
-# The model families, with their default settings.
+# How many fits run at once unless a caller says otherwise.
+PARALLEL_FITS = 12
+
+# The model families, with their default settings. ``cacheNodeIds`` changes no result; it saves
+# sending the growing trees to every task at each level.
 CLASSIFIERS = {
     "lr": partial(LogisticRegression, family="binomial", maxIter=100),
-    "rf": partial(RandomForestClassifier, numTrees=20, maxDepth=5, seed=SEED),
+    "rf": partial(RandomForestClassifier, numTrees=20, maxDepth=5, seed=SEED, cacheNodeIds=True),
     "gbt": partial(GBTClassifier, maxIter=20, maxDepth=5, stepSize=0.1, seed=SEED),
 }
 
@@ -43,17 +48,25 @@ def train_model(split: Split, kind: str = "rf", **params) -> PipelineModel:
 
 
 def fit_side_by_side(
-    spark: SparkSession, fit: Callable[[Setting], PipelineModel], settings: Sequence[Setting]
-) -> list[PipelineModel]:
+    spark: SparkSession,
+    fit: Callable[[Setting], Result],
+    settings: Sequence[Setting],
+    parallelism: int = PARALLEL_FITS,
+) -> list[Result]:
     """Run one fit per setting at the same time, as each leaves the cluster idle between passes."""
-    with ThreadPoolExecutor(len(settings)) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(fit), settings))
+    with ThreadPoolExecutor(parallelism) as pool:
+        # Each wrapper has its own copy of the caller's job properties, which Spark writes to.
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in settings]
+        return [finished.result() for finished in fits]
 
 
-def score(model: PipelineModel, features: DataFrame, keep: Sequence[str] = ("userid",)) -> DataFrame:
+def score(
+    model: PipelineModel, features: DataFrame, keep: Sequence[str] = ("userid",)
+) -> DataFrame:
     """The ``keep`` columns of each row, its ``probability`` of churn and a 0/1 ``prediction``."""
-    probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(features).select(*keep, probability)
+    # A forest that saw no churner has no entry for that class.
+    probability = F.zeroifnull(F.get(vector_to_array("probability"), 1))
+    scored = model.transform(features).select(*keep, probability.alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > THRESHOLD).cast("double"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fadeout.ml.encoding import slot_names
 from fadeout.ml.metrics import classification_metrics
 from fadeout.ml.models import classifier, train_model
-from fadeout.ml.selection import cross_validate, held_out_cases
+from fadeout.ml.selection import cross_validate, scored_cases
 from fadeout.ml.splits import Split
 from fadeout.session import small_frame
 
@@ -41,7 +41,7 @@ class Refinement:
 
     def report(self, split: Split) -> DataFrame:
         """One row per trial. The final one also has its F1 on the test users."""
-        test_f1 = classification_metrics(held_out_cases(self.model, split)).first().f1
+        test_f1 = classification_metrics(scored_cases(self.model, split.test)).first().f1
         rows = (
             {
                 **vars(trial),
@@ -80,19 +80,18 @@ def refine_features(
     to_add = [name for name in ranked if name in candidates]
     to_drop = [name for name in reversed(ranked) if name not in candidates]
 
-    slicer = VectorSlicer(inputCol="features", outputCol="chosen_features")
-    forest = Pipeline(stages=[slicer, classifier("rf", featuresCol="chosen_features")])
+    def forest_for(trial: Trial) -> Pipeline:
+        slots = sorted(map(names.index, trial.features))
+        slicer = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=slots)
+        return Pipeline(stages=[slicer, classifier("rf", featuresCol="chosen_features")])
 
-    def run(trials: list[Trial]) -> tuple[Trial, PipelineModel]:
-        settings = [{slicer.indices: sorted(map(names.index, trial.features))} for trial in trials]
-        searched = cross_validate(split, forest, settings, folds, len(trials))
-        for trial, cv_f1 in zip(trials, searched.avgMetrics):
-            trial.cv_f1 = float(cv_f1)
-        best = max(trials, key=lambda trial: trial.cv_f1)
-        return best, PipelineModel([split.encoder, *searched.bestModel.stages])
+    def best_of(trials: list[Trial]) -> Trial:
+        for trial, cv_f1 in zip(trials, cross_validate(split, forest_for, trials, folds)):
+            trial.cv_f1 = cv_f1
+        return max(trials, key=lambda trial: trial.cv_f1)
 
     history = [Trial(0, "start", None, frozenset(to_drop), accepted=True)]
-    current, model = run(history)
+    current = best_of(history)
     for step in range(1, max_steps + 1):
         trials = []
         if to_add:
@@ -103,9 +102,10 @@ def refine_features(
             trials.append(Trial(step, "drop", name, current.features - {name}))
         if current.cv_f1 >= target_f1 or not trials:
             break
-        best, best_model = run(trials)
+        best = best_of(trials)
         history += trials
         if best.cv_f1 > current.cv_f1:
             best.accepted = True
-            current, model = best, best_model
-    return Refinement(history, target_f1, model)
+            current = best
+    refitted = forest_for(current).fit(split.train)
+    return Refinement(history, target_f1, PipelineModel([split.encoder, *refitted.stages]))

@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.numbers import md5_percentile
@@ -17,9 +17,6 @@ SEED = 42
 
 logger = logging.getLogger(__name__)
 
-# Declares both classes, so that a model has a churn probability even if it saw no churner.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "vals": ["retained", "churned"]}}
-
 
 def split_users(
     users: DataFrame, train: float = 0.8, seed: int = SEED, method: str = "hash"
@@ -78,7 +75,7 @@ class Split:
         # Forests sample by position, so a fixed layout makes them independent of row order.
         vectors = (
             encoder.transform(training_users)
-            .select("userid", _binary_label(), "features")
+            .select("userid", "label", "features")
             .repartition(_training_tasks(sizes["train_users"]), "userid")
             .sortWithinPartitions("userid")
         )
@@ -90,10 +87,6 @@ class Split:
         return self.users.where("is_test")
 
 
-def _binary_label() -> Column:
-    return F.col("label").alias("label", metadata=_BINARY_LABEL)
-
-
 def _training_tasks(users: int) -> int:
     """Fitting makes many short passes, so small inputs get few tasks; none gets a huge share."""
     return max(min(math.ceil(users / 5_000), 64), math.ceil(users / 500_000))

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.events import churn_flag, has_user, on_page
+from fadeout.functions.events import churn_flag, count_on, has_user
 from fadeout.functions.sketches import approx_distinct
 from fadeout.functions.times import elapsed, epoch_day, event_date, hour_start
-from fadeout.operators.joins import attach_user_columns
 from fadeout.operators.pages import is_feature_page, page_columns
 from fadeout.schema import ADVERT_PAGE, CANCEL_PAGE, CHURN_PAGE, SONG_PAGE, USUAL_PAGES
 
@@ -23,7 +22,7 @@ def session_summaries(events: DataFrame) -> DataFrame:
         F.max("ts").alias("end_ts"),
         elapsed(F.min("ts"), F.max("ts"), "seconds").alias("duration_seconds"),
         F.count("*").alias("events"),
-        F.count_if(on_page(SONG_PAGE)).alias("songs"),
+        count_on(SONG_PAGE).alias("songs"),
         F.max("iteminsession").alias("max_iteminsession"),
         F.max(churn_flag()).alias("cancelled"),
     )
@@ -33,7 +32,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
     """One row per user and UTC date. A session that crosses midnight counts on both days."""
     sessions = events.groupBy("userid", event_date("ts").alias("date"), "sessionid").agg(
         F.count("*").alias("events"),
-        F.count_if(on_page(SONG_PAGE)).alias("songs"),
+        count_on(SONG_PAGE).alias("songs"),
         F.max("iteminsession").alias("peak_item"),
         elapsed(F.min("ts"), F.max("ts"), "seconds").alias("seconds"),
     )
@@ -57,8 +56,8 @@ def daily_report(events: DataFrame) -> DataFrame:
         .groupBy(event_date("ts").alias("date"), "level", "userid", "sessionid")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(on_page(SONG_PAGE)).alias("songs"),
-            F.count_if(on_page(ADVERT_PAGE)).alias("adverts"),
+            count_on(SONG_PAGE).alias("songs"),
+            count_on(ADVERT_PAGE).alias("adverts"),
             F.zeroifnull(F.sum("length")).alias("song_seconds"),
             F.max(churn_flag()).alias("cancelled"),
         )
@@ -104,7 +103,7 @@ def page_counts(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> DataFr
     columns = {**page_columns(pages, "_"), CANCEL_PAGE: "cancel", CHURN_PAGE: "churn"}
     elsewhere = F.count("*") - F.count_if(F.col("page").isin(*columns))
     return events.groupBy("userid").agg(
-        *[F.count_if(on_page(page)).alias(name) for page, name in columns.items()],
+        *[count_on(page).alias(name) for page, name in columns.items()],
         elsewhere.alias("other_pages"),
     )
 
@@ -126,7 +125,8 @@ def page_rates(events: DataFrame) -> DataFrame:
         .groupBy("userid", "page")
         .agg(F.sum("count").alias("events"), F.count("*").alias("page_days"))
     )
-    return attach_user_columns(visits, active_days).select(
+    # Even the busiest user brings only one row per page to the join.
+    return visits.join(active_days, "userid").select(
         *visits.columns,
         (F.col("events") / F.col("page_days")).alias("avg_daily"),
         (F.col("events") / F.col("days")).alias("avg_daily_zero_filled"),

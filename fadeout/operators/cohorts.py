@@ -9,9 +9,9 @@ from fadeout.functions.events import churn_flag, on_page
 from fadeout.functions.times import elapsed, month_start
 from fadeout.operators.activity import page_counts
 from fadeout.operators.distributions import box_stats, exact_quantiles, long_form
-from fadeout.operators.events import with_context
+from fadeout.operators.events import CONTEXT_SOURCES, with_context
 from fadeout.operators.joins import attach_user_columns
-from fadeout.operators.labels import cancellations, label_churn, user_labels
+from fadeout.operators.labels import cancellations, user_labels
 from fadeout.operators.pages import page_columns
 from fadeout.schema import CHURN_PAGE, USUAL_PAGES
 from fadeout.session import materialize, small_frame
@@ -32,10 +32,22 @@ def churn_rate(events: DataFrame) -> DataFrame:
     return user_labels(events).agg(*_churn_figures(F.col("churn_user") == 1))
 
 
-def cohort_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``userid`` and ``keys`` of each event, deriving state, device and churn flag as needed."""
-    labelled = label_churn(events) if "churn_user" in keys else events
-    return with_context(labelled).select("userid", *keys)
+def cohort_members(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``userid`` and combination of ``keys`` that the user has an event in.
+
+    Besides event columns, keys can be ``state``, ``device`` and ``churn_user``. Events are
+    folded first, so text is parsed and the label is spread per cohort, not per event.
+    """
+    own_keys = [key for key in keys if key != "churn_user"]
+    columns = dict.fromkeys(CONTEXT_SOURCES.get(key, key) for key in own_keys)
+    folded = events.groupBy("userid", *columns).agg(F.max(churn_flag()).alias("churned"))
+    return (
+        with_context(folded)
+        .groupBy("userid", *own_keys)
+        .agg(F.max("churned").alias("churned"))
+        .withColumn("churn_user", F.max("churned").over(Window.partitionBy("userid")))
+        .select("userid", *keys)
+    )
 
 
 def users_by(events: DataFrame, *keys: str) -> DataFrame:
@@ -43,15 +55,17 @@ def users_by(events: DataFrame, *keys: str) -> DataFrame:
 
     Keys are each event's own values, so a user who changed level counts under both levels.
     """
-    members = cohort_events(events, keys)
-    return members.groupBy(*keys).agg(F.count_distinct("userid").alias("users"))
+    return cohort_members(events, keys).groupBy(*keys).agg(F.count("*").alias("users"))
 
 
 def approx_users_by(events: DataFrame, *keys: str, error: float = 0.02) -> DataFrame:
-    """Like ``users_by``, but shuffling one small sketch per cohort instead of its users."""
+    """Events and estimated users per combination of event columns, ``state`` and ``device``.
+
+    Unlike ``users_by`` it shuffles one small sketch per cohort instead of the cohort's users.
+    """
     users = F.greatest(F.approx_count_distinct("userid", error), F.lit(1))
-    members = cohort_events(events, keys)
-    return members.groupBy(*keys).agg(F.count("*").alias("events"), users.alias("approx_users"))
+    cohorts = with_context(events).groupBy(*keys)
+    return cohorts.agg(F.count("*").alias("events"), users.alias("approx_users"))
 
 
 def cohort_reports(
@@ -68,8 +82,7 @@ def cohort_reports(
         for report, (first, second) in reports.items()
     ]
     return (
-        cohort_events(events, keys)
-        .distinct()
+        cohort_members(events, keys)
         .select("userid", F.inline(F.array(*cells)))
         .groupBy("report", "first_key", "second_key")
         .agg(F.count_distinct("userid").alias("users"))

@@ -14,6 +14,9 @@ from fadeout.operators.ordering import number_rows
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from fadeout.session import materialize
 
+# The event column that each column of ``with_context`` is read from.
+CONTEXT_SOURCES = {"state": "location", "device": "useragent"}
+
 # Up to this many days are selected by a filter that reaches the files; more take a join.
 _MAX_DAYS_IN_FILTER = 100
 
@@ -48,8 +51,11 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 
 def with_context(events: DataFrame) -> DataFrame:
-    """Add the ``state`` and the ``device`` that each event came from."""
-    return events.withColumns({"state": location_state(), "device": device()})
+    """Add the ``state`` and the ``device`` of each event, as far as its columns tell them."""
+    context = {"state": location_state(), "device": device()}
+    return events.withColumns(
+        {name: value for name, value in context.items() if CONTEXT_SOURCES[name] in events.columns}
+    )
 
 
 def fill_zero(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -123,16 +129,26 @@ def unseen_events(arrivals: DataFrame, stored: DataFrame, least: Sequence[str] =
     For each column in ``least``, the result has its least value among the event's copies.
     Both sides meet in one aggregation, where copies fold together ahead of the shuffle.
     """
-    digest = F.xxhash64(*EVENT_COLUMNS)
-    digests = materialize(arrivals.select(digest.alias("_digest")).distinct())
-    if fits_broadcast(digests):
-        stored = stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
-    both = arrivals.select(*EVENT_COLUMNS, *least, F.lit(False).alias("_held")).unionByName(
-        stored.select(*EVENT_COLUMNS, F.lit(True).alias("_held")), allowMissingColumns=True
-    )
+    held = _possible_copies(stored, arrivals).select(*EVENT_COLUMNS, F.lit(True).alias("_held"))
     return (
-        both.groupBy(*EVENT_COLUMNS)
+        arrivals.select(*EVENT_COLUMNS, *least, F.lit(False).alias("_held"))
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.bool_or("_held").alias("_held"), *[F.min(name).alias(name) for name in least])
         .where(~F.col("_held"))
         .drop("_held")
     )
+
+
+def _possible_copies(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``stored`` events with the time, user and session of an arrival.
+
+    If the arrivals' digests are too many to broadcast, only those that both sides have are
+    kept. Few events come twice, so the wide stored rows still need no shuffle.
+    """
+    digest = F.xxhash64("ts", "userid", "sessionid").alias("_digest")
+    digests = materialize(arrivals.select(digest).distinct())
+    if fits_broadcast(digests):
+        return stored.select("*", digest).join(F.broadcast(digests), "_digest", "left_semi")
+    shared = digests.join(stored.select(digest).distinct(), "_digest")
+    return attach(stored.select("*", digest), shared, ["_digest"], "inner")

@@ -11,23 +11,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.events import churn_flag, latest, on_page
+from fadeout.functions.events import churn_flag, count_on, moment_in_day
 from fadeout.functions.numbers import ratio_or_zero
-from fadeout.functions.times import DAY_MS, SECOND_MS, elapsed, epoch_day
+from fadeout.functions.times import SECOND_MS, elapsed, epoch_day
 from fadeout.operators.activity import daily_activity
-from fadeout.operators.labels import cancellations
+from fadeout.operators.labels import cancellations, user_status
 from fadeout.operators.pages import page_columns
 from fadeout.schema import OUTCOME_PAGES, STORED_COLUMNS, USUAL_PAGES
 
 # How the summary's figures combine, from rows to sessions, to days, to users.
 _MERGES = {
-    "events": F.sum,
-    "last_ts": F.max,
-    "peak_item": F.max,
-    "registration": F.min,
-    "length_sum": F.sum,
-    "length_count": F.sum,
-    "churned": F.max,
+    "events": "sum",
+    "last_ts": "max",
+    "peak_item": "max",
+    "registration": "min",
+    "length_sum": "sum",
+    "length_count": "sum",
+    "churned": "max",
 }
 
 # Candidate features for refining a model: each is the first column divided by the second.
@@ -64,13 +64,13 @@ def session_days(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> DataF
         F.count("*").alias("events"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.max(_moment_in_day()).alias("last_moment"),
+        F.max(moment_in_day()).alias("last_moment"),
         F.max("iteminsession").alias("peak_item"),
         F.min("registration").alias("registration"),
         F.sum("length").alias("length_sum"),
         F.count("length").alias("length_count"),
         F.max(churn_flag()).alias("churned"),
-        *[F.count_if(on_page(page)).alias(f"on_{name}") for page, name in _named(pages).items()],
+        *[count_on(page).alias(f"on_{name}") for page, name in _named(pages).items()],
     )
 
 
@@ -79,8 +79,8 @@ def features_from_summary(
 ) -> DataFrame:
     """Roll rows of ``session_days`` up to the feature table, plus each user's ``events``."""
     names = _named(pages).values()
-    merged = [merge(name).alias(name) for name, merge in _MERGES.items()]
-    merged += [F.sum(f"on_{name}").alias(f"on_{name}") for name in names]
+    merges = _MERGES | {f"on_{name}": "sum" for name in names}
+    merged = [F.expr(f"{merge}({column}) AS {column}") for column, merge in merges.items()]
 
     known_gender = F.when(F.col("gender").isNotNull(), F.struct("day", "last_moment", "gender"))
     sessions = summary.groupBy("userid", "day", "sessionid").agg(
@@ -98,8 +98,8 @@ def features_from_summary(
     )
 
     def page_rate(name: str) -> Column:
-        counted_days = F.count("*") if zero_fill else F.count_if(F.col(f"on_{name}") > 0)
-        return ratio_or_zero(F.sum(f"on_{name}"), counted_days).alias(f"avg_daily_{name}")
+        counted_days = "" if zero_fill else f"FILTER (WHERE on_{name} > 0)"
+        return F.expr(f"coalesce(avg(on_{name}) {counted_days}, 0) AS avg_daily_{name}")
 
     return days.groupBy("userid").agg(
         F.max("dated_gender")["gender"].alias("gender"),
@@ -162,7 +162,7 @@ def registered_days(events: DataFrame) -> DataFrame:
 
 def last_level(events: DataFrame) -> DataFrame:
     """``last_level``: the subscription level on the user's newest event."""
-    return events.groupBy("userid").agg(latest("level").alias("last_level"))
+    return user_status(events).select("userid", "last_level")
 
 
 def mean_song_length(events: DataFrame) -> DataFrame:
@@ -204,12 +204,3 @@ def _named(pages: Sequence[str]) -> dict[str, str]:
     if set(pages) & set(OUTCOME_PAGES):
         raise ValueError(f"{OUTCOME_PAGES} give the label away and cannot be features")
     return page_columns(pages)
-
-
-def _moment_in_day() -> Column:
-    """One number that sorts a day's events by time and then by item, with nulls lowest.
-
-    The millisecond of the day takes 27 bits, and the item, shifted above zero, takes 33.
-    """
-    item = F.zeroifnull(F.col("iteminsession").cast("long") + (2**31 + 1))
-    return F.shiftleft(F.zeroifnull(F.pmod("ts", F.lit(DAY_MS))), 33) + item

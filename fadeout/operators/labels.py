@@ -6,9 +6,9 @@ A user has churned once they confirm a cancellation, even if they come back afte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.events import churn_flag, latest, on_page
-from fadeout.functions.times import elapsed
-from fadeout.operators.events import fill_zero, with_event_time
+from fadeout.functions.events import churn_flag, moment_in_day, on_page
+from fadeout.functions.times import elapsed, epoch_day
+from fadeout.operators.events import fill_zero, filter_events, with_event_time
 from fadeout.operators.joins import attach_user_columns
 from fadeout.schema import CHURN_PAGE
 
@@ -19,13 +19,28 @@ def user_labels(events: DataFrame) -> DataFrame:
 
 
 def user_status(events: DataFrame) -> DataFrame:
-    """Each user's event count, last activity, latest level and churn flag. Works on streams."""
-    return events.groupBy("userid").agg(
-        F.count("*").alias("events"),
-        F.max("ts").alias("last_event"),
-        latest("level").alias("last_level"),
-        F.max(churn_flag()).alias("churn_user"),
+    """Each user's event count, last activity, latest level and churn flag. Works on streams.
+
+    Ties on ``ts`` go to the later item in the session, then to the greater level, so the answer
+    never depends on the order in which rows arrive.
+    """
+    steps = events.select(
+        "userid",
+        "level",
+        epoch_day("ts").alias("day"),
+        moment_in_day().alias("moment"),
+        F.lit(1).alias("events"),
+        F.col("ts").alias("last_event"),
+        churn_flag().alias("churn_user"),
     )
+    activity = [F.sum("events").alias("events"), F.max("last_event").alias("last_event")]
+    churn_user = F.max("churn_user").alias("churn_user")
+    if not events.isStreaming:
+        # Aggregating text takes a sort, so a hash aggregation first cuts it to a row per day.
+        last_moment = F.max("moment").alias("moment")
+        steps = steps.groupBy("userid", "day", "level").agg(*activity, churn_user, last_moment)
+    last_level = F.max(F.struct("day", "moment", "level"))["level"].alias("last_level")
+    return steps.groupBy("userid").agg(*activity, last_level, churn_user)
 
 
 def cancellations(events: DataFrame) -> DataFrame:
@@ -47,6 +62,12 @@ def label_churn(events: DataFrame) -> DataFrame:
     return fill_zero(attach_user_columns(flagged, churners), ["churn_user"])
 
 
+def user_history(events: DataFrame, userid: str) -> DataFrame:
+    """``label_churn`` for one user, whose label is a single row and needs no size check."""
+    own = filter_events(events, userid=userid).withColumn("churned", churn_flag())
+    return own.join(F.broadcast(user_labels(own)), "userid").select(*own.columns, "churn_user")
+
+
 def churned_so_far(events: DataFrame) -> DataFrame:
     """Like ``label_churn``, plus ``churned_so_far``: 1 from the first cancellation onward.
 

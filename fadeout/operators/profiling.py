@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructField
 
 from fadeout.functions.events import is_clean
 from fadeout.functions.sketches import approx_distinct
-from fadeout.operators.events import clean_events
 from fadeout.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
+from fadeout.session import small_frame
 
 _STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
 
@@ -54,24 +54,42 @@ def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_events(events: DataFrame) -> DataFrame:
     """Missing values over all events, and statistics and category counts over the clean ones."""
-    clean = F.col("_clean")
+    marked = events.withColumn("clean", is_clean())
     figures = {}
-    for field in events.schema:
-        value = F.when(clean, F.col(field.name))
+    for field in events.drop(*CATEGORY_COLUMNS).schema:
+        value = F.when(F.col("clean"), F.col(field.name))
         figures[field.name] = {
             "total_rows": F.count("*"),
             "missing": F.count_if(_is_missing(field)),
-            "clean_rows": F.count_if(clean),
+            "clean_rows": F.count_if("clean"),
             "clean_values": F.count(value),
             **_statistics(value if field.name in MEASURE_COLUMNS else None),
         }
-    categories = distinct_values(clean_events(events)).groupBy("column_name").count()
-    is_category = F.col("column_name").isin(*CATEGORY_COLUMNS)
+    categories = _profile_categories(marked)
+    return _per_column(marked, figures).unionByName(categories, allowMissingColumns=True)
+
+
+def _profile_categories(marked: DataFrame) -> DataFrame:
+    """Every figure of the text columns comes from their value counts, so they are read once."""
+    values = marked.unpivot(["clean"], list(CATEGORY_COLUMNS), "column_name", "value")
+    counts = values.groupBy("column_name", "value", "clean").count()
+    # An empty table still gets a row for each column.
+    names = ({"column_name": name} for name in CATEGORY_COLUMNS)
+    listed = small_frame(marked.sparkSession, names, "column_name string")
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
     return (
-        _per_column(events.withColumn("_clean", is_clean()), figures)
-        .join(categories, "column_name", "left")
-        .withColumn("categories", F.when(is_category, F.zeroifnull("count")))
-        .drop("count")
+        counts.unionByName(listed, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("total_rows"),
+            rows_where(_is_missing(counts.schema["value"])).alias("missing"),
+            rows_where(F.col("clean")).alias("clean_rows"),
+            rows_where(F.col("clean") & F.col("value").isNotNull()).alias("clean_values"),
+            F.count_if("clean").alias("categories"),
+        )
     )
 
 

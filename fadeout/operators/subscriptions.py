@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeout.functions.times import epoch_day
+from fadeout.operators.joins import attach
 from fadeout.operators.ordering import SLICE, in_slices
 from fadeout.session import materialize
 
@@ -15,8 +17,7 @@ def level_periods(events: DataFrame) -> DataFrame:
     A period ends (``to_ts``) where the next begins. A long history is cut into slices; runs
     are found in each slice alone, and those that continue over a cut are joined afterwards.
     """
-    steps = events.dropna(subset=["ts", "level"]).groupBy("userid", *_EVENT_ORDER).count()
-    runs = materialize(_runs_in_slices(in_slices(steps, ["userid"], _EVENT_ORDER)))
+    runs = materialize(_runs_in_slices(in_slices(_steps(events), ["userid"], _EVENT_ORDER)))
     next_start = F.lead("from_ts").over(Window.partitionBy(SLICE).orderBy("run"))
     return (
         runs.join(_slice_borders(runs), SLICE)
@@ -30,6 +31,30 @@ def level_periods(events: DataFrame) -> DataFrame:
     )
 
 
+def _steps(events: DataFrame) -> DataFrame:
+    """As few rows as keep the order of levels, each with the ``count`` of events it stands for.
+
+    People rarely change level. A day on a single level is one step, so only the events of the
+    other days have to be shuffled and sorted.
+    """
+    timed = events.dropna(subset=["ts", "level"]).select(
+        "userid", epoch_day("ts").alias("day"), *_EVENT_ORDER
+    )
+    days = materialize(
+        timed.groupBy("userid", "day", "level")
+        .agg(F.min("ts").alias("ts"), F.count("*").alias("count"))
+        .withColumn("mixed", F.count("*").over(Window.partitionBy("userid", "day")) > 1)
+    )
+    mixed_days = days.where("mixed").select("userid", "day").distinct()
+    changing = attach(timed, mixed_days, ["userid", "day"], "inner")
+    steady = days.where(~F.col("mixed")).select("userid", "ts", "level", "count")
+    return (
+        changing.groupBy("userid", *_EVENT_ORDER)
+        .count()
+        .unionByName(steady, allowMissingColumns=True)
+    )
+
+
 def _runs_in_slices(steps: DataFrame) -> DataFrame:
     """One row per run, numbered from 1 within its slice."""
     in_order = Window.partitionBy(SLICE).orderBy(*_EVENT_ORDER)

@@ -21,7 +21,7 @@ def events_of_page(spark: SparkSession, data_dir: str, page: str = CHURN_PAGE) -
 def events_of_user(spark: SparkSession, data_dir: str, userid: str = "208") -> DataFrame:
     """One user's whole history, with the churn flags."""
     log = Dataset(spark, data_dir).clean_log()
-    return labels.label_churn(events.filter_events(log, userid=userid).select(*EVENT_COLUMNS))
+    return labels.user_history(log.select(*EVENT_COLUMNS), userid)
 
 
 def preview_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

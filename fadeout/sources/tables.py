@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from fadeout.functions import quoted
 from fadeout.sources.folders import SharedPath, Versions
 
 _FILES_PROPERTY = "fadeout.files"
@@ -107,14 +108,14 @@ class Table:
         columns = self._versions.note(location)
         partitions = ", ".join(self.partition_by)
         properties = {**self.properties, _FILES_PROPERTY: location}
-        pairs = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in properties.items())
+        pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in properties.items())
         clauses = [
             f"CREATE TABLE {self.name}",
             f"({columns})" if columns else "",
             "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
             f"PARTITIONED BY ({partitions})" if partitions else "",
-            f"LOCATION {_quoted(location)}",
-            f"COMMENT {_quoted(self.comment)}",
+            f"LOCATION {quoted(location)}",
+            f"COMMENT {quoted(self.comment)}",
             f"TBLPROPERTIES ({pairs})",
         ]
         return " ".join(clauses)
@@ -212,7 +213,3 @@ class KeyedTable:
 
 def _column_list(schema: StructType) -> str:
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

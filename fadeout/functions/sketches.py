@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 _LOG_ENTRIES = 14
 
 
-def approx_distinct(column: str, *others: str) -> Column:
-    """Aggregate: the number of different values, or combinations, where ``column`` is not null.
+def digest(column: str, *others: str) -> Column:
+    """A 64-bit hash of a value, or of a combination. Null where ``column`` is null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column, *others))
+
+
+def approx_distinct(digests: str) -> Column:
+    """Aggregate: the number of different values in a column of ``digest``.
 
     A theta sketch keeps the smallest hashes that it has seen, so neither repeats nor the order
-    of the rows change the estimate.
+    of the rows change the estimate. Select the digests beforehand: Spark compiles a projection,
+    but interprets the argument of a sketch.
     """
-    digest = F.when(F.col(column).isNotNull(), F.xxhash64(column, *others))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(digest, _LOG_ENTRIES))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(digests, _LOG_ENTRIES))

@@ -4,6 +4,8 @@ Days, hours and months are UTC whatever the session's time zone, so two clusters
 where an event belongs. A value too large for a timestamp gives null instead of an error.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def _on_calendar(ts: ColumnOrName, value: Column) -> Column:
     return F.when(as_column(ts).between(-_CALENDAR_LIMIT_MS, _CALENDAR_LIMIT_MS), value)
 
 
+def epoch_millis(moment: datetime) -> Column:
+    """A moment as a literal to compare ``ts`` with."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} needs a time zone")
+    return F.lit(round(moment.timestamp() * SECOND_MS))
+
+
 def epoch_day(ts: ColumnOrName) -> Column:
     """The number of the UTC day since 1970: the cheapest key for grouping by day."""
     return _floor_div(as_column(ts), DAY_MS)

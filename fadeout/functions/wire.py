@@ -42,18 +42,10 @@ def read_envelope(text: ColumnOrName, schema: StructType = WIRE_SCHEMA) -> Colum
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
-def _only_object(envelope: Column) -> Column:
-    objects = envelope["objects"]
-    return F.when(envelope["closed"] & (F.size(objects) == 1), F.get(objects, 0))
-
-
 def is_json_object(text: ColumnOrName) -> Column:
     """True when ``text`` is exactly one well-formed JSON object, whatever its keys hold."""
-    sound = F.exists(
-        F.array(read_envelope(text, StructType())),
-        lambda envelope: _only_object(envelope).isNotNull() & envelope["fault"].isNull(),
-    )
-    return F.coalesce(sound, F.lit(False))
+    sound = F.expr("struct(array(struct()) AS objects, true AS closed, string(NULL) AS fault)")
+    return read_envelope(text, StructType()).eqNullSafe(sound)
 
 
 def enclosed_event(envelope: Column, text: ColumnOrName) -> Column:
@@ -62,7 +54,10 @@ def enclosed_event(envelope: Column, text: ColumnOrName) -> Column:
     A fault may be a mistyped field, which costs only that field, or broken syntax that the
     parser skipped over. Only those rare rows are read a second time to tell which.
     """
-    return F.when(envelope["fault"].isNull() | is_json_object(text), _only_object(envelope))
+    objects = envelope["objects"]
+    alone = envelope["closed"] & (F.size(objects) == 1)
+    well_formed = envelope["fault"].isNull() | is_json_object(text)
+    return F.when(alone & well_formed, F.get(objects, 0))
 
 
 def event_json() -> Column:

@@ -1 +1,5 @@
-"""The batch jobs that a team schedules. Each takes its tables and folders as settings."""
+"""The jobs that a team schedules. Each takes its tables and folders as settings.
+
+Jobs with a ``trigger`` run until their stream ends, which with ``AVAILABLE_NOW`` is when the
+backlog is done. They keep a checkpoint in the workspace, and the next run resumes from it.
+"""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from fadeout.jobs.features import run_feature_job
+from fadeout.jobs.intake import run_publish_job
 from fadeout.ml.models import load_model, save_model, score, train_model
 from fadeout.ml.splits import Split
 from fadeout.sources.event_table import EventTable
-from fadeout.sources.tables import AppendLog
 from fadeout.sources.topics import Topic
 from fadeout.sources.workspace import Workspace
-from fadeout.streaming.ingest import publish_lines, run_ingest
+from fadeout.streaming.ingest import run_ingest
 from fadeout.streaming.queries import AVAILABLE_NOW, await_all
 
 
@@ -21,8 +21,7 @@ def run_churn_flow(
     Both streams keep checkpoints in the workspace, so a later run adds only the events of new
     files. Features, model and scores are made anew each time.
     """
-    rejects = AppendLog(workspace.table("rejected_lines"))
-    await_all(publish_lines(lines, topic, rejects, workspace.checkpoint("publish"), AVAILABLE_NOW))
+    run_publish_job(workspace, lines, topic)
     await_all(run_ingest(topic, event_table, workspace.checkpoint("ingest"), AVAILABLE_NOW))
 
     split = Split.of(run_feature_job(event_table, workspace.table("features")))

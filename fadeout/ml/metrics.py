@@ -57,10 +57,17 @@ def roc_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pr_curve(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Recall and precision at every different score, after a point 0 at recall 0."""
-    rates = {"recall": _tpr(), "precision": F.col("tp") / (F.col("tp") + F.col("fp"))}
+    rates = {"recall": _tpr(), "precision": _precision()}
     return _curve(_thresholds(cases, by), by, rates, {**rates, "recall": F.lit(0.0)})
 
 
+def operating_points(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_curve`` and ``pr_curve`` side by side; recall is ``tpr``."""
+    rates = {"fpr": _fpr(), "tpr": _tpr(), "precision": _precision()}
+    origin = {**rates, "fpr": F.lit(0.0), "tpr": F.lit(0.0)}
+    return _curve(_thresholds(cases, by), by, rates, origin)
+
+
 def short_roc_curve(cases: DataFrame, by: Sequence[str] = (), steps: int = 200) -> DataFrame:
     """``steps`` + 1 points of the exact ROC curve, evenly spread along it, for drawing.
 
@@ -81,7 +88,7 @@ def short_roc_curve(cases: DataFrame, by: Sequence[str] = (), steps: int = 200)
 
 
 def best_f1_threshold(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The score from which to flag users for the best ``churn_f1``; the highest, if several tie."""
+    """The score from which to flag users for the best ``churn_f1``; the highest in a tie."""
     fn = F.col("positives_total") - F.col("tp")
     f1 = _f1(F.col("tp"), F.col("fp") + fn)
     candidate = F.struct(f1.alias("churn_f1"), "threshold", "tp", "fp", fn.alias("fn"))
@@ -89,6 +96,48 @@ def best_f1_threshold(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return best.select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.churn_f1")
 
 
+def calibration(cases: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """Per equal ``bin`` of scores, the churn that the scores claim and the churn that happened.
+
+    ``brier`` is the mean squared gap between score and outcome.
+    """
+    place = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return cases.groupBy(*by, place.alias("bin")).agg(
+        F.count("*").alias("cases"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("churn_rate"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"),
+    )
+
+
+def gains(
+    cases: DataFrame, by: Sequence[str] = (), percents: Sequence[int] = range(10, 101, 10)
+) -> DataFrame:
+    """What contacting the highest-scored ``percent`` of the cases would achieve.
+
+    ``lift`` is how many times more churners that reaches than a random choice would. Where the
+    cut falls within tied scores, the tie's churners count in proportion.
+    """
+    tied, through = F.col("positives") + F.col("negatives"), F.col("tp") + F.col("fp")
+    total = F.col("positives_total") + F.col("negatives_total")
+    contacted = F.ceil(total * F.col("percent") / 100)
+    reached = F.col("tp") - F.col("positives") * ((through - contacted) / tied)
+    return (
+        _thresholds(cases, by)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(contacted.between(through - tied + 1, through))
+        .select(
+            *by,
+            "percent",
+            contacted.alias("contacted"),
+            "threshold",
+            reached.alias("churners_reached"),
+            _tpr(reached).alias("recall"),
+            (_tpr(reached) * total / contacted).alias("lift"),
+        )
+    )
+
+
 def users_at_risk(scores: DataFrame, events: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Per model and latest level, the ``count`` remaining users with the highest valid score."""
     best_scores = _valid(scores).groupBy(*by, "userid").agg(F.max("score").alias("score"))
@@ -135,6 +184,10 @@ def _fpr(fp: Column | str = "fp") -> Column:
     return F.try_divide(fp, "negatives_total")
 
 
+def _precision() -> Column:
+    return F.col("tp") / (F.col("tp") + F.col("fp"))
+
+
 def _f1(right: Column, wrong: Column) -> Column:
     return ratio_or_zero(2 * right, 2 * right + wrong)
 

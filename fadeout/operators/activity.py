@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeout.functions.events import churn_flag, count_on, has_user
-from fadeout.functions.sketches import approx_distinct
+from fadeout.functions.sketches import approx_distinct, digest
 from fadeout.functions.times import elapsed, epoch_day, event_date, hour_start
 from fadeout.operators.pages import is_feature_page, page_columns
 from fadeout.schema import ADVERT_PAGE, CANCEL_PAGE, CHURN_PAGE, SONG_PAGE, USUAL_PAGES
@@ -78,14 +78,15 @@ def daily_report(events: DataFrame) -> DataFrame:
 
 def approx_daily_users(events: DataFrame) -> DataFrame:
     """Events, and estimated users and sessions, per UTC date. Works on streams."""
-    return (
-        events.where(F.col("ts").isNotNull())
-        .groupBy(event_date("ts").alias("date"))
-        .agg(
-            F.count("*").alias("events"),
-            approx_distinct("userid").alias("approx_users"),
-            approx_distinct("userid", "sessionid").alias("approx_sessions"),
-        )
+    digests = events.where(F.col("ts").isNotNull()).select(
+        event_date("ts").alias("date"),
+        digest("userid").alias("user_digest"),
+        digest("userid", "sessionid").alias("session_digest"),
+    )
+    return digests.groupBy("date").agg(
+        F.count("*").alias("events"),
+        approx_distinct("user_digest").alias("approx_users"),
+        approx_distinct("session_digest").alias("approx_sessions"),
     )
 
 

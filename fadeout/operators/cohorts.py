@@ -9,7 +9,7 @@ from fadeout.functions.events import churn_flag, on_page
 from fadeout.functions.times import elapsed, month_start
 from fadeout.operators.activity import page_counts
 from fadeout.operators.distributions import box_stats, exact_quantiles, long_form
-from fadeout.operators.events import CONTEXT_SOURCES, with_context
+from fadeout.operators.events import CONTEXT_SOURCES, fill_zero, with_context
 from fadeout.operators.joins import attach_user_columns
 from fadeout.operators.labels import cancellations, user_labels
 from fadeout.operators.pages import page_columns
@@ -41,13 +41,13 @@ def cohort_members(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     own_keys = [key for key in keys if key != "churn_user"]
     columns = dict.fromkeys(CONTEXT_SOURCES.get(key, key) for key in own_keys)
     folded = events.groupBy("userid", *columns).agg(F.max(churn_flag()).alias("churned"))
-    return (
-        with_context(folded)
-        .groupBy("userid", *own_keys)
-        .agg(F.max("churned").alias("churned"))
-        .withColumn("churn_user", F.max("churned").over(Window.partitionBy("userid")))
-        .select("userid", *keys)
-    )
+    cohorts = with_context(folded).groupBy("userid", *own_keys)
+    members = cohorts.agg(F.max("churned").alias("churned"))
+    if "churn_user" in keys:
+        members = materialize(members)
+        churners = members.where("churned = 1").select("userid", F.lit(1).alias("churn_user"))
+        members = fill_zero(attach_user_columns(members, churners.distinct()), ["churn_user"])
+    return members.select("userid", *keys)
 
 
 def users_by(events: DataFrame, *keys: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Selecting, ordering and de-duplicating events."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 from fadeout.functions import ColumnOrName
 from fadeout.functions.events import device, is_clean, location_state, on_page
 from fadeout.functions.numbers import seeded_draw
-from fadeout.functions.times import DAY_MS, epoch_day, event_date, event_time, partition_date
+from fadeout.functions.times import (
+    DAY_MS,
+    epoch_day,
+    epoch_millis,
+    event_date,
+    event_time,
+    partition_date,
+)
 from fadeout.operators.joins import attach, fits_broadcast
 from fadeout.operators.ordering import number_rows
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -39,9 +47,23 @@ def filter_events(
     return events
 
 
+def in_period(
+    events: DataFrame, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Keep the events from ``start``, which is included, to ``end``, which is not."""
+    if start is not None:
+        events = events.where(F.col("ts") >= epoch_millis(start))
+    if end is not None:
+        events = events.where(F.col("ts") < epoch_millis(end))
+    return events
+
+
 def to_storage_layout(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The event table's columns, matched by name, with ``part_date`` derived from ``ts``."""
-    fields = [F.col(field.name).cast(field.dataType).alias(field.name) for field in EVENT_SCHEMA]
+    fields = [
+        F.expr(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}")
+        for field in EVENT_SCHEMA
+    ]
     return events.select(*fields, partition_date("ts").alias("part_date"), *keep)
 
 
@@ -144,7 +166,7 @@ def _possible_copies(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The ``stored`` events with the time, user and session of an arrival.
 
     If the arrivals' digests are too many to broadcast, only those that both sides have are
-    kept. Few events come twice, so the wide stored rows still need no shuffle.
+    kept. The wide stored rows are shuffled only if even these are too many.
     """
     digest = F.xxhash64("ts", "userid", "sessionid").alias("_digest")
     digests = materialize(arrivals.select(digest).distinct())

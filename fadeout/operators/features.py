@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from fadeout.functions.events import churn_flag, count_on, moment_in_day
 from fadeout.functions.numbers import ratio_or_zero
-from fadeout.functions.times import SECOND_MS, elapsed, epoch_day
+from fadeout.functions.times import elapsed, epoch_day
 from fadeout.operators.activity import daily_activity
+from fadeout.operators.events import in_period
 from fadeout.operators.labels import cancellations, user_status
 from fadeout.operators.pages import page_columns
 from fadeout.schema import OUTCOME_PAGES, STORED_COLUMNS, USUAL_PAGES
@@ -123,12 +124,8 @@ def features_as_of(
     ``label`` says who cancelled within the ``horizon`` that followed. It is the only column
     that later events can change.
     """
-    if cutoff.tzinfo is None:
-        raise ValueError("cutoff needs a time zone")
-    start, end = (round(moment.timestamp() * SECOND_MS) for moment in (cutoff, cutoff + horizon))
-    ts = F.col("ts")
-    remaining = user_features(events.where(ts < start), pages).where(F.col("label") == 0)
-    leavers = cancellations(events.where((ts >= start) & (ts < end)))
+    remaining = user_features(in_period(events, end=cutoff), pages).where(F.col("label") == 0)
+    leavers = cancellations(in_period(events, cutoff, cutoff + horizon))
     return (
         remaining.join(leavers, "userid", "left")
         .withColumn("label", F.col("cancelled_at").isNotNull().cast("double"))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from fadeout.functions.events import is_clean
-from fadeout.functions.sketches import approx_distinct
+from fadeout.functions.events import has_user, is_clean
+from fadeout.functions.sketches import approx_distinct, digest
+from fadeout.functions.times import event_date
+from fadeout.operators.events import count_copies
 from fadeout.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
 from fadeout.session import small_frame
 
@@ -49,7 +51,36 @@ def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         name: {"filled": F.count(name), "approx_distinct": approx_distinct(name)}
         for name in columns
     }
-    return _per_column(rows, figures)
+    return _per_column(rows.select(*[digest(name).alias(name) for name in columns]), figures)
+
+
+def partition_profile(events: DataFrame) -> DataFrame:
+    """Per ``part_date``, the rows, different rows and users. Rows stored twice show up here."""
+    return (
+        count_copies(events)
+        .groupBy("part_date")
+        .agg(
+            F.sum("copies").alias("events"),
+            F.count("*").alias("distinct_events"),
+            F.count_distinct(F.when(has_user(), F.col("userid"))).alias("users"),
+        )
+    )
+
+
+def pages_per_partition(events: DataFrame) -> DataFrame:
+    """The number of ``events`` per ``part_date`` and page."""
+    return events.groupBy("part_date", "page").agg(F.count("*").alias("events"))
+
+
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per UTC date of ``msg_time``, the ``messages`` by how many calendar days late they came.
+
+    ``days_late`` is how many partitions back the event lands. It is null without a ``ts``.
+    """
+    arrival_date = event_date(F.unix_millis("msg_time"))
+    days_late = F.datediff(arrival_date, event_date("ts"))
+    delays = events.groupBy(arrival_date.alias("arrival_date"), days_late.alias("days_late"))
+    return delays.agg(F.count("*").alias("messages"))
 
 
 def profile_events(events: DataFrame) -> DataFrame:

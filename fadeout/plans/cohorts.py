@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators import cohorts, distributions
+from fadeout.operators import cohorts, distributions, retention
 from fadeout.sources.dataset import Dataset
 
 
@@ -63,3 +63,13 @@ def monthly_churn_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFr
 def pages_before_cancellation(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """What churned users did on each of the last days before they first cancelled."""
     return cohorts.pages_before_cancellation(Dataset(spark, data_dir).clean_log(), days)
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users who stay, by days since sign-up, allowing for those still there."""
+    return retention.retention_curve(Dataset(spark, data_dir).clean_log())
+
+
+def cancellation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the users who began to cancel, who confirmed, and who came back afterwards."""
+    return retention.cancellation_funnel(Dataset(spark, data_dir).clean_log())

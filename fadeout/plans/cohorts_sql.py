@@ -96,3 +96,30 @@ FROM (SELECT *, min(ts) FILTER (churned = 1) OVER (PARTITION BY userid) AS cance
       FROM {sql.LABELLED_LOG})
 WHERE ts < cancelled_at AND days_before < 7 GROUP BY ALL
 """
+
+RETENTION_CURVE = f"""
+WITH users AS (
+    SELECT min(registration) AS registration, min(ts) AS first_event,
+           min(ts) FILTER (churned = 1) AS cancelled_at, coalesce(cancelled_at, max(ts)) AS ended_at
+    FROM {sql.LABELLED_LOG} GROUP BY userid),
+spans AS (
+    SELECT {sql.days_between("registration", "first_event")} AS first_day, cancelled_at,
+           {sql.days_between("registration", "ended_at")} AS last_day
+    FROM users),
+hazards AS (
+    SELECT tenure_days, count(*) AS at_risk, churned_users, churned_users / at_risk AS hazard
+    FROM (SELECT last_day AS tenure_days, count(*) AS churned_users FROM spans
+          WHERE cancelled_at IS NOT NULL AND last_day >= 0 GROUP BY ALL)
+    JOIN spans ON tenure_days BETWEEN first_day AND last_day GROUP BY tenure_days, churned_users)
+SELECT *, product(1 - hazard) OVER (ORDER BY tenure_days) AS retained_share FROM hazards
+"""
+
+CANCELLATION_FUNNEL = f"""
+SELECT strftime(epoch_ms(started_at), '%Y-%m') AS month, count(DISTINCT userid) AS started_users,
+       count(DISTINCT userid) FILTER (cancelled_at IS NOT NULL) AS confirmed_users,
+       count(DISTINCT userid) FILTER (ts > cancelled_at + 86400000) AS returned_users
+FROM (SELECT *, min(ts) FILTER (churned = 1) OVER history AS cancelled_at,
+             min(ts) FILTER (churned = 1 OR page = 'Cancel') OVER history AS started_at
+      FROM {sql.LABELLED_LOG} WINDOW history AS (PARTITION BY userid))
+WHERE started_at IS NOT NULL GROUP BY ALL
+"""

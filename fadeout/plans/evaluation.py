@@ -33,6 +33,16 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_f1_threshold(_cases(spark, data_dir), _MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as chances: claimed against real churn, in tenths."""
+    return metrics.calibration(_cases(spark, data_dir), _MODEL)
+
+
+def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For sizing a retention campaign: the churners in each model's top tenth, fifth and so on."""
+    return metrics.gains(_cases(spark, data_dir), _MODEL)
+
+
 def top_users_at_risk(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """For the retention team: the remaining users with the highest scores, per model and level."""
     data = Dataset(spark, data_dir)

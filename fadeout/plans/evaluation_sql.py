@@ -31,7 +31,8 @@ counts AS (
            sum(mean_rank) FILTER (positive) AS rank_sum, avg(positive::INT) AS share
     FROM ranked GROUP BY model_name),
 classes AS (
-    SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
+    SELECT *,
+           coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
            coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
            coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS churn_f1,
            coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS retained_f1
@@ -67,6 +68,27 @@ FROM {_THRESHOLDS}
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY churn_f1 DESC, threshold DESC) = 1
 """
 
+SCORE_CALIBRATION = f"""
+SELECT model_name, least(floor(score * 10), 9)::INT AS bin, count(*) AS cases,
+       avg(score) AS mean_score, avg(positive::INT) AS churn_rate,
+       avg(if(positive, 1 - score, score) ^ 2) AS brier
+FROM {_CASES} GROUP BY ALL
+"""
+
+CAMPAIGN_GAINS = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS place,
+           avg(positive::INT) OVER (PARTITION BY model_name, score) AS chance,
+           count(*) OVER (PARTITION BY model_name) AS cases,
+           count(*) FILTER (positive) OVER (PARTITION BY model_name) AS churners
+    FROM {_CASES})
+SELECT model_name, "percent", count(*) AS contacted, min(score) AS threshold,
+       sum(chance) AS churners_reached, sum(chance) / nullif(max(churners), 0) AS recall,
+       avg(chance) / nullif(max(churners) / max(cases), 0) AS lift
+FROM (SELECT *, unnest(range(10, 101, 10))::INT AS "percent" FROM ranked)
+WHERE 100 * (place - 1) < "percent" * cases GROUP BY model_name, "percent"
+"""
+
 TOP_USERS_AT_RISK = f"""
 SELECT model_name, last_level,
        (row_number() OVER (PARTITION BY model_name, last_level ORDER BY max(score) DESC, userid)

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.jobs.features import run_feature_job
 from fadeout.ml import encoding
+from fadeout.ml.drift import feature_drift
 from fadeout.ml.models import load_model, model_pages, save_model
 from fadeout.operators import cohorts, distributions, profiling
-from fadeout.operators.events import clean_events
+from fadeout.operators.events import clean_events, in_period
 from fadeout.operators.features import features_as_of, user_features
 from fadeout.operators.joins import attach_history
 from fadeout.session import materialize
 from fadeout.sources.dataset import Dataset
-from fadeout.sources.feature_store import FeatureStore
-from fadeout.sources.tables import Delivery
 from fadeout.sources.workspace import Workspace
 
 CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 HORIZON = timedelta(days=14)
+LATEST_WEEK = datetime(2025, 1, 1, tzinfo=UTC)
 INDEXED_COLUMNS = ("page", "level", "gender", "location", "useragent", "artist", "song")
 
 
@@ -76,6 +76,17 @@ def churn_by_tenure_and_adverts(spark: SparkSession, data_dir: str) -> DataFrame
     return cohorts.churn_by_bands(log_features(spark, data_dir), bands)
 
 
+def weekly_feature_drift(
+    spark: SparkSession, data_dir: str, week_start: datetime = LATEST_WEEK
+) -> DataFrame:
+    """How far each numeric feature has moved since the week before: the signal to retrain."""
+    events, week = clean_events(Dataset(spark, data_dir).log_and_arrivals()), timedelta(weeks=1)
+    baseline = user_features(in_period(events, week_start - week, week_start))
+    current = user_features(in_period(events, week_start, week_start + week))
+    _, numbers = encoding.feature_roles(baseline)
+    return feature_drift(baseline, current, numbers)
+
+
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's categorical values indexed by frequency, artists and songs included."""
     return encoding.index_categories(Dataset(spark, data_dir).clean_log(), INDEXED_COLUMNS)

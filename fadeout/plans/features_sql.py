@@ -8,7 +8,8 @@ _HORIZON_END = "epoch_ms(TIMESTAMP '2024-12-15')"
 
 def _long_form(columns: tuple[str, ...]) -> str:
     values = ", ".join(f"{column}::DOUBLE" for column in columns)
-    return f"""(SELECT userid, label, unnest({list(columns)}) AS feature, unnest([{values}]) AS value
+    return f"""(SELECT userid, label, unnest({list(columns)}) AS feature,
+                       unnest([{values}]) AS value
                 FROM {sql.LOG_FEATURES})"""
 
 

@@ -6,7 +6,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeout.jobs.intake import run_deduplication_job, run_publish_job, run_validation_job
 from fadeout.operators.messages import decode_payload, encode_events, parse_events, parse_messages
+from fadeout.operators.profiling import arrival_delays
 from fadeout.schema import EVENT_COLUMNS
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.event_table import EventTable
@@ -23,11 +25,8 @@ _SMALLEST_CAP = 200
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every export line that is a JSON object, and return the topic's messages."""
     workspace = Workspace.scratch(spark)
-    lines = Dataset(spark, data_dir).stream("export_lines")
     topic = FolderTopic(spark, workspace.path("topic"))
-    rejects = AppendLog(workspace.table("rejected_lines"))
-    checkpoint = workspace.checkpoint("publish")
-    await_all(ingest.publish_lines(lines, topic, rejects, checkpoint, AVAILABLE_NOW))
+    run_publish_job(workspace, Dataset(spark, data_dir).stream("export_lines"), topic)
     return decode_payload(topic.read()).select(
         "headers.file_name", F.col("headers.line_no").cast("long").alias("line_no"), "payload"
     )
@@ -40,13 +39,16 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_topic_to_table(
-    spark: SparkSession, data_dir: str, max_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_per_trigger: int = 100_000_000
 ) -> DataFrame:
-    """Stream the topic into a new event table, by default in three micro-batches."""
-    workspace = Workspace.scratch(spark)
-    topic, cap = replayed_topic(Dataset(spark, data_dir), workspace, max_per_trigger, batches=3)
+    """Stream the topic into a new event table, ``max_per_trigger`` messages at a time."""
+    workspace, topic = Workspace.scratch(spark), Dataset(spark, data_dir).topic()
+    if topic.segment_size > max_per_trigger:
+        topic = topic.replay(workspace.path("topic"), max_per_trigger)
     table, checkpoint = EventTable(workspace.table("events")), workspace.checkpoint("ingest")
-    await_all(ingest.run_ingest(topic, table, checkpoint, AVAILABLE_NOW, max_per_trigger=cap))
+    await_all(
+        ingest.run_ingest(topic, table, checkpoint, AVAILABLE_NOW, max_per_trigger=max_per_trigger)
+    )
     return table.scan()
 
 
@@ -54,8 +56,9 @@ def stream_bounded_intake(
     spark: SparkSession, data_dir: str, max_per_trigger: int | None = None
 ) -> DataFrame:
     """Work off the topic in offset order, by default in tenths, noting each message's batch."""
-    workspace = Workspace.scratch(spark)
-    topic, cap = replayed_topic(Dataset(spark, data_dir), workspace, max_per_trigger, batches=10)
+    workspace, archive = Workspace.scratch(spark), Dataset(spark, data_dir).topic()
+    cap = max_per_trigger or max(_SMALLEST_CAP, math.ceil(archive.read().count() / 10))
+    topic = archive.replay(workspace.path("topic"), cap, in_order=True)
     intake, checkpoint = AppendLog(workspace.table("intake")), workspace.checkpoint("intake")
     messages = topic.stream(max_per_trigger=cap)
     await_all(ingest.audit_intake(messages, intake, checkpoint, AVAILABLE_NOW))
@@ -64,22 +67,21 @@ def stream_bounded_intake(
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's usable events, and list the messages that were set aside, and why."""
-    workspace = Workspace.scratch(spark)
     messages = Dataset(spark, data_dir).stream("topic_messages")
-    accepted = EventTable(workspace.table("events"))
-    quarantine = AppendLog(workspace.table("quarantine"))
-    checkpoint = workspace.checkpoint("validate")
-    await_all(ingest.ingest_validated(messages, accepted, quarantine, checkpoint, AVAILABLE_NOW))
-    return quarantine.read().select(*POSITION, "reason", F.length("value").alias("value_bytes"))
+    quarantine = run_validation_job(Workspace.scratch(spark), messages)
+    return quarantine.select(*POSITION, "reason", F.length("value").alias("value_bytes"))
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean event of the topic once, however often it was delivered."""
-    workspace = Workspace.scratch(spark)
-    events = parse_messages(Dataset(spark, data_dir).stream("topic_messages"))
-    table, checkpoint = EventTable(workspace.table("events")), workspace.checkpoint("deduplicate")
-    await_all(ingest.ingest_deduplicated(events, table, checkpoint, AVAILABLE_NOW))
-    return table.scan().select(*EVENT_COLUMNS)
+    messages = Dataset(spark, data_dir).stream("topic_messages")
+    return run_deduplication_job(Workspace.scratch(spark), messages).select(*EVENT_COLUMNS)
+
+
+def message_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events reach the topic, which tells how far back daily figures can still change."""
+    messages = Dataset(spark, data_dir).read("topic_messages")
+    return arrival_delays(parse_messages(messages, keep=["msg_time"]))
 
 
 def stream_tap_payloads(spark: SparkSession, data_dir: str, sink: str = "parquet") -> DataFrame:
@@ -116,15 +118,3 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     table = EventTable(Workspace.scratch(spark).table("events"))
     return table.start_from(data.read("activity_log")).merge(data.read("activity_batch"))
-
-
-def replayed_topic(
-    data: Dataset, workspace: Workspace, max_per_trigger: int | None, batches: int
-) -> tuple[FolderTopic, int]:
-    """The dataset's messages as a topic, and the cap to read it with.
-
-    Without ``max_per_trigger``, the cap is the one that clears the backlog in ``batches``.
-    """
-    records = data.read("topic_messages")
-    cap = max_per_trigger or max(_SMALLEST_CAP, math.ceil(records.count() / batches))
-    return FolderTopic.replay(records, workspace.path("topic"), cap), cap

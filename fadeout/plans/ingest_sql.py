@@ -40,3 +40,9 @@ FROM activity_batch
 WHERE json_array({sql.FIELDS}) NOT IN (SELECT json_array({sql.FIELDS}) FROM activity_log)
 GROUP BY ALL
 """
+
+MESSAGE_ARRIVAL_DELAYS = f"""
+SELECT epoch_ms(epoch_ms(msg_time))::DATE AS arrival_date,
+       (arrival_date - {sql.DATE})::INT AS days_late, count(*) AS messages
+FROM {sql.TOPIC_EVENTS} GROUP BY ALL
+"""

@@ -1,52 +1,42 @@
 """Live tables, each kept from the topic's stream and returned once the backlog is done."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from fadeout.jobs import live
 from fadeout.ml.models import save_model, train_model
 from fadeout.ml.splits import Split
-from fadeout.operators import activity
-from fadeout.operators.events import clean_events
-from fadeout.operators.labels import user_status
-from fadeout.operators.messages import parse_messages
 from fadeout.plans.features import log_features
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.feature_store import FeatureStore
-from fadeout.sources.tables import AppendLog, KeyedTable
-from fadeout.sources.topics import POSITION
 from fadeout.sources.workspace import Workspace
-from fadeout.streaming import live
-from fadeout.streaming.queries import AVAILABLE_NOW, await_all
+from fadeout.streaming.live import ALERT_FEATURES
 
 
 def stream_hourly_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of events per hour of event time and page."""
-    return _kept(activity.hourly_page_counts(_events(spark, data_dir)), ["hour_start", "page"])
+    return _aggregate(spark, data_dir, "hourly_page_counts")
 
 
 def stream_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each user's latest level, last activity and churn flag."""
-    return _kept(user_status(clean_events(_events(spark, data_dir))), ["userid"])
+    return _aggregate(spark, data_dir, "user_status")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live summaries of listening sessions, whose events may arrive in any order."""
-    sessions = activity.session_summaries(clean_events(_events(spark, data_dir)))
-    return _kept(sessions.drop("max_iteminsession", "cancelled"), ["userid", "sessionid"])
+    return _aggregate(spark, data_dir, "sessions").drop("max_iteminsession", "cancelled")
 
 
 def stream_approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live estimates of active users and sessions per day."""
-    return _kept(activity.approx_daily_users(clean_events(_events(spark, data_dir))), ["date"])
+    return _aggregate(spark, data_dir, "daily_users")
 
 
 def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the log, kept current from the stream."""
     workspace = Workspace.scratch(spark)
-    store, checkpoint = _feature_store(workspace, data_dir), workspace.checkpoint("features")
-    await_all(live.keep_features(_events(spark, data_dir), store, checkpoint, AVAILABLE_NOW))
-    return store.features.read().drop("events")
+    store = _feature_store(workspace, data_dir)
+    return live.run_live_feature_job(workspace, _messages(spark, data_dir), store).drop("events")
 
 
 def stream_score_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,35 +45,25 @@ def stream_score_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store, model_folder = _feature_store(workspace, data_dir), workspace.path("model")
     history = Split.of(store.features.read().drop("events"))
     save_model(spark, train_model(history, "rf"), model_folder)
-
-    events, checkpoint = _events(spark, data_dir), workspace.checkpoint("scores")
-    scores = KeyedTable(workspace.table("scores"), ["userid"])
-    await_all(live.keep_scores(events, store, model_folder, scores, checkpoint, AVAILABLE_NOW))
-    return scores.read()
+    return live.run_live_scoring_job(workspace, _messages(spark, data_dir), store, model_folder)
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each cancellation in the stream, with the user's history from the log."""
     workspace = Workspace.scratch(spark)
-    features = log_features(spark, data_dir).select("userid", *live.ALERT_FEATURES)
+    features = log_features(spark, data_dir).select("userid", *ALERT_FEATURES)
     history = workspace.table("history").overwrite(features)
-    events = _events(spark, data_dir, keep=POSITION)
-    alerts, checkpoint = AppendLog(workspace.table("alerts")), workspace.checkpoint("alerts")
-    await_all(live.raise_cancellation_alerts(events, history, alerts, checkpoint, AVAILABLE_NOW))
-    return alerts.read()
+    return live.run_alert_job(workspace, _messages(spark, data_dir), history)
 
 
-def _events(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    return parse_messages(Dataset(spark, data_dir).stream("topic_messages"), keep)
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).stream("topic_messages")
 
 
-def _feature_store(workspace: Workspace, data_dir: str) -> FeatureStore:
-    history = Dataset(workspace.spark, data_dir).read("activity_log")
-    return FeatureStore(workspace, "features").start_from(history)
+def _aggregate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return live.run_aggregate_job(Workspace.scratch(spark), _messages(spark, data_dir), name)
 
 
-def _kept(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    workspace = Workspace.scratch(aggregate.sparkSession)
-    table = KeyedTable(workspace.table("live"), keys)
-    await_all(live.keep_aggregate(aggregate, table, workspace.checkpoint("live"), AVAILABLE_NOW))
-    return table.read()
+def _feature_store(workspace: Workspace, data_dir: str) -> FeatureStore:
+    history = Dataset(workspace.spark, data_dir).read("activity_log")
+    return FeatureStore(workspace, "live_features").start_from(history)

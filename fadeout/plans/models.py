@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fadeout.jobs.flow import run_churn_flow
 from fadeout.jobs.scoring import forecast_churn, run_scoring_job
 from fadeout.jobs.training import run_training_job
-from fadeout.ml import explanation, selection, splits
+from fadeout.ml import explanation, metrics, selection, splits
 from fadeout.ml.models import load_model, save_model, score, train_model
 from fadeout.ml.refinement import refine_features
 from fadeout.operators.events import clean_events
@@ -82,6 +82,19 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.penalty_path(_split(spark, data_dir))
 
 
+def logistic_model_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model's ROC and precision-recall curves, on the training and the test users."""
+    split = _split(spark, data_dir)
+    cases = selection.scored_cases(train_model(split, "lr"), split.users, by=["is_test"])
+    return metrics.operating_points(cases, ["is_test"])
+
+
+def churn_risk_reasons(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """For the retention team: why the logistic model expects each flagged user to leave."""
+    split = _split(spark, data_dir)
+    return explanation.churn_reasons(train_model(split, "lr"), split, count)
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by their importance in the forest."""
     split = _split(spark, data_dir)

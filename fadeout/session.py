@@ -6,23 +6,29 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# These apply unless the cluster or spark-submit says otherwise.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Lets a shuffled join hash each task's users, if they are few, instead of sorting its events.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+}
+
 
 def build_session(job_name: str) -> SparkSession:
     """A session for a command-line job. Master and resources are left to spark-submit."""
-    conf = SparkConf().setAll(
-        [
-            ("spark.app.name", f"fadeout {job_name}"),
-            ("spark.ui.enabled", "false"),
-            ("spark.sql.session.timeZone", "UTC"),
-            ("spark.cleaner.referenceTracking.cleanCheckpoints", "true"),
-        ]
+    spark = (
+        SparkSession.builder.appName(f"fadeout {job_name}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
     )
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

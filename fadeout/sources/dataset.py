@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fadeout.operators.events import clean_events
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, STORED_SCHEMA
 from fadeout.sources.files import watch_files
-from fadeout.sources.topics import RECORD_SCHEMA
+from fadeout.sources.topics import RECORD_SCHEMA, FolderTopic
 
 TABLE_SCHEMAS = {
     "export_lines": "file_name string, line_no bigint, line string",
@@ -32,12 +32,13 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, max_bytes_per_trigger: int = 64 * 2**30) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream, in micro-batches of whole files."""
-        reader = watch_files(self.spark).option("maxBytesPerTrigger", max_bytes_per_trigger)
-        # Spark streams from a single file only if it is named by a pattern.
-        pattern = self.path(name).removesuffix("t") + "[t]"
-        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return watch_files(self.spark, self.path(name), "parquet", TABLE_SCHEMAS[name])
+
+    def topic(self) -> FolderTopic:
+        """The archived messages as a topic."""
+        return FolderTopic.of_archive(self.spark, self.path("topic_messages"))
 
     def clean_log(self) -> DataFrame:
         """The stored events that belong to a user and a session."""

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fadeout.functions.times import partition_date
-from fadeout.operators.events import on_same_days, to_storage_layout, unseen_events
+from fadeout.operators.events import deduplicate, on_same_days, to_storage_layout, unseen_events
 from fadeout.schema import EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
-from fadeout.session import materialize, settings
+from fadeout.session import cached, materialize, settings
 from fadeout.sources.tables import Delivery, Table
 
 # The delivery of rows that no writer will send again: imported, merged or compacted ones.
@@ -68,12 +68,16 @@ class EventTable:
         Only the partitions of the events' own dates are searched, so the table must have no
         misfiled rows. ``merge`` makes no such assumption.
         """
-        dates = events.select(partition_date("ts")).distinct().take(_MAX_DATES_IN_FILTER + 1)
-        earlier = self.table.read().where(F.col("delivery") != str(delivery))
-        if len(dates) <= _MAX_DATES_IN_FILTER:
-            names = [date or "" for (date,) in dates]
-            earlier = earlier.where(F.coalesce("part_date", F.lit("")).isin(names))
-        self.append(unseen_events(events, earlier), delivery)
+        if not self.table.partition_values():
+            self.append(deduplicate(events, EVENT_COLUMNS), delivery)
+            return
+        with cached(events):
+            dates = events.select(partition_date("ts")).distinct().take(_MAX_DATES_IN_FILTER + 1)
+            earlier = self.table.read().where(F.col("delivery") != str(delivery))
+            if len(dates) <= _MAX_DATES_IN_FILTER:
+                names = [date or "" for (date,) in dates]
+                earlier = earlier.where(F.coalesce("part_date", F.lit("")).isin(names))
+            self.append(unseen_events(events, earlier), delivery)
 
     def merge(self, batches: DataFrame) -> DataFrame:
         """Insert the events that the table lacks, and return them with their ``first_batch_id``."""

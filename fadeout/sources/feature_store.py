@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fadeout.operators.events import clean_events
+from fadeout.operators.events import clean_events, deduplicate
 from fadeout.operators.features import features_from_summary, session_days
 from fadeout.operators.joins import attach_user_columns
 from fadeout.schema import USUAL_PAGES
+from fadeout.sources.folders import SharedPath
 from fadeout.sources.tables import AppendLog, Delivery, KeyedTable
 from fadeout.sources.workspace import Workspace
 
@@ -18,14 +19,26 @@ class FeatureStore:
     """``features`` has a row per user; ``summaries`` has the session days that they come from.
 
     Each delivery adds its own summary rows, so a late event joins the day and session it belongs
-    to, and a repeated delivery replaces what it added before. Features are then rolled up again
-    for the delivery's users alone. Besides the features, each row counts the user's ``events``.
+    to. Features are then rolled up again for the delivery's users alone. Besides the features,
+    each row counts the user's ``events``.
+
+    A delivery that broke off is redone in place. A finished one leaves a receipt, so repeating
+    it writes nothing, and after ``compact_after`` deliveries it is folded into the history.
     """
 
-    def __init__(self, workspace: Workspace, name: str, pages: Sequence[str] = USUAL_PAGES):
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        pages: Sequence[str] = USUAL_PAGES,
+        compact_after: int = 256,
+    ):
+        self.name = name
         self.features = KeyedTable(workspace.table(name), ["userid"])
         self.summaries = AppendLog(workspace.table(f"{name}_session_days"))
         self.pages = pages
+        self.compact_after = compact_after
+        self._receipts = SharedPath(workspace.spark, workspace.path(f"receipts/{name}"))
 
     def start_from(self, history: DataFrame) -> "FeatureStore":
         """Write the first feature table from the stored events, unless there is one already."""
@@ -37,11 +50,24 @@ class FeatureStore:
         return self
 
     def update(self, events: DataFrame, delivery: Delivery) -> DataFrame:
-        """Upsert the users who have clean ``events``, and return their new rows."""
+        """Upsert the users who have clean ``events``, and return their current rows."""
+        receipt = self._receipts / str(delivery)
+        if receipt.exists():
+            users = deduplicate(clean_events(events), ["userid"])
+            return self.features.read().join(users, "userid")
+        self._compact()
         self.summaries.append(self._summarise(events), delivery)
-        users = self.summaries.read(delivery).select("userid").distinct()
+        users = deduplicate(self.summaries.read(delivery), ["userid"])
         histories = attach_user_columns(self.summaries.read(), users, "inner")
-        return self.features.upsert(features_from_summary(histories, self.pages))
+        changed = self.features.upsert(features_from_summary(histories, self.pages))
+        receipt.write_text("")
+        return changed
 
     def _summarise(self, events: DataFrame) -> DataFrame:
         return session_days(clean_events(events), self.pages)
+
+    def _compact(self) -> None:
+        names = self.summaries.deliveries.partition_values()
+        if len(names) > self.compact_after:
+            finished = [name for name in names if (self._receipts / name).exists()]
+            self.summaries.fold(finished, into=_HISTORY)

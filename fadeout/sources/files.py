@@ -2,19 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from fadeout.functions.wire import is_blank, utf8_text
 from fadeout.operators.messages import parse_events
+from fadeout.sources.folders import SharedPath
 
+# The size of a micro-batch unless a number of files is set, so that a backlog commits in steps.
+_MAX_BYTES_PER_TRIGGER = 64 * 2**30
 
-def watch_files(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
-    """A reader that takes every file of a folder once, at most so many per micro-batch."""
+# A carriage return on its own is white space in JSON, so it must not end a line.
+_TEXT = {"lineSep": "\n"}
+
+
+def watch_files(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str,
+    max_files_per_trigger: int | None = None,
+    **options,
+) -> DataFrame:
+    """A stream that takes every file under ``path`` once, in micro-batches of whole files."""
     # By default Spark skips files a week older than the newest one, which would lose a backfill.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
+    options |= {"maxFileAge": "36500d", "recursiveFileLookup": True}
+    if max_files_per_trigger is None:
+        options["maxBytesPerTrigger"] = _MAX_BYTES_PER_TRIGGER
+    else:
+        options["maxFilesPerTrigger"] = max_files_per_trigger
+    if SharedPath(spark, path).is_file():
+        # Spark streams from a single file only if it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def read_lines(
@@ -24,8 +43,10 @@ def read_lines(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each ``line`` of the files under ``path``, with its ``file_name``."""
-    reader = watch_files(spark, max_files_per_trigger) if streaming else spark.read
-    lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    if streaming:
+        lines = watch_files(spark, path, "text", "value string", max_files_per_trigger, **_TEXT)
+    else:
+        lines = spark.read.text(path, recursiveFileLookup=True, **_TEXT)
     return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
 
@@ -35,6 +56,6 @@ def read_events_json(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """One event per line that is not blank, parsed with the fixed schema exactly as messages are."""
+    """One event per line that is not blank, parsed with the fixed schema just as messages are."""
     lines = read_lines(spark, path, streaming, max_files_per_trigger)
     return parse_events(lines.where(~is_blank("line")).select(utf8_text("line").alias("payload")))

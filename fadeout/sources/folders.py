@@ -26,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():
@@ -79,6 +82,13 @@ class Versions:
         finished = [number for number, ready in self._listed() if ready]
         return self._path(max(finished)) if finished else None
 
+    def retired(self) -> list[str]:
+        """The paths of the versions, finished or not, that the current one has replaced."""
+        listed = self._listed()
+        current = max((number for number, ready in listed if ready), default=0)
+        replaced = [number for number, ready in listed if not ready and number < current]
+        return [self._path(number) for number in sorted(replaced)]
+
     def next(self) -> str:
         """An unused path, to be written and then passed to ``finish``."""
         return self._path(max((number for number, _ in self._listed()), default=0) + 1)
@@ -92,6 +102,7 @@ class Versions:
         return SharedPath(self.spark, f"{version}.ready").read_text()
 
     def _listed(self) -> list[tuple[int, bool]]:
+        """The number of each entry, and whether it is the marker rather than the folder."""
         matches = map(_VERSION_NAME.fullmatch, SharedPath(self.spark, self.folder).names())
         return [(int(match[1]), bool(match[2])) for match in matches if match]
 

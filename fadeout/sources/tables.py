@@ -1,9 +1,11 @@
 """Parquet tables in the session's catalog, with writes that are safe to repeat."""
 
+import hashlib
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,10 +46,10 @@ class Table:
         SharedPath(self.spark, version).mkdir()
         self._switch_to(version, _column_list(schema))
 
-    def overwrite(self, rows: DataFrame, **write_options) -> DataFrame:
+    def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows and return them as stored. ``rows`` may read this very table."""
         version = self._versions.next()
-        rows.write.options(**write_options).partitionBy(*self.partition_by).parquet(version)
+        rows.write.partitionBy(*self.partition_by).parquet(version)
         # Without partitions the files state the schema, down to the slot names of a vector.
         self._switch_to(version, _column_list(rows.schema) if self.partition_by else "")
         return self.read()
@@ -66,6 +68,12 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def partition_values(self) -> list[str]:
+        """The values of the first partition column that have files, as text."""
+        prefix, location = f"{self.partition_by[0]}=", self.location
+        names = SharedPath(self.spark, location).names() if location else []
+        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
     def discover_partitions(self) -> None:
         """Add to the catalog the partitions that were written without telling it."""
         self._register()
@@ -93,10 +101,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written under {self.folder}")
         if self.spark.catalog.tableExists(self.name):
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-            registered = properties.get(_FILES_PROPERTY, "")
-            if registered == location:
+            registered, wanted = properties.get(_FILES_PROPERTY, ""), _files_tag(location)
+            if registered == wanted:
                 return
-            if posixpath.dirname(registered) != posixpath.dirname(location):
+            if posixpath.dirname(registered) != posixpath.dirname(wanted):
                 raise ValueError(f"The catalog already has a table {self.name} with other files")
             # The table is external, so this forgets the entry and leaves the files alone.
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -107,7 +115,7 @@ class Table:
     def _definition(self, location: str) -> str:
         columns = self._versions.note(location)
         partitions = ", ".join(self.partition_by)
-        properties = {**self.properties, _FILES_PROPERTY: location}
+        properties = {**self.properties, _FILES_PROPERTY: _files_tag(location)}
         pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in properties.items())
         clauses = [
             f"CREATE TABLE {self.name}",
@@ -152,6 +160,12 @@ class AppendLog:
             rows = rows.where(F.col("delivery") == str(delivery))
         return rows.drop("delivery")
 
+    def fold(self, names: Sequence[str], into: Delivery) -> None:
+        """Rewrite the table with the named deliveries, which must not come again, as one."""
+        delivery = F.col("delivery")
+        folded = F.when(delivery.isin(list(names)), str(into)).otherwise(delivery)
+        self.deliveries.overwrite(self.deliveries.read().withColumn("delivery", folded))
+
 
 class KeyedTable:
     """A table with one row per key, for frequent upserts.
@@ -184,10 +198,13 @@ class KeyedTable:
             self.overwrite(self.read())
         revision = self._last_revision() + 1
         self.revisions.replace_partitions(rows.withColumn("revision", F.lit(revision)))
-        return self.revisions.read().where(F.col("revision") == revision).drop("revision")
+        return self._read_revision(revision)
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
+        """The current row of each key. With a single revision, that takes no shuffle."""
+        written = self.revisions.partition_values()
+        if len(written) == 1:
+            return self._read_revision(int(written[0]))
         return self.read_changes().drop("change")
 
     def read_changes(self) -> DataFrame:
@@ -205,10 +222,17 @@ class KeyedTable:
             .drop("revision", "_age")
         )
 
+    def _read_revision(self, revision: int) -> DataFrame:
+        return self.revisions.read().where(F.col("revision") == revision).drop("revision")
+
     def _last_revision(self) -> int:
-        names = SharedPath(self.revisions.spark, self.revisions.location).names()
-        written = [name.removeprefix("revision=") for name in names if name.startswith("revision=")]
-        return max(map(int, written), default=0)
+        return max(map(int, self.revisions.partition_values()), default=0)
+
+
+def _files_tag(location: str) -> str:
+    """A table's folder and version. The folder is hashed, as Spark may redact it otherwise."""
+    folder, version = posixpath.split(location)
+    return f"{hashlib.sha256(folder.encode()).hexdigest()}/{version}"
 
 
 def _column_list(schema: StructType) -> str:

@@ -11,7 +11,7 @@ import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ POSITION = ("msg_partition", "msg_offset")
 # "earliest", "latest", or the first offset to read in each partition.
 Start = str | Mapping[int, int]
 
-_PART_FILE = re.compile(r"part-(\d+)-.*[.-]c(\d+)\..*parquet")
+_PUBLICATION = re.compile(r"segments-(?P<size>\d+)-(?P<delivery>.+)")
+_PART_FILE = re.compile(r"part-(?P<task>\d+)-.*[.-]c(?P<piece>\d+)\..*parquet")
+
+# The fewest messages that are worth a task of their own, and the most that one task is given.
 _MIN_SEGMENT, _MAX_SEGMENT = 5_000, 500_000
 
 
@@ -78,20 +81,11 @@ class KafkaTopic:
         return _with_headers(messages).select("value", headers.alias("headers"))
 
 
-class _Publication(NamedTuple):
-    """One write to a folder topic. Its sub-folder is named after these fields."""
-
-    stamp: int
-    segment_size: int
-    delivery: str
-
-
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet segments of at most ``segment_size`` messages, with one writer.
+    """A topic kept as Parquet files, its *segments*, of at most ``segment_size`` messages each.
 
-    Spark streams files oldest first. Segments are written in parallel and then given rising
-    modification times, so that readers get each partition in offset order.
+    It takes one writer at a time. Readers get the segments oldest first.
     """
 
     spark: SparkSession
@@ -99,15 +93,26 @@ class FolderTopic:
     segment_size: int = _MAX_SEGMENT
 
     @classmethod
-    def replay(cls, records: DataFrame, folder: str, max_per_trigger: int) -> "FolderTopic":
-        """Load archived records, offsets and all, in segments that suit micro-batches this size."""
-        spark = records.sparkSession
-        tasks = min(spark.sparkContext.defaultParallelism, max_per_trigger // _MIN_SEGMENT)
+    def of_archive(cls, spark: SparkSession, path: str) -> "FolderTopic":
+        """Archived records as a topic, read where they lie."""
+        sizes = cls(spark, path).read().groupBy("_metadata.file_path").count()
+        return cls(spark, path, sizes.agg(F.max("count")).first()[0] or 1)
+
+    def replay(self, folder: str, max_per_trigger: int, in_order: bool = False) -> "FolderTopic":
+        """Copy the records, offsets and all, into segments that suit micro-batches of this size.
+
+        With ``in_order`` they are sorted, so that readers get them by rising offset. That takes
+        a file system on which modification times can be set, such as HDFS.
+        """
+        tasks = min(self.spark.sparkContext.defaultParallelism, max_per_trigger // _MIN_SEGMENT)
         segments = max(tasks, math.ceil(max_per_trigger / _MAX_SEGMENT))
-        topic = cls(spark, folder, max_per_trigger // segments)
-        order = ("msg_offset", "msg_partition")
-        topic._write(records.repartitionByRange(*order).sortWithinPartitions(*order), "archive")
-        return topic
+        copy = FolderTopic(self.spark, folder, max_per_trigger // segments)
+        records = self.read()
+        if in_order:
+            order = ("msg_offset", "msg_partition")
+            records = records.repartitionByRange(*order).sortWithinPartitions(*order)
+        copy._write(records, "replay", in_order)
+        return copy
 
     def stream(self, start: Start = "earliest", max_per_trigger: int | None = None) -> DataFrame:
         """Subscribe, taking at most ``max_per_trigger`` messages per micro-batch.
@@ -117,9 +122,8 @@ class FolderTopic:
         """
         if isinstance(start, str) and start != "earliest":
             raise ValueError(f"A folder topic starts at 'earliest' or at offsets, not {start!r}")
-        SharedPath(self.spark, self.folder).mkdir()
-        reader = watch_files(self.spark, self._segments_per_trigger(max_per_trigger))
-        records = reader.schema(RECORD_SCHEMA).parquet(self.folder, recursiveFileLookup=True)
+        segments = self._segments_per_trigger(max_per_trigger)
+        records = watch_files(self.spark, self._opened(), "parquet", RECORD_SCHEMA, segments)
         if start == "earliest" or not start:
             return records
         firsts = F.create_map(*[F.lit(n).cast("long") for pair in start.items() for n in pair])
@@ -141,57 +145,57 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All records so far, with their ``headers``, as a batch."""
-        SharedPath(self.spark, self.folder).mkdir()
         reader = self.spark.read.schema(f"{RECORD_SCHEMA}, headers map<string,string>")
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return reader.parquet(self._opened(), recursiveFileLookup=True)
 
     def end_offsets(self) -> dict[int, int]:
         """Per partition, the offset that follows its last message."""
         ends = self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1)
         return dict(ends.collect())
 
-    def _publications(self) -> list[_Publication]:
-        names = SharedPath(self.spark, self.folder).names()
-        parts = (name.split("-", 2) for name in names if name[0].isdigit())
-        return [_Publication(int(stamp), int(size), delivery) for stamp, size, delivery in parts]
+    def _opened(self) -> str:
+        """The topic's path. It is created if need be, so that a reader can start first."""
+        folder = SharedPath(self.spark, self.folder)
+        if not folder.exists():
+            folder.mkdir()
+        return self.folder
+
+    def _publications(self) -> dict[str, int]:
+        """The deliveries so far, each with the segment size that it was written with."""
+        matches = map(_PUBLICATION.fullmatch, SharedPath(self.spark, self.folder).names())
+        return {match["delivery"]: int(match["size"]) for match in matches if match}
 
     def _segments_per_trigger(self, max_per_trigger: int | None) -> int | None:
         if max_per_trigger is None:
             return None
-        sizes = (publication.segment_size for publication in self._publications())
-        largest = max(sizes, default=self.segment_size)
+        largest = max(self._publications().values(), default=self.segment_size)
         if max_per_trigger < largest:
             raise ValueError(f"The topic's segments hold up to {largest} messages; allow that many")
         return max_per_trigger // largest
 
-    def _write(self, records: DataFrame, delivery: str) -> None:
-        earlier = self._publications()
-        if any(publication.delivery == delivery for publication in earlier):
+    def _write(self, records: DataFrame, delivery: str, in_order: bool = False) -> None:
+        if delivery in self._publications():
             return
-        # Readers ignore names that start with an underscore.
         folder = SharedPath(self.spark, self.folder)
+        # Readers ignore names that start with an underscore.
         draft = folder / f"_{uuid.uuid4().hex}"
         records.write.option("maxRecordsPerFile", self.segment_size).parquet(str(draft))
-
-        stamp = max([time.time_ns() // 10**6, *(publication.stamp for publication in earlier)])
-        segments = filter(None, map(_PART_FILE.fullmatch, draft.names()))
-        for name in sorted(segments, key=lambda match: (int(match[1]), int(match[2]))):
-            stamp += 1
-            segment = draft / name[0]
-            segment.set_modified_ms(stamp)
-            if segment.modified_ms() != stamp:
-                raise OSError(f"A folder topic needs exact modification times, unlike {folder}")
-        draft.rename(folder / f"{stamp}-{self.segment_size}-{delivery}")
+        if in_order:
+            _date_in_task_order(draft)
+        draft.rename(folder / f"segments-{self.segment_size}-{delivery}")
 
 
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
-    if address.startswith("kafka://"):
-        servers, name = address.removeprefix("kafka://").split("/")
-        return KafkaTopic(spark, servers, name)
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``.
+
+    Connector options follow a Kafka address as in ``?kafka.security.protocol=SASL_SSL&...``.
+    """
+    url = urlsplit(address)
+    if url.scheme == "kafka":
+        return KafkaTopic(spark, url.netloc, url.path.strip("/"), dict(parse_qsl(url.query)))
     return FolderTopic(spark, address)
 
 
@@ -199,3 +203,15 @@ def _with_headers(messages: DataFrame) -> DataFrame:
     if "headers" in messages.columns:
         return messages
     return messages.withColumn("headers", F.lit(None).cast("map<string,string>"))
+
+
+def _date_in_task_order(folder: SharedPath) -> None:
+    """Give files that tasks wrote side by side the times of files written one after another."""
+    matches = filter(None, map(_PART_FILE.fullmatch, folder.names()))
+    files = sorted((int(match["task"]), int(match["piece"]), match[0]) for match in matches)
+    first_moment = time.time_ns() // 10**6 - len(files)
+    for moment, (_, _, name) in enumerate(files, first_moment):
+        file = folder / name
+        file.set_modified_ms(moment)
+        if file.modified_ms() != moment:
+            raise OSError(f"Modification times cannot be set under {folder}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from fadeout.session import shared_folder
+from fadeout.sources.folders import SharedPath, Versions
 from fadeout.sources.tables import Table
 
 
@@ -31,3 +32,9 @@ class Workspace:
 
     def table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.prefix + name, self.path(f"tables/{name}"), partition_by)
+
+    def retired_folders(self) -> list[str]:
+        """The replaced versions of all tables. They can go once no running job reads them."""
+        tables = SharedPath(self.spark, self.path("tables"))
+        histories = [Versions(self.spark, str(tables / name)) for name in sorted(tables.names())]
+        return [folder for versions in histories for folder in versions.retired()]

@@ -95,12 +95,7 @@ def ingest_deduplicated(
     The table itself is the memory. A state store would have to keep every event for ever.
     """
     table.create()
-
-    def store(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            table.append_unseen(batch, delivery)
-
-    return for_each_delivery(clean_events(events), store, checkpoint, trigger)
+    return for_each_delivery(clean_events(events), table.append_unseen, checkpoint, trigger)
 
 
 def ingest_validated(
@@ -111,14 +106,16 @@ def ingest_validated(
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Store the usable events, and quarantine the other messages unchanged, with a ``reason``."""
-    checked = check_messages(messages)
+    is_bad = F.col("reason").isNotNull()
+    # Only the quarantine needs the raw bytes, which would double the size of the cached batch.
+    checked = check_messages(messages).withColumn("value", F.when(is_bad, F.col("value")))
     accepted.create()
     quarantine.create(checked.select(*messages.columns, "reason").schema)
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
-            accepted.append(batch.where(F.col("reason").isNull()), delivery)
-            quarantine.append(batch.where(F.col("reason").isNotNull()), delivery)
+            accepted.append(batch.where(~is_bad), delivery)
+            quarantine.append(batch.where(is_bad).hint("rebalance"), delivery)
 
     return for_each_delivery(checked, store, checkpoint, trigger)
 
@@ -151,7 +148,7 @@ def publish_lines(
 
     def publish(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
-            rejects.append(batch.where(~F.col("valid")), delivery)
+            rejects.append(batch.where(~F.col("valid")).hint("rebalance"), delivery)
             topic.publish(lines_to_messages(batch.where("valid").drop("valid")), str(delivery))
 
     checked = lines.withColumn("valid", is_json_object(utf8_text("line")))

@@ -1,4 +1,4 @@
-"""A small dataset in which nearly every value is an edge case. All of it is made up for the tests."""
+"""A small dataset in which nearly every value is an edge case. It is made up for the tests."""
 
 import datetime
 import random

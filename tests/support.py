@@ -23,7 +23,8 @@ CHURN = "Cancellation Confirmation"
 
 def at(moment: str) -> int:
     """Epoch milliseconds of an ISO date or time in UTC."""
-    return round(datetime.datetime.fromisoformat(moment).replace(tzinfo=datetime.UTC).timestamp() * 1000)
+    parsed = datetime.datetime.fromisoformat(moment).replace(tzinfo=datetime.UTC)
+    return round(parsed.timestamp() * 1000)
 
 
 def event(**fields) -> dict:

@@ -5,9 +5,13 @@ import gzip
 import pytest
 
 from fadeout.cli import main
+from fadeout.plans.models import forecast_churn_ahead
+from fadeout.sources.dataset import Dataset
 from fadeout.sources.event_table import EventTable
+from fadeout.sources.feature_store import FeatureStore
+from fadeout.sources.tables import KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import as_json, event, rows_of
+from tests.support import CHURN, as_json, assert_same_rows, event, rows_of
 
 
 @pytest.fixture
@@ -40,9 +44,10 @@ def test_the_jobs_one_after_another(run, spark, workspace, exports, capsys):
     assert "iteminsession" in capsys.readouterr().out
 
     run("report")
-    whole = rows_of(spark.table(f"{workspace.prefix}daily_report"), "date", "level", "events")
+    report = f"{workspace.prefix}daily_report"
+    whole = rows_of(spark.table(report), "date", "level", "events")
     run("report", "--dates", "20241201", "20241201")
-    assert rows_of(spark.table(f"{workspace.prefix}daily_report"), "date", "level", "events") == whole
+    assert rows_of(spark.table(report), "date", "level", "events") == whole
 
     run("features", "--all-pages")
     columns = workspace.table("features").read().columns
@@ -62,3 +67,55 @@ def test_a_second_flow_adds_only_the_events_of_new_files(run, workspace, exports
     assert "newcomer" in [userid for userid, *_ in remaining]
     run("score")
     assert rows_of(scores.read()) == remaining
+
+
+def test_live_jobs_agree_with_each_other(run, spark, workspace, exports, awkward_dir):
+    def table(name: str):
+        return spark.table(workspace.prefix + name)
+
+    log = Dataset(spark, awkward_dir).path("activity_log")
+    stream = ["--topic", workspace.path("topic"), "--trigger", "available-now"]
+    run("publish", "--files", str(exports), *stream)
+    run("features", "--events", log)
+    for job in (["validate"], ["deduplicate"], ["aggregate", "user_status"], ["alert"]):
+        run(*job, *stream)
+
+    valid = table("valid_events").drop("delivery")
+    assert valid.count() + table("quarantine").count() == len(awkward_tables()["activity_log"])
+    assert_same_rows(table("unique_events").drop("delivery"), valid.distinct())
+    assert table("alerts").count() == valid.where(valid.page == CHURN).count() > 0
+    counts = rows_of(valid.groupBy("userid").count())
+    assert rows_of(table("user_status"), "userid", "events") == counts
+
+
+def test_rescoring_takes_over_from_following(run, spark, workspace, exports, empty_dir):
+    stream = ["--topic", workspace.path("topic"), "--trigger", "available-now"]
+    history = ["--history", Dataset(spark, empty_dir).path("activity_log")]
+    run("flow", "--files", str(exports), *stream[:2])
+    run("follow", *history, *stream)
+    followed = FeatureStore(workspace, "live_features").features.read()
+    assert_same_rows(followed.drop("events"), workspace.table("features").read())
+    (events,) = followed.where("userid = '208'").select("events").first()
+
+    (exports / "second.json").write_text(as_json(event(userid="208")))
+    run("publish", "--files", str(exports), *stream)
+    run("follow", "--rescore", *history, *stream)
+    scores = KeyedTable(workspace.table("live_scores"), ["userid"]).read()
+    assert rows_of(scores, "userid", "events") == [("208", events + 1)]
+
+
+def test_analyses_are_stored_and_replaced_ones_listed(run, spark, workspace, awkward_dir, capsys):
+    events = ["--events", Dataset(spark, awkward_dir).path("activity_log")]
+    run("analyse", "cohorts.explore_churn_cohorts", "--data", awkward_dir)
+    run("cohorts", *events)
+    cohorts = workspace.table("cohorts")
+    assert_same_rows(cohorts.read(), workspace.table("explore_churn_cohorts").read())
+
+    run("forecast", "--cutoff", "2024-12-15", *events)
+    assert_same_rows(workspace.table("forecast").read(), forecast_churn_ahead(spark, awkward_dir))
+
+    replaced = cohorts.location
+    run("cohorts", *events)
+    capsys.readouterr()
+    run("retired")
+    assert capsys.readouterr().out.splitlines() == [replaced]

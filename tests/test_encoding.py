@@ -18,7 +18,7 @@ def users(spark, *rows):
 @pytest.fixture
 def known(spark):
     colours = ["red", "red", "red", None, "", "a.b`c", "zinc"]
-    return users(spark, *[(str(n), colour, "free", 0.0, n, 0.5) for n, colour in enumerate(colours)])
+    return users(spark, *[(str(n), hue, "free", 0.0, n, 0.5) for n, hue in enumerate(colours)])
 
 
 def vectors(encoded) -> dict[str, list[float]]:

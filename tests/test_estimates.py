@@ -57,7 +57,8 @@ def test_cohort_sizes(spark, data_dir):
 def test_daily_users_and_sessions(spark, data_dir):
     counts = f"""SELECT {sql.DATE}, count(*), count(DISTINCT userid),
                         count(DISTINCT (userid, sessionid))
-                 FROM {sql.clean(sql.TOPIC_EVENTS)} WHERE ts IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+                 FROM {sql.clean(sql.TOPIC_EVENTS)} WHERE ts IS NOT NULL
+                 GROUP BY ALL ORDER BY ALL"""
     expected = [
         (date, rows, pytest.approx(users, rel=0.03), pytest.approx(sessions, rel=0.03))
         for date, rows, users, sessions in exact_rows(data_dir, counts)

@@ -134,6 +134,7 @@ def test_the_report_rewrites_only_the_dates_of_new_events(spark, workspace):
     files_before = set(run_report_job(old, target).inputFiles())
     report = run_report_job(old.union(late), target, arrivals=late)
 
-    assert [row[1:] for row in rows_of(report, "date", "events", "active_users")] == [(2, 1), (1, 1)]
+    days = rows_of(report, "date", "events", "active_users")
+    assert [row[1:] for row in days] == [(2, 1), (1, 1)]
     (untouched,) = files_before & set(report.inputFiles())
     assert "date=2024-12-31" in untouched

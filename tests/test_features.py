@@ -73,7 +73,8 @@ def test_feature_table_equals_the_single_features_joined(spark, awkward_dir):
         features.daily_session_duration,
         features.daily_page_rates,
     ]
-    joined = functools.reduce(lambda a, b: a.join(b, "userid"), (build(events) for build in singles))
+    tables = (build(events) for build in singles)
+    joined = functools.reduce(lambda a, b: a.join(b, "userid"), tables)
     assert_same_rows(features.user_features(events).drop("gender", "label"), joined)
 
 
@@ -87,7 +88,8 @@ def test_summaries_of_parts_add_up_to_the_features_of_the_whole(spark, awkward_d
 
 def test_only_the_label_sees_past_the_cutoff(spark):
     cutoff = at("2024-12-01")
-    before = [event(userid=user, ts=cutoff - 1) for user in ("at cutoff", "at end", "stays", "gone")]
+    users = ("at cutoff", "at end", "stays", "gone")
+    before = [event(userid=user, ts=cutoff - 1) for user in users]
     before.append(event(userid="gone", ts=cutoff - 1, page=CHURN))
     after = [
         event(userid="at cutoff", ts=cutoff, page=CHURN),

@@ -38,7 +38,8 @@ def test_calendar_values_are_utc_and_null_beyond_the_calendar(spark, function, e
 
 
 def test_elapsed_days_are_cut_toward_zero_and_never_overflow(spark):
-    expected = {DAY - 1: 0, DAY: 0, DAY + 1: 1, 2 - DAY: 0, 1 - DAY: -1, -(2**63): None, 2**62: None}
+    expected = {DAY - 1: 0, DAY: 0, DAY + 1: 1, 2 - DAY: 0, 1 - DAY: -1}
+    expected |= {-(2**63): None, 2**62: None}
     days = applied(spark, lambda end: times.elapsed(F.lit(1), end, "days"), "bigint", expected)
     assert days == expected
 
@@ -67,7 +68,7 @@ def test_device_is_the_first_token_in_brackets(spark):
 def test_state_is_the_second_piece_of_the_location(spark):
     expected = {"a, B-C": " B-C", "a,": "", "a, b, c": " b", "a": None, "": None, None: None}
     assert applied(spark, events.location_state, "string", expected) == expected
-    trimmed = applied(spark, lambda name: events.location_state(name, trim=True), "string", ["a, B"])
+    trimmed = applied(spark, lambda c: events.location_state(c, trim=True), "string", ["a, B"])
     assert trimmed == {"a, B": "B"}
 
 
@@ -81,4 +82,5 @@ def test_md5_percentile_can_be_reproduced_elsewhere(spark):
         key: int(hashlib.md5(f"7:{key}".encode()).hexdigest()[:8], 16) % 100
         for key in ("1", " 1", "é", "208")
     }
-    assert applied(spark, lambda key: numbers.md5_percentile(key, 7), "string", expected) == expected
+    drawn = applied(spark, lambda key: numbers.md5_percentile(key, 7), "string", expected)
+    assert drawn == expected

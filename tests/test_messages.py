@@ -26,7 +26,10 @@ MESSAGES = {
     b' {%s, "song": [1, {"a": true}]}\r\n' % OWNER: ({**OWNED, "song": '[1,{"a":true}]'}, None),
     b'{%s, "ts": null, "length": 3}' % OWNER: ({**OWNED, "length": 3.0}, None),
     b'{%s, "fault": "x", "closed": 1}' % OWNER: (OWNED, None),
-    b'{"userId": 7, "sessionId": 9007199254740993}': ({"userid": "7", "sessionid": 2**53 + 1}, None),
+    b'{"userId": 7, "sessionId": 9007199254740993}': (
+        {"userid": "7", "sessionid": 2**53 + 1},
+        None,
+    ),
     b'{"ts": "12", %s}' % OWNER: (OWNED, "mistyped"),
     b'{"ts": {"page": "inner"}, %s}' % OWNER: (OWNED, "mistyped"),
     b'{"ts": 99999999999999999999, %s}' % OWNER: (OWNED, "mistyped"),
@@ -68,11 +71,11 @@ ANY_EVENT = st.fixed_dictionaries(
 
 def test_each_message_keeps_its_sound_fields_and_gets_the_first_reason(spark):
     checked = check_messages(message_frame(spark, MESSAGES)).toArrow().to_pylist()
-    found = {
-        row["value"]: ({key: row[key] for key in EVENT_COLUMNS if row[key] is not None}, row["reason"])
-        for row in checked
-    }
-    assert found == MESSAGES
+
+    def filled(row: dict) -> dict:
+        return {key: row[key] for key in EVENT_COLUMNS if row[key] is not None}
+
+    assert {row["value"]: (filled(row), row["reason"]) for row in checked} == MESSAGES
 
 
 def test_corrupt_text_can_be_kept(spark):

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 
+import numpy
 import pytest
 
 from fadeout.jobs.scoring import forecast_churn
@@ -50,6 +51,17 @@ def test_a_trained_model_scores_every_user(spark, sample_dir, plan):
     assert roc_area(scores.where("is_test").collect()) > 0.55
 
 
+def test_model_curves_enclose_the_roc_area_of_each_set(spark, sample_dir):
+    curves = models.logistic_model_curves(spark, sample_dir).orderBy("point").collect()
+    scores = models.train_logistic_model(spark, sample_dir).collect()
+    for is_test in (False, True):
+        points = [row for row in curves if row.is_test == is_test]
+        users = [row for row in scores if row.is_test == is_test]
+        area = numpy.trapezoid([row.tpr for row in points], [row.fpr for row in points])
+        assert area == pytest.approx(roc_area(users))
+        assert points[-1].precision == pytest.approx(numpy.mean([row.label for row in users]))
+
+
 def test_the_logistic_search_covers_its_whole_grid(spark, sample_dir):
     report = models.tune_logistic_model(spark, sample_dir)
     settings = rows_of(report, "reg_param", "elastic_net_param")

@@ -25,7 +25,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(stand_in_session("yarn", {})[0])
 
 
-@pytest.mark.parametrize("text, size", [("-1", -1), ("100b", 100), ("10MB", 10 * 2**20), ("1g", 2**30)])
+@pytest.mark.parametrize(
+    "text, size", [("-1", -1), ("100b", 100), ("10MB", 10 * 2**20), ("1g", 2**30)]
+)
 def test_the_broadcast_threshold_is_read_with_its_unit(spark, text, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert broadcast_limit(spark) == size

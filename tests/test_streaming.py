@@ -187,7 +187,8 @@ def test_each_cancellation_raises_one_alert(spark, run_roughly, workspace, topic
     run_roughly(functools.partial(live.raise_cancellation_alerts, stream, history, alerts))
 
     cancelled = clean_events(parse_messages(topic.read(), POSITION)).where(f"page = '{CHURN}'")
-    expected = [(offset, user == "208") for offset, user in rows_of(cancelled, "msg_offset", "userid")]
+    senders = rows_of(cancelled, "msg_offset", "userid")
+    expected = [(offset, user == "208") for offset, user in senders]
     assert rows_of(alerts.read(), "msg_offset", "has_history") == expected != []
 
 

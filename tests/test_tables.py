@@ -63,6 +63,12 @@ def test_folders_and_comments_may_hold_spaces_and_quotes(spark, workspace):
     assert spark.catalog.getTable(table.name).description == "Ann's \\ table"
 
 
+def test_a_folder_may_hold_words_that_spark_redacts(spark, workspace):
+    table = workspace.table("hourly_tokens")
+    for rows in (1, 2):
+        assert table.overwrite(spark.range(rows)).count() == rows
+
+
 def test_a_retried_delivery_replaces_only_its_own_rows(spark, workspace):
     log = AppendLog(workspace.table("log"))
     log.create(pairs(spark).schema)
@@ -76,7 +82,8 @@ def test_upserts_write_only_the_changed_rows(spark, workspace):
     table.overwrite(pairs(spark, a=1, b=1))
     assert rows_of(table.upsert(pairs(spark, b=2, c=2))) == [("b", 2), ("c", 2)]
     table.upsert(pairs(spark, c=3))
-    assert rows_of(table.read_changes()) == [("a", 1, "kept"), ("b", 2, "updated"), ("c", 3, "inserted")]
+    changes = rows_of(table.read_changes())
+    assert changes == [("a", 1, "kept"), ("b", 2, "updated"), ("c", 3, "inserted")]
     assert table.revisions.read().count() == 5
 
 

@@ -7,12 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fadeout.plans.ingest import stream_bounded_intake
+from fadeout.plans.ingest import ingest_topic_to_table, stream_bounded_intake
+from fadeout.plans.ingest_sql import INGEST_TOPIC_TO_TABLE
 from fadeout.session import small_frame
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.files import read_events_json, read_lines
 from fadeout.sources.topics import POSITION, FolderTopic, KafkaTopic, open_topic
-from tests.support import message_frame, rows_of
+from tests.support import assert_same_rows, message_frame, rows_of, run_sql
 
 
 def test_plain_and_gzipped_files_are_read_alike(spark, tmp_path):
@@ -41,8 +42,10 @@ def test_a_cap_that_the_segments_cannot_keep_is_refused(spark, workspace):
         open_topic(spark, workspace.path("topic")).stream(max_per_trigger=9)
 
 
-@pytest.mark.parametrize("dataset, given, cap", [("awkward_dir", 100, 100), ("sample_dir", None, None)])
-def test_a_backlog_arrives_capped_and_in_offset_order(spark, request, at_scale, dataset, given, cap):
+@pytest.mark.parametrize(
+    "dataset, given, cap", [("awkward_dir", 100, 100), ("sample_dir", None, None)]
+)
+def test_a_backlog_arrives_capped_and_in_order(spark, request, at_scale, dataset, given, cap):
     data_dir = request.getfixturevalue(dataset)
     positions = rows_of(Dataset(spark, data_dir).read("topic_messages"), *POSITION)
     intake = rows_of(stream_bounded_intake(spark, data_dir, given))
@@ -55,6 +58,14 @@ def test_a_backlog_arrives_capped_and_in_offset_order(spark, request, at_scale,
     assert by_partition == sorted(by_partition)
 
 
+def test_an_archive_is_cut_into_segments_when_its_files_exceed_the_cap(spark, awkward_dir):
+    stored = ingest_topic_to_table(spark, awkward_dir, max_per_trigger=100)
+    assert_same_rows(stored, run_sql(awkward_dir, INGEST_TOPIC_TO_TABLE))
+    delivery = F.regexp_extract(F.input_file_name(), "delivery=([^/]*)", 1).alias("delivery")
+    sizes = [size for _, size in rows_of(stored.select(delivery).groupBy("delivery").count())]
+    assert len(sizes) > 1 and max(sizes) <= 100
+
+
 def test_kafka_settings_reach_the_connector(spark):
     # A made-up address; nothing connects to it.
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/plays")
@@ -64,6 +75,10 @@ def test_kafka_settings_reach_the_connector(spark):
     assert options["maxOffsetsPerTrigger"] == "200"
     assert json.loads(topic.reader_options({0: 5}, None)["startingOffsets"]) == {"plays": {"0": 5}}
 
+    secured = open_topic(spark, "kafka://one.example:9093/plays?kafka.security.protocol=SSL")
+    options = secured.reader_options("latest", None)
+    assert (options["subscribe"], options["kafka.security.protocol"]) == ("plays", "SSL")
+
 
 def test_kafka_records_are_keyless_and_read_like_those_of_a_folder(spark, workspace):
     messages = message_frame(spark, [b"a"]).withColumn("headers", F.expr("map('line_no', '7')"))

@@ -1,17 +1,15 @@
 """From a feature table to one vector per user, with a name for every slot."""
 
+import json
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from fadeout.functions.numbers import finite
 from fadeout.operators.ordering import running_totals
 from fadeout.operators.profiling import distinct_values
 from fadeout.schema import USUAL_PAGES
@@ -22,41 +20,54 @@ UNKNOWN = "unknown"
 _MAX_CATEGORY_VALUES = 100_000
 
 
-class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class FeatureEncoder(Transformer):
     """A fitted pipeline stage that adds ``features``: the one-hot slots, then the numbers.
 
+    ``slots`` lists, per category column, the values that have a slot. ``numbers`` are the numeric
+    columns, and ``pages`` those that the feature table must be built for.
+
     A null or empty category is "unknown", and a null or non-finite number is 0. A value
     without a slot, whether rarest or never seen, is all zeros, so no user is ever lost.
     """
 
-    slots = Param(Params._dummy(), "slots", "Per category column, the values that have a slot")
-    numbers = Param(Params._dummy(), "numbers", "The numeric columns, in slot order")
-    pages = Param(Params._dummy(), "pages", "The pages that the feature table must be built for")
+    def __init__(
+        self, slots: Mapping[str, Sequence[str]], numbers: Sequence[str], pages: Sequence[str]
+    ):
+        super().__init__()
+        self.slots = dict(slots)
+        self.numbers = list(numbers)
+        self.pages = list(pages)
 
     @classmethod
     def fit(cls, features: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> "FeatureEncoder":
         """Learn the layout: every value of a category but its rarest, most frequent first."""
         categories, numbers = feature_roles(features)
         slots = {name: values[:-1] for name, values in _vocabulary(features, categories).items()}
-        return cls()._set(slots=slots, numbers=numbers, pages=list(pages))
+        return cls(slots, numbers, pages)
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureEncoder":
+        return cls(**json.loads(text))
+
+    def to_json(self) -> str:
+        layout = {"slots": self.slots, "numbers": self.numbers, "pages": self.pages}
+        return json.dumps(layout, indent=2)
 
     @property
     def inputs(self) -> list[str]:
         """The feature table's columns that the vector is made from."""
-        return [*self.getOrDefault("slots"), *self.getOrDefault("numbers")]
+        return [*self.slots, *self.numbers]
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        slots = {name: values for name, values in self.getOrDefault("slots").items() if values}
-        numbers = self.getOrDefault("numbers")
-        filled = features.select(
-            "*",
-            *[_category(name).alias(f"_{name}") for name in slots],
-            *[F.zeroifnull(finite(F.col(n).cast("double"))).alias(f"_{n}") for n in numbers],
+        slots = {name: values for name, values in self.slots.items() if values}
+        filled = features.withColumns(
+            {f"_{name}": _category(name) for name in slots}
+            | {f"_{name}": _number(name) for name in self.numbers}
         )
         encoded = one_hot(filled, {f"_{name}": values for name, values in slots.items()})
-        parts = [*(f"_{name}_slots" for name in slots), *(f"_{name}" for name in numbers)]
+        parts = [*(f"_{name}_slots" for name in slots), *(f"_{name}" for name in self.numbers)]
         names = [f"{name}={value}" for name, values in slots.items() for value in values]
-        return assemble(encoded, parts, [*names, *numbers]).select(*features.columns, "features")
+        return assemble(encoded, parts, names + self.numbers).select(*features.columns, "features")
 
 
 def feature_roles(
@@ -126,6 +137,11 @@ def _category(name: str) -> Column:
     return F.coalesce(F.nullif(name, F.lit("")), F.lit(UNKNOWN))
 
 
+def _number(name: str) -> Column:
+    value = f"double(`{name}`)"
+    return F.expr(f"if(abs({value}) < double('Infinity'), {value}, 0)")
+
+
 def _vocabulary(features: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
     if not categories:
         return {}

@@ -16,9 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeout.ml.encoding import FeatureEncoder
 from fadeout.ml.metrics import THRESHOLD
 from fadeout.ml.splits import SEED, Split
-from fadeout.sources.folders import Versions
+from fadeout.sources.folders import SharedPath, Versions
 
 Setting = TypeVar("Setting")
 Result = TypeVar("Result")
@@ -72,17 +73,20 @@ def score(
 
 def model_pages(model: PipelineModel) -> list[str]:
     """The pages that features must be built for, to be scored by ``model``."""
-    return model.stages[0].getOrDefault("pages")
+    return model.stages[0].pages
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
     """Save the model as the folder's next version, and return that version's path.
 
+    It holds ``encoder.json``, with the page list, and the ``classifier`` in MLlib's own format.
     Scoring jobs go on loading the previous version until this one is complete.
     """
     versions = Versions(spark, folder)
     version = versions.next()
-    model.write().session(spark).save(version)
+    encoder, *stages = model.stages
+    (SharedPath(spark, version) / "encoder.json").write_text(encoder.to_json())
+    PipelineModel(stages).write().session(spark).save(f"{version}/classifier")
     versions.finish(version)
     return version
 
@@ -92,4 +96,6 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     version = Versions(spark, folder).current()
     if version is None:
         raise FileNotFoundError(f"No model has been saved under {folder}")
-    return PipelineModel.read().session(spark).load(version)
+    encoder = FeatureEncoder.from_json((SharedPath(spark, version) / "encoder.json").read_text())
+    stages = PipelineModel.read().session(spark).load(f"{version}/classifier").stages
+    return PipelineModel([encoder, *stages])

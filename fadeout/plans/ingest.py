@@ -34,7 +34,7 @@ def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly arrived event as a JSON message, beside the fields that it parses back to."""
-    messages = encode_events(Dataset(spark, data_dir).read("activity_batch"))
+    messages = encode_events(Dataset(spark, data_dir).read_spread("activity_batch"))
     return parse_events(decode_payload(messages), keep=["payload"])
 
 
@@ -80,7 +80,7 @@ def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the topic, which tells how far back daily figures can still change."""
-    messages = Dataset(spark, data_dir).read("topic_messages")
+    messages = Dataset(spark, data_dir).read_spread("topic_messages")
     return arrival_delays(parse_messages(messages, keep=["msg_time"]))
 
 

@@ -62,13 +62,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative when broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as "10MB", in bytes."""
+    setting = spark.conf.get(key).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative when broadcasting is off."""
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fadeout.operators.events import clean_events
 from fadeout.schema import EVENT_COLUMNS, EVENT_SCHEMA, STORED_SCHEMA
-from fadeout.sources.files import watch_files
+from fadeout.sources.files import spread_lone_file, watch_files
 from fadeout.sources.topics import RECORD_SCHEMA, FolderTopic
 
 TABLE_SCHEMAS = {
@@ -32,9 +32,14 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like ``read``, on all cores even if the table is a lone file."""
+        return spread_lone_file(self.read(name), self.path(name))
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream, in micro-batches of whole files."""
-        return watch_files(self.spark, self.path(name), "parquet", TABLE_SCHEMAS[name])
+        path = self.path(name)
+        return spread_lone_file(watch_files(self.spark, path, "parquet", TABLE_SCHEMAS[name]), path)
 
     def topic(self) -> FolderTopic:
         """The archived messages as a topic."""

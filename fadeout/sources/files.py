@@ -1,4 +1,4 @@
-"""The service's export files: UTF-8 text with one JSON event per line, plain or compressed."""
+"""Reading files, above all the service's exports: one JSON event per line, plain or compressed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from fadeout.functions.wire import is_blank, utf8_text
 from fadeout.operators.messages import parse_events
+from fadeout.session import byte_setting
 from fadeout.sources.folders import SharedPath
 
 # The size of a micro-batch unless a number of files is set, so that a backlog commits in steps.
@@ -14,6 +15,10 @@ _MAX_BYTES_PER_TRIGGER = 64 * 2**30
 # A carriage return on its own is white space in JSON, so it must not end a line.
 _TEXT = {"lineSep": "\n"}
 
+# The endings of files that Spark cannot split, and about how much they shrink JSON.
+_UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)$"
+_COMPRESSION_RATIO = 10
+
 
 def watch_files(
     spark: SparkSession,
@@ -36,18 +41,41 @@ def watch_files(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the Parquet ``rows`` at ``path`` out to all cores, if it is one file of few row groups.
+
+    That is worth a shuffle ahead of costly work per row, such as parsing.
+    """
+    spark = rows.sparkSession
+    file, cores = SharedPath(spark, path), spark.sparkContext.defaultParallelism
+    if file.is_file() and file.size() <= _task_bytes(spark):
+        return rows.repartition(cores)
+    return rows
+
+
 def read_lines(
     spark: SparkSession,
     path: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Each ``line`` of the files under ``path``, with its ``file_name``."""
+    """Each ``line`` of the files under ``path``, with its ``file_name``.
+
+    One task has to unpack a compressed file alone. If that is more than a task's share, the
+    lines are dealt out, so that the work on them is not left to that task as well.
+    """
     if streaming:
-        lines = watch_files(spark, path, "text", "value string", max_files_per_trigger, **_TEXT)
+        text = watch_files(spark, path, "text", "value string", max_files_per_trigger, **_TEXT)
     else:
-        lines = spark.read.text(path, recursiveFileLookup=True, **_TEXT)
-    return lines.select("_metadata.file_name", F.col("value").alias("line"))
+        text = spark.read.text(path, recursiveFileLookup=True, **_TEXT)
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_bulky = name.rlike(_UNSPLITTABLE) & (size > _task_bytes(spark) // _COMPRESSION_RATIO)
+    # Spark applies a filter on metadata when it lists the files, so each is still read once.
+    bulky, others = (
+        text.where(condition).select(name, F.col("value").alias("line"))
+        for condition in (is_bulky, ~is_bulky)
+    )
+    return others.union(bulky.repartition(spark.sparkContext.defaultParallelism))
 
 
 def read_events_json(
@@ -59,3 +87,7 @@ def read_events_json(
     """One event per line that is not blank, parsed with the fixed schema just as messages are."""
     lines = read_lines(spark, path, streaming, max_files_per_trigger)
     return parse_events(lines.where(~is_blank("line")).select(utf8_text("line").alias("payload")))
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return byte_setting(spark, "spark.sql.files.maxPartitionBytes")

@@ -29,6 +29,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
         if not self.exists():

@@ -16,7 +16,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.sources.files import watch_files
+from fadeout.sources.files import spread_lone_file, watch_files
 from fadeout.sources.folders import SharedPath
 
 RECORD_SCHEMA = "msg_partition bigint, msg_offset bigint, msg_time timestamp, value binary"
@@ -123,7 +123,8 @@ class FolderTopic:
         if isinstance(start, str) and start != "earliest":
             raise ValueError(f"A folder topic starts at 'earliest' or at offsets, not {start!r}")
         segments = self._segments_per_trigger(max_per_trigger)
-        records = watch_files(self.spark, self._opened(), "parquet", RECORD_SCHEMA, segments)
+        files = watch_files(self.spark, self._opened(), "parquet", RECORD_SCHEMA, segments)
+        records = spread_lone_file(files, self.folder)
         if start == "earliest" or not start:
             return records
         firsts = F.create_map(*[F.lit(n).cast("long") for pair in start.items() for n in pair])

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy
 import pytest
-from pyspark.sql import functions as F
 
 from fadeout.operators.events import sample_users
 from fadeout.operators.profiling import approx_cardinalities

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fadeout.plans.ingest import ingest_topic_to_table, stream_bounded_intake
 from fadeout.plans.ingest_sql import INGEST_TOPIC_TO_TABLE
-from fadeout.session import small_frame
+from fadeout.session import settings, small_frame
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.files import read_events_json, read_lines
 from fadeout.sources.topics import POSITION, FolderTopic, KafkaTopic, open_topic
+from fadeout.streaming.queries import AVAILABLE_NOW, await_all, tap_stream
 from tests.support import assert_same_rows, message_frame, rows_of, run_sql
 
 
@@ -27,6 +28,25 @@ def test_plain_and_gzipped_files_are_read_alike(spark, tmp_path):
     assert rows_of(names) == [("a.json", 6), ("b.json.gz", 6)]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_only_a_bulky_compressed_file_is_dealt_out(spark, workspace, tmp_path, streaming):
+    exports, target = tmp_path / "exports", workspace.path("lines")
+    exports.mkdir()
+    for name, count in {"bulky.json.gz": 5_000, "small.json.gz": 3}.items():
+        text = "".join(f'{{"ts": {ts}}}\n' for ts in range(count))
+        (exports / name).write_bytes(gzip.compress(text.encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        lines = read_lines(spark, str(exports), streaming)
+    tagged = lines.withColumn("task", F.spark_partition_id())
+    if streaming:
+        await_all(tap_stream(tagged, workspace.checkpoint("tap"), AVAILABLE_NOW, "parquet", target))
+        tagged = spark.read.parquet(target)
+
+    files = tagged.groupBy("file_name").agg(F.count("line"), F.count_distinct("task"))
+    cores = spark.sparkContext.defaultParallelism
+    assert rows_of(files) == [("bulky.json.gz", 5_000, cores), ("small.json.gz", 3, 1)]
+
+
 def test_a_repeated_publication_is_skipped_and_offsets_keep_rising(spark, workspace):
     topic = FolderTopic(spark, workspace.path("topic"))
     for values, delivery in [([b"a", b"b"], "x-1"), ([b"c"], None), ([b"a", b"b"], "x-1")]:

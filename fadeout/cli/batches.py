@@ -1,6 +1,5 @@
 """The commands that run once over stored events. Their docstrings are their help texts."""
 
-import importlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -90,9 +89,8 @@ def flow(workspace: Workspace, args: Arguments) -> None:
 
 def analyse(workspace: Workspace, args: Arguments) -> None:
     """Run a ready-made analysis on a dataset folder, and store it as a table of its name."""
-    module, _, name = args.plan.rpartition(".")
-    plan = getattr(importlib.import_module(f"fadeout.plans.{module}"), name)
-    workspace.table(name).overwrite(plan(workspace.spark, args.data)).show(truncate=False)
+    result = args.plan(workspace.spark, args.data)
+    workspace.table(args.plan.__name__).overwrite(result).show(truncate=False)
 
 
 def retired(workspace: Workspace, args: Arguments) -> None:

@@ -1,10 +1,11 @@
 """The options that jobs share, and the tables and folders that they stand for."""
 
 import argparse
-from collections.abc import Sequence
+import importlib
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.jobs.live import LIVE_AGGREGATES
 from fadeout.operators.events import clean_events
@@ -23,6 +24,15 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def plan(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The function under ``fadeout.plans`` that is named by "module.function"."""
+    module, _, name = text.partition(".")
+    try:
+        return getattr(importlib.import_module(f"fadeout.plans.{module}"), name)
+    except (AttributeError, ModuleNotFoundError) as error:
+        raise argparse.ArgumentTypeError(f"there is no plan {text!r}") from error
+
+
 OPTIONS = {
     "--workspace": {"required": True, "help": "shared folder of tables, checkpoints and models"},
     "--table-prefix": {"default": "", "help": "for example a database and a dot"},
@@ -44,7 +54,7 @@ OPTIONS = {
     "--horizon-days": {"type": int, "default": 14, "help": "how far the forecast looks ahead"},
     "--data": {"required": True, "help": "dataset folder, as fadeout.sources.dataset describes it"},
     "aggregate": {"choices": LIVE_AGGREGATES, "help": "the table to keep"},
-    "plan": {"help": "a function under fadeout.plans, for example cohorts.churn_rate"},
+    "plan": {"type": plan, "help": "a function under fadeout.plans, such as cohorts.churn_rate"},
 }
 
 

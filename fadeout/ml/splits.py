@@ -88,5 +88,8 @@ class Split:
 
 
 def _training_tasks(users: int) -> int:
-    """Fitting makes many short passes, so small inputs get few tasks; none gets a huge share."""
-    return max(min(math.ceil(users / 5_000), 64), math.ceil(users / 500_000))
+    """In each pass of a fit, every task sends statistics whose size does not depend on its rows.
+
+    So tasks grow with the square root of the users, until they hold 500,000 users each.
+    """
+    return math.ceil(max(math.sqrt(users / 2_500), users / 500_000))

@@ -39,12 +39,15 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_topic_to_table(
-    spark: SparkSession, data_dir: str, max_per_trigger: int = 100_000_000
+    spark: SparkSession, data_dir: str, max_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the topic into a new event table, ``max_per_trigger`` messages at a time."""
+    """Stream the topic into a new event table, at most ``max_per_trigger`` messages at a time.
+
+    Without that setting the cap is in bytes: a tenth of the backlog, but at least a gigabyte.
+    """
     workspace, topic = Workspace.scratch(spark), Dataset(spark, data_dir).topic()
-    if topic.segment_size > max_per_trigger:
-        topic = topic.replay(workspace.path("topic"), max_per_trigger)
+    if max_per_trigger is not None:
+        topic = topic.fitted_to(max_per_trigger, workspace.path("topic"))
     table, checkpoint = EventTable(workspace.table("events")), workspace.checkpoint("ingest")
     await_all(
         ingest.run_ingest(topic, table, checkpoint, AVAILABLE_NOW, max_per_trigger=max_per_trigger)

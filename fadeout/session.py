@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream makes checkpoints for as long as it runs, so Spark must clear the unused ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds and compiles its plans again; these two make that cheaper.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # These apply unless the cluster or spark-submit says otherwise.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,12 +29,8 @@ _SQL_DEFAULTS = {
 
 def build_session(job_name: str) -> SparkSession:
     """A session for a command-line job. Master and resources are left to spark-submit."""
-    spark = (
-        SparkSession.builder.appName(f"fadeout {job_name}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"fadeout {job_name}")
+    spark = builder.config(map=JOB_SETTINGS).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark

@@ -42,8 +42,8 @@ class Dataset:
         return spread_lone_file(watch_files(self.spark, path, "parquet", TABLE_SCHEMAS[name]), path)
 
     def topic(self) -> FolderTopic:
-        """The archived messages as a topic."""
-        return FolderTopic.of_archive(self.spark, self.path("topic_messages"))
+        """The archived messages as a topic. To cap its messages, first call ``fitted_to``."""
+        return FolderTopic(self.spark, self.path("topic_messages"))
 
     def clean_log(self) -> DataFrame:
         """The stored events that belong to a user and a session."""

@@ -9,8 +9,10 @@ from fadeout.operators.messages import parse_events
 from fadeout.session import byte_setting
 from fadeout.sources.folders import SharedPath
 
-# The size of a micro-batch unless a number of files is set, so that a backlog commits in steps.
-_MAX_BYTES_PER_TRIGGER = 64 * 2**30
+# Unless a number of files is set, a large backlog is committed in this many micro-batches. Some
+# jobs read stored history for each one, so their number must not grow with the data.
+_BACKLOG_STEPS = 10
+_MIN_BYTES_PER_TRIGGER = 2**30
 
 # A carriage return on its own is white space in JSON, so it must not end a line.
 _TEXT = {"lineSep": "\n"}
@@ -31,11 +33,12 @@ def watch_files(
     """A stream that takes every file under ``path`` once, in micro-batches of whole files."""
     # By default Spark skips files a week older than the newest one, which would lose a backfill.
     options |= {"maxFileAge": "36500d", "recursiveFileLookup": True}
+    source = SharedPath(spark, path)
     if max_files_per_trigger is None:
-        options["maxBytesPerTrigger"] = _MAX_BYTES_PER_TRIGGER
+        options["maxBytesPerTrigger"] = max(source.size() // _BACKLOG_STEPS, _MIN_BYTES_PER_TRIGGER)
     else:
         options["maxFilesPerTrigger"] = max_files_per_trigger
-    if SharedPath(spark, path).is_file():
+    if source.is_file():
         # Spark streams from a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.load(path, file_format, schema, **options)

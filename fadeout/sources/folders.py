@@ -30,7 +30,8 @@ class SharedPath:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+        """The bytes in this file or under this folder; 0 if there is none."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""

@@ -10,7 +10,7 @@ import re
 import time
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,11 +92,13 @@ class FolderTopic:
     folder: str
     segment_size: int = _MAX_SEGMENT
 
-    @classmethod
-    def of_archive(cls, spark: SparkSession, path: str) -> "FolderTopic":
-        """Archived records as a topic, read where they lie."""
-        sizes = cls(spark, path).read().groupBy("_metadata.file_path").count()
-        return cls(spark, path, sizes.agg(F.max("count")).first()[0] or 1)
+    def fitted_to(self, max_per_trigger: int, spare_folder: str) -> "FolderTopic":
+        """An archive made readable with this cap: in place if its files allow, else as a replay."""
+        sizes = self.read().groupBy("_metadata.file_path").count()
+        largest = sizes.agg(F.max("count")).first()[0] or 1
+        if largest <= max_per_trigger:
+            return replace(self, segment_size=largest)
+        return self.replay(spare_folder, max_per_trigger)
 
     def replay(self, folder: str, max_per_trigger: int, in_order: bool = False) -> "FolderTopic":
         """Copy the records, offsets and all, into segments that suit micro-batches of this size.

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fadeout.session import settings
+from fadeout.session import JOB_SETTINGS, settings
 from fadeout.sources.workspace import Workspace
 from tests.awkward import awkward_tables, write_dataset
 
@@ -17,6 +17,7 @@ from tests.awkward import awkward_tables, write_dataset
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=JOB_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

@@ -78,6 +78,24 @@ def test_a_backlog_arrives_capped_and_in_order(spark, request, at_scale, dataset
     assert by_partition == sorted(by_partition)
 
 
+def test_a_large_backlog_takes_ten_micro_batches(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr("fadeout.sources.files._MIN_BYTES_PER_TRIGGER", 1)
+    exports, target = tmp_path / "exports", workspace.path("lines")
+    exports.mkdir()
+    for number in range(40):
+        (exports / f"{number}.json").write_text("{}\n")
+    lines = read_lines(spark, str(exports), streaming=True)
+    query = tap_stream(lines, workspace.checkpoint("tap"), AVAILABLE_NOW, "parquet", target)
+    await_all(query)
+    assert (query.lastProgress["batchId"], spark.read.parquet(target).count()) == (9, 40)
+
+
+def test_an_archive_of_small_files_is_read_in_place(spark, workspace, awkward_dir):
+    archive = Dataset(spark, awkward_dir).topic()
+    fitted = archive.fitted_to(1_000, workspace.path("spare"))
+    assert (fitted.folder, fitted.segment_size) == (archive.folder, archive.read().count())
+
+
 def test_an_archive_is_cut_into_segments_when_its_files_exceed_the_cap(spark, awkward_dir):
     stored = ingest_topic_to_table(spark, awkward_dir, max_per_trigger=100)
     assert_same_rows(stored, run_sql(awkward_dir, INGEST_TOPIC_TO_TABLE))

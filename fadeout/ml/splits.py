@@ -65,8 +65,10 @@ class Split:
         pages: Sequence[str] = USUAL_PAGES,
         train: float = 0.8,
         seed: int = SEED,
+        method: str = "hash",
     ) -> "Split":
-        users = materialize(split_users(features, train, seed))
+        """Split a feature table that was built for ``pages``, and encode its training users."""
+        users = materialize(split_users(features, train, seed, method))
         sizes = split_sizes(users)
         if not sizes["train_users"]:
             raise ValueError("There are no training users to fit a model on")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from fadeout.session import broadcast_limit, materialize
+from fadeout.session import broadcast_limit, materialize, shuffle_partitions
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _FIELD_BYTES = 16
@@ -68,8 +68,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = total // (partitions * _PIECES_PER_PARTITION) + 1
+    piece_rows = total // (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION) + 1
     pieces = F.ceil(F.col("_rows") / piece_rows).cast("int").alias("_pieces")
     return materialize(counts.where(F.col("_rows") > piece_rows).select(*keys, pieces))
 

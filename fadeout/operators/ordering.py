@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions import ColumnOrName
-from fadeout.session import materialize
+from fadeout.session import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -61,9 +61,10 @@ def running_totals(
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort all rows with one shuffle and put their ``position``, from 1, in front."""
     # The input partition breaks ties, so that a mass of equal rows is split between ranges.
+    # Their number is fixed, as Spark would merge them again for how well such rows compress.
     ranged = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_origin")
         .sortWithinPartitions(*order)
     )
     tagged = materialize(

@@ -79,6 +79,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

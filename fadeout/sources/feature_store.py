@@ -42,11 +42,13 @@ class FeatureStore:
 
     def start_from(self, history: DataFrame) -> "FeatureStore":
         """Write the first feature table from the stored events, unless there is one already."""
+        summary = self._summarise(history)
         if not self.features.exists():
-            summary = self._summarise(history)
             self.summaries.create(summary.schema)
             self.summaries.append(summary, _HISTORY)
             self.features.overwrite(features_from_summary(self.summaries.read(), self.pages))
+        elif self.summaries.read().columns != summary.columns:
+            raise ValueError(f"The feature store {self.name} was built for other pages")
         return self
 
     def update(self, events: DataFrame, delivery: Delivery) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from fadeout.functions import quoted
 from fadeout.sources.folders import SharedPath, Versions
 
-_FILES_PROPERTY = "fadeout.files"
+# The table properties that say whose files a catalog entry describes.
+_FOLDER_PROPERTY = "fadeout.folder"
+_VERSION_PROPERTY = "fadeout.version"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now, not as this session last listed it."""
-        self._register()
+        self.register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -76,9 +78,31 @@ class Table:
 
     def discover_partitions(self) -> None:
         """Add to the catalog the partitions that were written without telling it."""
-        self._register()
+        self.register()
         self.spark.catalog.recoverPartitions(self.name)
 
+    def register(self) -> None:
+        """Make the catalog's entry point at the current version."""
+        location = self.location
+        if location is None:
+            raise FileNotFoundError(f"No table has been written under {self.folder}")
+        folder, version = posixpath.split(location)
+        if self.spark.catalog.tableExists(self.name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+            if properties.get(_FOLDER_PROPERTY) != _folder_tag(folder):
+                raise ValueError(f"The catalog already has a table {self.name} with other files")
+            if properties.get(_VERSION_PROPERTY) == version:
+                return
+            # The table is external, so this forgets the entry and leaves the files alone.
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(self._definition(location))
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        # Last of all, so that an entry which a crash left without partitions is made again.
+        self.spark.sql(
+            f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')"
+        )
+
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.folder)
@@ -92,30 +116,12 @@ class Table:
 
     def _switch_to(self, version: str, columns: str) -> None:
         self._versions.finish(version, columns)
-        self._register()
-
-    def _register(self) -> None:
-        """Make the catalog's entry point at the current version."""
-        location = self.location
-        if location is None:
-            raise FileNotFoundError(f"No table has been written under {self.folder}")
-        if self.spark.catalog.tableExists(self.name):
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-            registered, wanted = properties.get(_FILES_PROPERTY, ""), _files_tag(location)
-            if registered == wanted:
-                return
-            if posixpath.dirname(registered) != posixpath.dirname(wanted):
-                raise ValueError(f"The catalog already has a table {self.name} with other files")
-            # The table is external, so this forgets the entry and leaves the files alone.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(self._definition(location))
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+        self.register()
 
     def _definition(self, location: str) -> str:
         columns = self._versions.note(location)
         partitions = ", ".join(self.partition_by)
-        properties = {**self.properties, _FILES_PROPERTY: _files_tag(location)}
+        properties = {**self.properties, _FOLDER_PROPERTY: _folder_tag(posixpath.dirname(location))}
         pairs = ", ".join(f"{quoted(key)} = {quoted(text)}" for key, text in properties.items())
         clauses = [
             f"CREATE TABLE {self.name}",
@@ -173,6 +179,7 @@ class KeyedTable:
     An upsert writes only the changed rows, as a new ``revision`` partition, and a read takes
     each key's newest row. Repeating an upsert therefore changes nothing. After
     ``compact_after`` revisions they are folded into one, which bounds the cost of a read.
+    SQL readers find the same rows in the view ``<name>_current``.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 32):
@@ -187,10 +194,12 @@ class KeyedTable:
         """Create the table if it is missing."""
         if not self.exists():
             self.revisions.create(StructType([*schema, StructField("revision", IntegerType())]))
+        self._define_view()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         self.revisions.overwrite(rows.withColumn("revision", F.lit(0)))
+        self._define_view()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key at most once. Returns them as stored."""
@@ -222,6 +231,16 @@ class KeyedTable:
             .drop("revision", "_age")
         )
 
+    def _define_view(self) -> None:
+        self.revisions.register()
+        name, keys = self.revisions.name, ", ".join(self.keys)
+        self.revisions.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {name}_current WITH SCHEMA EVOLUTION AS
+            SELECT * EXCEPT (revision, newest)
+            FROM (SELECT *, max(revision) OVER (PARTITION BY {keys}) AS newest FROM {name})
+            WHERE revision = newest"""
+        )
+
     def _read_revision(self, revision: int) -> DataFrame:
         return self.revisions.read().where(F.col("revision") == revision).drop("revision")
 
@@ -229,10 +248,9 @@ class KeyedTable:
         return max(map(int, self.revisions.partition_values()), default=0)
 
 
-def _files_tag(location: str) -> str:
-    """A table's folder and version. The folder is hashed, as Spark may redact it otherwise."""
-    folder, version = posixpath.split(location)
-    return f"{hashlib.sha256(folder.encode()).hexdigest()}/{version}"
+def _folder_tag(folder: str) -> str:
+    """A hash of the path, as Spark redacts a property that holds a word such as "url"."""
+    return hashlib.sha256(folder.encode()).hexdigest()
 
 
 def _column_list(schema: StructType) -> str:

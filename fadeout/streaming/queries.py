@@ -4,6 +4,7 @@ A ``trigger`` is ``AVAILABLE_NOW`` to work off the backlog and stop, an interval
 "20 seconds", or None to run on as fast as possible.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -18,6 +19,8 @@ AVAILABLE_NOW = "available-now"
 # Starts a query that writes a stream. It is called with the stream, checkpoint= and trigger=.
 Sink = Callable[..., StreamingQuery]
 
+logger = logging.getLogger(__name__)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> StreamingQuery:
     """Start a query, or resume it if ``checkpoint`` holds its progress."""
@@ -61,6 +64,7 @@ def for_each_delivery(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Delivery(writer, batch_id))
+        logger.info("Finished micro-batch %d of %s", batch_id, checkpoint)
 
     return start(stream.writeStream.foreachBatch(deliver), checkpoint, trigger)
 

@@ -12,6 +12,8 @@ from fadeout.session import JOB_SETTINGS, settings
 from fadeout.sources.workspace import Workspace
 from tests.awkward import awkward_tables, write_dataset
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -21,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # The tests run many short queries, which end before deeper compilation would pay off.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Results must be in UTC whatever the session's zone, so the tests run in an awkward one.

@@ -19,6 +19,13 @@ def store(spark, workspace) -> FeatureStore:
     return fresh.start_from(event_frame(spark, HISTORY))
 
 
+def test_a_store_keeps_its_first_history_and_pages(spark, workspace, store):
+    later = event_frame(spark, [event(userid="new")])
+    assert rows_of(store.start_from(later).features.read(), "userid") == [("old",), ("quiet",)]
+    with pytest.raises(ValueError, match="other pages"):
+        FeatureStore(workspace, store.name, ["Help"]).start_from(later)
+
+
 def test_a_repeated_delivery_writes_nothing(spark, workspace, store):
     arrivals = event_frame(spark, [event(userid=user, ts=5) for user in ("old", "new", "")])
     changed = rows_of(store.update(arrivals, Delivery("app", 0)))

@@ -73,6 +73,10 @@ def test_numbering_splits_a_mass_of_equal_rows(skewed, at_scale):
     assert largest_task_share(numbered) < 0.25
 
 
+def test_ranges_of_equal_rows_are_not_merged_again(skewed):
+    assert largest_task_share(number_rows(skewed, ["key"])) < 0.25
+
+
 @pytest.mark.parametrize("count", [3, 1_200])
 def test_top_per_group_for_short_and_long_lists(spark, count):
     rows = spark.range(3_000).withColumn("key", F.col("id") % 2)

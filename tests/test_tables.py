@@ -40,6 +40,17 @@ def test_a_table_returns_to_a_catalog_that_forgot_it(spark, workspace):
     assert rows_of(table.read(), "key", "n") == [("007", 1)]
 
 
+def test_a_half_made_catalog_entry_is_completed(spark, workspace, monkeypatch):
+    def crash(name: str) -> None:
+        raise OSError("lost the connection")
+
+    table = workspace.table("pairs", "key")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(spark.catalog, "recoverPartitions", crash)
+        table.overwrite(pairs(spark, a=1))
+    assert rows_of(table.read(), "key", "n") == [("a", 1)]
+
+
 def test_someone_elses_table_is_never_replaced(spark, workspace):
     table = workspace.table("taken")
     spark.range(2).write.saveAsTable(table.name)
@@ -93,4 +104,5 @@ def test_revisions_are_folded_without_changing_the_rows(spark, workspace):
     for number in range(1, 6):
         table.upsert(pairs(spark, b=number))
         assert rows_of(table.read()) == [("a", 0), ("b", number)]
+        assert rows_of(spark.table(f"{workspace.prefix}keyed_current")) == rows_of(table.read())
     assert table.revisions.read().count() == 3

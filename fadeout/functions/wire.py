@@ -2,7 +2,8 @@
 
 ``from_json`` stops reading at the end of the first value, so on its own it accepts a message
 with rubbish or a second object behind it. The text is therefore parsed inside an envelope,
-whose closing field is reached only if the whole text was well formed.
+whose last field is reached only if the whole text was well formed. That field, the seal, holds
+the text's hash, so a message does not pass by merely ending the way the envelope does.
 """
 
 from pyspark.sql import Column
@@ -31,20 +32,20 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def read_envelope(text: ColumnOrName, schema: StructType = WIRE_SCHEMA) -> Column:
-    """Parse ``text`` to a struct of ``objects``, ``closed`` and, after any error, ``fault``."""
-    envelope = (
-        StructType()
-        .add("objects", ArrayType(schema))
-        .add("closed", "boolean")
-        .add("fault", "string")
-    )
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, envelope, _STRICT_JSON)
+    """Parse ``text`` to a struct of ``objects``, ``seal`` and, after any error, ``fault``."""
+    envelope = StructType().add("objects", ArrayType(schema)).add("seal", "long")
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    return F.from_json(wrapped, envelope.add("fault", "string"), _STRICT_JSON)
 
 
 def is_json_object(text: ColumnOrName) -> Column:
     """True when ``text`` is exactly one well-formed JSON object, whatever its keys hold."""
-    sound = F.expr("struct(array(struct()) AS objects, true AS closed, string(NULL) AS fault)")
+    sound = F.struct(
+        F.array(F.struct()).alias("objects"),
+        F.xxhash64(text).alias("seal"),
+        F.lit(None).cast("string").alias("fault"),
+    )
     return read_envelope(text, StructType()).eqNullSafe(sound)
 
 
@@ -55,7 +56,7 @@ def enclosed_event(envelope: Column, text: ColumnOrName) -> Column:
     parser skipped over. Only those rare rows are read a second time to tell which.
     """
     objects = envelope["objects"]
-    alone = envelope["closed"] & (F.size(objects) == 1)
+    alone = (envelope["seal"] == F.xxhash64(text)) & (F.size(objects) == 1)
     well_formed = envelope["fault"].isNull() | is_json_object(text)
     return F.when(alone & well_formed, F.get(objects, 0))
 

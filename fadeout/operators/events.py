@@ -1,9 +1,9 @@
 """Selecting, ordering and de-duplicating events."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions import ColumnOrName
@@ -132,17 +132,19 @@ def on_same_days(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     if len(listed) > _MAX_DAYS_IN_FILTER:
         dated = events.withColumn("_day", epoch_day("ts"))
         return attach(dated, days, ["_day"], "inner").drop("_day")
-    wanted = F.lit(False)
-    for day in listed:
-        wanted |= _on_day(day)
+    wanted = F.col("ts").isNull() if None in listed else F.lit(False)
+    for first, last in _time_ranges(day for day in listed if day is not None):
+        wanted |= F.col("ts").between(first, last)
     return events.where(wanted)
 
 
-def _on_day(day: int | None) -> Column:
-    if day is None:
-        return F.col("ts").isNull()
-    first, last = day * DAY_MS, (day + 1) * DAY_MS - 1
-    return F.col("ts").between(max(first, -(2**63)), min(last, 2**63 - 1))
+def _time_ranges(days: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """The first and the last possible ``ts`` of each run of consecutive days."""
+    present = set(days)
+    openers = sorted(day for day in present if day - 1 not in present)
+    closers = sorted(day for day in present if day + 1 not in present)
+    for first, last in zip(openers, closers):
+        yield max(first * DAY_MS, -(2**63)), min((last + 1) * DAY_MS - 1, 2**63 - 1)
 
 
 def unseen_events(arrivals: DataFrame, stored: DataFrame, least: Sequence[str] = ()) -> DataFrame:

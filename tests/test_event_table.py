@@ -99,6 +99,13 @@ def test_same_days_are_found_by_filter_and_by_join(spark, days):
     assert Counter(ts for (ts,) in rows_of(found, "ts")) == Counter([*times, DAY - 1])
 
 
+def test_consecutive_days_become_one_range_without_their_neighbours(spark):
+    events = event_frame(spark, [event(ts=day * DAY - 1) for day in range(-2, 8)])
+    arrivals = event_frame(spark, [event(ts=day * DAY) for day in (-1, 0, 1, 3, 4)])
+    found = rows_of(on_same_days(events, arrivals), "ts")
+    assert found == [(day * DAY - 1,) for day in (0, 1, 2, 4, 5)]
+
+
 def test_repair_moves_rows_merges_files_and_still_allows_a_retry(spark, table):
     table.start_from(misfiled(spark, event(ts=MONDAY), event(ts=None)))
     for number, ts in enumerate([MONDAY, MONDAY, MONDAY, TUESDAY], start=8):

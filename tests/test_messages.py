@@ -25,7 +25,7 @@ MESSAGES = {
     b'{%s, "status": 200, "other": {"page": "x"}}' % OWNER: ({**OWNED, "status": "200"}, None),
     b' {%s, "song": [1, {"a": true}]}\r\n' % OWNER: ({**OWNED, "song": '[1,{"a":true}]'}, None),
     b'{%s, "ts": null, "length": 3}' % OWNER: ({**OWNED, "length": 3.0}, None),
-    b'{%s, "fault": "x", "closed": 1}' % OWNER: (OWNED, None),
+    b'{%s, "fault": "x", "seal": 1}' % OWNER: (OWNED, None),
     b'{"userId": 7, "sessionId": 9007199254740993}': (
         {"userid": "7", "sessionid": 2**53 + 1},
         None,
@@ -46,6 +46,7 @@ MESSAGES = {
     b"{%s} and more" % OWNER: ({}, "malformed"),
     b"{%s}}" % OWNER: ({}, "malformed"),
     b"{%s}]}" % OWNER: ({}, "malformed"),
+    b'{%s}],"seal":1}' % OWNER: ({}, "malformed"),
     b"{%s},{}" % OWNER: ({}, "malformed"),
     b"[{%s}]" % OWNER: ({}, "malformed"),
     b'{%s, "length": NaN}' % OWNER: ({}, "malformed"),

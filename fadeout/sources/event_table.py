@@ -69,6 +69,7 @@ class EventTable:
         misfiled rows. ``merge`` makes no such assumption.
         """
         if not self.table.partition_values():
+            # An empty table needs no search, so the events are read only once.
             self.append(deduplicate(events, EVENT_COLUMNS), delivery)
             return
         with cached(events):

@@ -114,6 +114,9 @@ def test_analyses_are_stored_and_replaced_ones_listed(run, spark, workspace, awk
     run("forecast", "--cutoff", "2024-12-15", *events)
     assert_same_rows(workspace.table("forecast").read(), forecast_churn_ahead(spark, awkward_dir))
 
+    run("compare", *events)
+    assert "|gbt" in capsys.readouterr().out
+
     replaced = cohorts.location
     run("cohorts", *events)
     capsys.readouterr()

@@ -16,25 +16,44 @@ _FIELD_BYTES = 16
 # A hot key is cut into pieces of about a quarter of an evenly loaded shuffle partition.
 _PIECES_PER_PARTITION = 4
 
+# Where no counts are given, hot keys are spotted in this share of the rows.
+_SPOTTING_SHARE = 0.01
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_key: str | None = None,
+) -> DataFrame:
     """Add to ``rows`` the columns of ``lookup``, which has at most one row per key.
 
     The lookup is computed at once and measured. It is broadcast if it fits the session's
     threshold; beyond that both sides are shuffled, with the hot keys spread over many tasks.
     Null keys match each other. ``how`` is ``left``, or ``inner`` to keep only matched rows.
+
+    ``rows_per_key`` names a column of the lookup that counts each key's rows. Without it, hot
+    keys are estimated from a sample of the key columns. Either way only the plan depends on it.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return _null_safe_join(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    if rows_per_key:
+        counts = lookup.select(*keys, F.col(rows_per_key).alias("_rows"))
+    else:
+        spotted = rows.select(*keys).sample(_SPOTTING_SHARE, seed=0)
+        counts = materialize(spotted.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    return _salted_join(rows, lookup, _hot_keys(counts), keys, how)
 
 
-def attach_user_columns(events: DataFrame, per_user: DataFrame, how: str = "left") -> DataFrame:
+def attach_user_columns(
+    events: DataFrame, per_user: DataFrame, how: str = "left", events_per_user: str | None = None
+) -> DataFrame:
     """Add each user's values to all of their events, multiplying none."""
-    return attach(events, per_user, ["userid"], how)
+    return attach(events, per_user, ["userid"], how, events_per_user)
 
 
 def attach_history(events: DataFrame, per_user: DataFrame) -> DataFrame:
@@ -60,21 +79,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too large for one piece, with the number of ``_pieces`` that each needs.
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys with too many ``_rows`` for one piece, and the number of ``_pieces`` each needs.
 
     Every such key holds more than 1/n of the rows, n being the pieces of the whole shuffle.
     So there are fewer than n of them, however large the data is.
     """
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
-    piece_rows = total // (shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION) + 1
-    pieces = F.ceil(F.col("_rows") / piece_rows).cast("int").alias("_pieces")
-    return materialize(counts.where(F.col("_rows") > piece_rows).select(*keys, pieces))
+    piece_rows = total // (shuffle_partitions(counts.sparkSession) * _PIECES_PER_PARTITION) + 1
+    pieces = F.ceil(F.col("_rows") / piece_rows).cast("int")
+    return counts.where(F.col("_rows") > piece_rows).withColumn("_pieces", pieces).drop("_rows")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, keys))
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    hot = F.broadcast(hot_keys)
     pieces = F.coalesce("_pieces", F.lit(1))
     # Salting by input partition spreads even identical rows, and a retried task salts alike.
     spread = _null_safe_join(rows, hot, keys, "left").select(

@@ -89,7 +89,7 @@ def enrich_events(events: DataFrame) -> DataFrame:
     Tenure runs from the row's own ``registration``. ``location`` is dropped, as no model uses it.
     """
     timed = with_event_time(events.drop("location"))
-    return attach_user_columns(timed, user_status(events).drop("events")).select(
+    return attach_user_columns(timed, user_status(events), events_per_user="events").select(
         *timed.columns,
         "last_level",
         "last_event",

@@ -1,4 +1,4 @@
-"""Transducers that undo the usual disguises of identifiers, and remember where each part came from."""
+"""Transducers that undo the usual disguises of identifiers, and keep track of offsets."""
 
 import bisect
 import functools

@@ -97,13 +97,14 @@ def _sided(node: Column, added: Column, number: Column, content: Column) -> Colu
 
 def _sided_sections(tree: Column, added: bool) -> Column:
     return F.transform(
-        tree["sections"], lambda node, number: _sided(node, F.lit(added), number, node["paragraphs"])
+        tree["sections"], lambda node, at: _sided(node, F.lit(added), at, node["paragraphs"])
     )
 
 
 def _sided_paragraphs(section: Column) -> Column:
     return F.transform(
-        section["content"], lambda node: _sided(node, section["added"], node["number"], node["size"])
+        section["content"],
+        lambda node: _sided(node, section["added"], node["number"], node["size"]),
     )
 
 

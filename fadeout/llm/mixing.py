@@ -1,8 +1,8 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source is a queue of its shuffled documents, shuffled anew for every epoch. A document's virtual
-finish time is its source's running size divided by the source's target. Serving all queues by that
-time keeps every prefix of the mix at the target proportions, and the mix ends at the budget.
+Each source is a queue of its documents, shuffled anew for every epoch. A document's virtual finish
+time is its source's running size divided by the source's target. Serving all queues by that time
+keeps every prefix of the mix at the target proportions, and the mix ends at the budget.
 
 Both running sums are taken in ranges, so a source of any size spreads over the cluster. Only ids
 and sizes are sorted; texts move only when the mix is written out.

@@ -38,7 +38,7 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector``, in doubles, of the rows of ``vec_id`` and ``embedding`` that count.
+    """The ``vec_id`` of each row that can be searched, and its ``embedding`` as ``vector``.
 
     Left out are rows without an id, and vectors that are null, zero, hold a null or non-finite
     component, or lack the commonest length (the shorter on a tie). Of rows that share an id, the
@@ -78,7 +78,7 @@ class MultiIndex:
     def build(
         cls, vectors: DataFrame, training_rows: int = 32_768, shard_rows: int = 8192
     ) -> "MultiIndex":
-        """Index all vectors, of which there must be one. Centroids see at most ``training_rows``."""
+        """Index all vectors, at least one. Centroids are fitted to at most ``training_rows``."""
         expose_package()
         size = min(math.ceil(math.sqrt(vectors.count() / _ROWS_PER_CELL)), _MOST_CENTROIDS)
         codebooks = Codebooks.fit(_sample(vectors, training_rows, "centroids")[1], size)
@@ -121,7 +121,7 @@ class MultiIndex:
         return _best(paired.applyInArrow(rerank, _FOUND), k).drop("cell")
 
     def candidates_for(self, queries: DataFrame, k: int, recall: float, sample: int = 256) -> int:
-        """The entries to pass so that ``sample`` queries meet that share of their true neighbours."""
+        """The candidates with which ``sample`` queries meet that share of their true neighbours."""
         ids, vectors = _sample(queries, sample, "depth")
         truth = self._brute_force(ids, vectors, k).toArrow()
         owners, cells = truth["query_id"].to_numpy(), truth["cell"].to_numpy()
@@ -229,7 +229,7 @@ def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def _top_entries(query_ids: np.ndarray, entries: pa.Table, scores: np.ndarray, k: int) -> pa.Table:
-    """The ``k`` best scored entries of each query. ``entries`` are sorted by id, which breaks ties."""
+    """The ``k`` best entries of each query. ``entries`` are sorted by id, which breaks ties."""
     ids = entries["vec_id"].to_numpy()
     scores[query_ids[:, None] == ids] = -np.inf
     chosen = scores > -np.inf

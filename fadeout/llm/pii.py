@@ -92,7 +92,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def find_spans(text: str) -> list[Span]:
-    """The plain finds of one text, and the disguised ones that no plain find of their kind holds."""
+    """A text's plain finds, and the disguised ones that no plain find of their kind holds."""
     spans = [Span(*find, False) for find in _detect(text)]
     normalised = Normalised(text)
     if normalised.text != text:

@@ -144,7 +144,11 @@ def _estimate_prior(examples: DataFrame, positive_mean: np.ndarray, moments: np.
 
 
 def _risk_branches(
-    examples: DataFrame, weights: np.ndarray, positive_mean: np.ndarray, prior: float, penalty: float
+    examples: DataFrame,
+    weights: np.ndarray,
+    positive_mean: np.ndarray,
+    prior: float,
+    penalty: float,
 ) -> tuple[_Quadratic, _Quadratic]:
     """The risk around ``weights`` with its second term at 0, and unclamped. The greater holds."""
 

@@ -70,8 +70,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut from each document the runs of 20 words that the corpus has had before."""
     cut = remove_repeats(read_table(spark, folder, "documents"), window=20)
     # Lone spaces, which are nearly all, need no replacing.
-    kept_words = F.trim(F.regexp_replace("text", f"{SPACE}{{2,}}|[{SPACE}&&[^ ]]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    kept = F.trim(F.regexp_replace("text", f"{SPACE}{{2,}}|[{SPACE}&&[^ ]]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's bytes and tokens, and tell whether it overflows the context."""
-    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
+    docs = read_table(spark, folder, "documents")
+    counts = count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

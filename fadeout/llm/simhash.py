@@ -1,8 +1,8 @@
 """Near-duplicate classes by SimHash, with covering locality-sensitive hashing (Pagh, 2016).
 
 Each bit position gets a non-zero vector of ``radius + 1`` bits, and each non-zero vector v makes a
-mask: the positions whose vector has an odd overlap with v. Any ``radius`` vectors are all orthogonal
-to some v, so two fingerprints within the radius agree on that mask. No link is missed.
+mask: the positions whose vector has an odd overlap with v. Any ``radius`` vectors are all
+orthogonal to some v, so two fingerprints within the radius agree on that mask. No link is missed.
 
 Only distinct fingerprints are hashed, so exact copies cost nothing. A crowded bucket is covered
 again, by the same construction over the bits that its mask left free, until all are small.
@@ -76,7 +76,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = 256) -> DataFrame:
-    """Pairs ``a``, ``b`` of a distinct ``fingerprint`` column that connect what the radius connects.
+    """Enough links ``a``, ``b`` to connect whatever the radius does, for distinct fingerprints.
 
     A bucket is compared within one task once it has at most ``bucket_size`` members, and then
     gives at most one link per member.
@@ -116,7 +116,7 @@ def _classify(
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     # On bytes, ``lower`` and ``split`` know only A-Z and ASCII white space.
     words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    shifted = (words[skip:] for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_SEED)), "<u8")
     votes = np.zeros(64, np.int64)

@@ -92,7 +92,7 @@ def _common_pretokens(docs: DataFrame, tokenizer: Broadcast, limit: int) -> dict
 
 
 def _tally(tokenizer: Broadcast, common: Broadcast) -> Column:
-    """A text's tokens that ``common`` has ``settled``, and the frequencies that are still ``open``."""
+    """A text's tokens that ``common`` has ``settled``, and the frequencies left ``open``."""
 
     def tally(texts: pa.Array) -> pa.Array:
         splitter, known, tallies = _splitter(tokenizer.value), common.value, []
@@ -131,13 +131,13 @@ class _Splitter:
         self._fragments = WordMemo(self._pretokens)
 
     def check(self) -> None:
-        """Refuse a tokenizer whose pre-tokens depend on more than a word and the space before it."""
-        if any(
-            token.lstrip or token.rstrip or token.single_word or token.normalized and self._normaliser
-            for token in self._added
-        ):
-            raise ValueError("Added tokens must match literally")
-        if not self._pre_tokenizer or self.frequencies(_PROBE)[1] != Counter(self._pretokens(_PROBE)):
+        """Refuse a tokenizer that looks further than a word and the space before it."""
+        for token in self._added:
+            is_normalised = token.normalized and self._normaliser is not None
+            if is_normalised or token.lstrip or token.rstrip or token.single_word:
+                raise ValueError(f"The added token {token.content} must match literally")
+        splits = self._pre_tokenizer is not None
+        if not splits or self.frequencies(_PROBE)[1] != Counter(self._pretokens(_PROBE)):
             raise ValueError("The pre-tokenizer must split ahead of white space")
 
     def frequencies(self, text: str) -> tuple[int, Counter]:

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 
 from fadeout.operators.activity import daily_report
 from fadeout.operators.events import clean_events, on_same_days
+from fadeout.sources.event_table import EventTable
 from fadeout.sources.tables import Table
 
 
 def run_report_job(
-    events: DataFrame, target: Table, arrivals: DataFrame | None = None
+    events: EventTable | DataFrame, target: Table, arrivals: DataFrame | None = None
 ) -> DataFrame:
     """Bring the report up to date with ``events``, and return it as stored.
 
     ``arrivals`` are the events that are new since the last run, and must be part of ``events``.
-    Given those, only the dates that they touch are read and rewritten. Distinct users cannot be
-    added up, so such a date is always counted again in full.
+    Given those, only the dates that they touch are rewritten, and of an event table only those
+    dates' partitions are read. Distinct users cannot be added up, so a date is counted in full.
     """
-    report = replace(target, partition_by=("date",))
+    report, is_table = replace(target, partition_by=("date",)), isinstance(events, EventTable)
     if arrivals is None or not report.exists():
-        rows = daily_report(clean_events(events))
+        rows = daily_report(clean_events(events.scan(discover=True) if is_table else events))
         report.overwrite(rows.repartition("date"))
     else:
-        rows = daily_report(on_same_days(clean_events(events), clean_events(arrivals)))
+        arrivals = clean_events(arrivals)
+        nearby = events.scan_around(arrivals) if is_table else events
+        rows = daily_report(on_same_days(clean_events(nearby), arrivals))
         report.replace_partitions(rows.repartition("date"))
     return report.read().select(*rows.columns)

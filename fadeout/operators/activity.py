@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fadeout.functions.events import churn_flag, count_on, has_user
 from fadeout.functions.sketches import approx_distinct, digest
 from fadeout.functions.times import elapsed, epoch_day, event_date, hour_start
-from fadeout.operators.pages import is_feature_page, page_columns
+from fadeout.operators.pages import is_feature_page, matrix_columns
 from fadeout.schema import ADVERT_PAGE, CANCEL_PAGE, CHURN_PAGE, SONG_PAGE, USUAL_PAGES
 
 
@@ -101,7 +101,7 @@ def hourly_page_counts(events: DataFrame) -> DataFrame:
 
 def page_counts(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> DataFrame:
     """Each user's events on each of ``pages``, then ``cancel``, ``churn`` and ``other_pages``."""
-    columns = {**page_columns(pages, "_"), CANCEL_PAGE: "cancel", CHURN_PAGE: "churn"}
+    columns = {**matrix_columns(pages), CANCEL_PAGE: "cancel", CHURN_PAGE: "churn"}
     elsewhere = F.count("*") - F.count_if(F.col("page").isin(*columns))
     return events.groupBy("userid").agg(
         *[count_on(page).alias(name) for page, name in columns.items()],

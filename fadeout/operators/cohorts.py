@@ -12,7 +12,7 @@ from fadeout.operators.distributions import box_stats, exact_quantiles, long_for
 from fadeout.operators.events import CONTEXT_SOURCES, fill_zero, with_context
 from fadeout.operators.joins import attach_user_columns
 from fadeout.operators.labels import cancellations, user_labels
-from fadeout.operators.pages import page_columns
+from fadeout.operators.pages import matrix_columns
 from fadeout.schema import CHURN_PAGE, USUAL_PAGES
 from fadeout.session import materialize, small_frame
 
@@ -136,7 +136,7 @@ def page_use_box_stats(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) ->
     """Box-plot statistics of the users' event counts, per page and churn class."""
     uses = [
         F.struct(F.lit(page).alias("page"), F.col(name).cast("double").alias("value"))
-        for page, name in page_columns(pages, "_").items()
+        for page, name in matrix_columns(pages).items()
     ]
     churn_user = (F.col("churn") > 0).cast("int").alias("churn_user")
     values = page_counts(events, pages).select(churn_user, F.inline(F.array(*uses)))

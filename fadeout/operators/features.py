@@ -1,7 +1,7 @@
 """Per-user churn features. All functions take clean events and give one row per user.
 
-``user_features`` builds the whole table from one scan. It goes through ``session_days``, a
-summary whose rows can be merged, so new events extend it without a rescan of the old ones.
+``user_features`` builds the whole table from one scan. It goes through ``session_days`` and
+``user_totals``, whose rows can be merged, so new events extend them without a rescan of old ones.
 The single features are there for looking at one of them without paying for the rest.
 """
 
@@ -30,6 +30,7 @@ _MERGES = {
     "length_count": "sum",
     "churned": "max",
 }
+_LATEST = ("dated_level", "dated_gender")
 
 # Candidate features for refining a model: each is the first column divided by the second.
 RATIO_FEATURES = {
@@ -51,7 +52,8 @@ def user_features(
     ``zero_fill`` over all active days. The features describe a history up to its very end, the
     cancellation included; ``features_as_of`` gives those that were known beforehand.
     """
-    return features_from_summary(session_days(events, pages), pages, zero_fill).drop("events")
+    totals = user_totals(session_days(events, pages), pages)
+    return features_from_totals(totals, pages, zero_fill).drop("events")
 
 
 def session_days(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> DataFrame:
@@ -75,47 +77,95 @@ def session_days(events: DataFrame, pages: Sequence[str] = USUAL_PAGES) -> DataF
     )
 
 
-def features_from_summary(
-    summary: DataFrame, pages: Sequence[str] = USUAL_PAGES, zero_fill: bool = False
+def user_totals(
+    summary: DataFrame, pages: Sequence[str] = USUAL_PAGES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Roll rows of ``session_days`` up to the feature table, plus each user's ``events``."""
-    names = _named(pages).values()
-    merges = _MERGES | {f"on_{name}": "sum" for name in names}
+    """Roll rows of ``session_days`` up to sums and extremes over each user's days."""
+    counts = [f"`on_{name}`" for name in _named(pages).values()]
+    merges = _MERGES | dict.fromkeys(counts, "sum")
     merged = [F.expr(f"{merge}({column}) AS {column}") for column, merge in merges.items()]
+    latest = [F.max(column).alias(column) for column in _LATEST]
 
     known_gender = F.when(F.col("gender").isNotNull(), F.struct("day", "last_moment", "gender"))
-    sessions = summary.groupBy("userid", "day", "sessionid").agg(
+    sessions = summary.groupBy("userid", *by, "day", "sessionid").agg(
         *merged,
         F.min("first_ts").alias("first_ts"),
         F.max(F.struct("day", "last_moment", "level")).alias("dated_level"),
         F.max(known_gender).alias("dated_gender"),
     )
-    days = sessions.groupBy("userid", "day").agg(
+    days = sessions.groupBy("userid", *by, "day").agg(
         *merged,
+        *latest,
         F.count("*").alias("sessions"),
         F.avg(elapsed("first_ts", "last_ts", "seconds")).alias("session_seconds"),
-        F.max("dated_level").alias("dated_level"),
-        F.max("dated_gender").alias("dated_gender"),
     )
+    return days.groupBy("userid", *by).agg(
+        *merged,
+        *latest,
+        F.count("*").alias("days"),
+        F.sum("peak_item").alias("daily_peaks"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("session_seconds").alias("session_seconds"),
+        F.count("session_seconds").alias("timed_days"),
+        *[F.expr(f"count_if(`on_{name}` > 0) AS `days_{name}`") for name in _named(pages).values()],
+    )
+
+
+def merge_totals(totals: DataFrame, sign: str | None = None) -> DataFrame:
+    """One row of ``user_totals`` per user. Rows whose column ``sign`` is -1 are subtracted."""
+    merges = _MERGES | dict.fromkeys(_LATEST, "max")
+
+    def merged(name: str) -> Column:
+        merge = merges.get(name, "sum")
+        factor = f"* {sign}" if sign and merge == "sum" else ""
+        return F.expr(f"{merge}(`{name}` {factor}) AS `{name}`")
+
+    figures = [name for name in totals.columns if name not in ("userid", sign)]
+    return totals.groupBy("userid").agg(*map(merged, figures))
+
+
+def features_from_totals(
+    totals: DataFrame, pages: Sequence[str] = USUAL_PAGES, zero_fill: bool = False
+) -> DataFrame:
+    """The feature table, plus each user's ``events``, from their row of ``user_totals``."""
 
     def page_rate(name: str) -> Column:
-        counted_days = "" if zero_fill else f"FILTER (WHERE on_{name} > 0)"
-        return F.expr(f"coalesce(avg(on_{name}) {counted_days}, 0) AS avg_daily_{name}")
-
-    return days.groupBy("userid").agg(
-        F.max("dated_gender")["gender"].alias("gender"),
-        F.max("dated_level")["level"].alias("last_level"),
-        elapsed(F.min("registration"), F.max("last_ts"), "days").alias("registered_days"),
-        F.max("churned").cast("double").alias("label"),
-        ratio_or_zero(F.sum("length_sum"), F.sum("length_count")).alias("avg_length"),
-        F.avg(F.zeroifnull("peak_item")).alias("avg_daily_session"),
-        F.avg("sessions").alias("avg_daily_sess_cnt"),
-        F.avg("session_seconds").alias("avg_daily_sess_dur"),
-        *map(page_rate, names),
-        F.sum("events").alias("events"),
+        days = "days" if zero_fill else f"`days_{name}`"
+        return F.expr(f"coalesce(try_divide(`on_{name}`, {days}), 0) AS `avg_daily_{name}`")
+
+    return totals.select(
+        "userid",
+        "dated_gender.gender",
+        F.col("dated_level.level").alias("last_level"),
+        elapsed("registration", "last_ts", "days").alias("registered_days"),
+        F.col("churned").cast("double").alias("label"),
+        ratio_or_zero("length_sum", "length_count").alias("avg_length"),
+        ratio_or_zero("daily_peaks", "days").alias("avg_daily_session"),
+        F.try_divide("sessions", "days").alias("avg_daily_sess_cnt"),
+        F.try_divide("session_seconds", "timed_days").alias("avg_daily_sess_dur"),
+        *map(page_rate, _named(pages).values()),
+        "events",
     )
 
 
+def label_page_rates(features: DataFrame, pages: Sequence[str]) -> DataFrame:
+    """Note in the metadata of each page rate, which Parquet keeps, the ``page`` that it is for."""
+    page_of = {f"avg_daily_{name}": {"page": page} for page, name in _named(pages).items()}
+    return features.select(
+        [F.col(name).alias(name, metadata=page_of.get(name)) for name in features.columns]
+    )
+
+
+def flatten_page_rates(features: DataFrame) -> DataFrame:
+    """One row per user and labelled page rate: its ``page``, ``column_name`` and ``value``."""
+    rates = [field for field in features.schema if "page" in field.metadata]
+    cells = [F.struct(F.lit(rate.metadata["page"]), F.lit(rate.name), rate.name) for rate in rates]
+    cell = "struct<page:string, column_name:string, value:double>"
+    listed = F.array(*[each.cast(cell) for each in cells]).cast(f"array<{cell}>")
+    others = [field.name for field in features.schema if field not in rates]
+    return features.select(*others, F.inline(listed))
+
+
 def features_as_of(
     events: DataFrame, cutoff: datetime, horizon: timedelta, pages: Sequence[str] = USUAL_PAGES
 ) -> DataFrame:

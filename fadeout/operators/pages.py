@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fadeout.schema import OUTCOME_PAGES, USUAL_PAGES
 
-# Names that already mean something else in the page matrix, or after the prefix "avg_daily_".
-_TAKEN = ("", "userid", "cancel", "churn", "other_pages", "session", "sess_cnt", "sess_dur")
+# Names that already mean something else: after the prefix "avg_daily_", and in the page matrix.
+_TAKEN_BY_FEATURES = ("session", "sess_cnt", "sess_dur")
+_TAKEN_BY_MATRIX = ("", "userid", "cancel", "churn", "other_pages")
 
 
 def is_feature_page() -> Column:
@@ -32,21 +33,27 @@ def discover_pages(events: DataFrame) -> list[str]:
     return sorted(page for (page,) in found)
 
 
-def page_columns(pages: Sequence[str], separator: str = "") -> dict[str, str]:
+def page_columns(
+    pages: Sequence[str], separator: str = "", taken: Sequence[str] = _TAKEN_BY_FEATURES
+) -> dict[str, str]:
     """A lower-case column name for each page, with ``separator`` between its words.
 
-    Near misses such as 'Home ' would share a name with another page. They get a suffix made
-    from their exact text, while the usual pages always keep the plain name.
+    Near misses such as 'Home ' would share a name with another page, or have one that is
+    ``taken``. They get a suffix made from their exact text; the usual pages keep the plain name.
     """
     plain = {
-        page: separator.join(re.findall(r"\w+", page, re.ASCII)).lower()
-        for page in (*USUAL_PAGES, *pages)
+        page: separator.join(re.findall(r"\w+", page)).lower() for page in (*USUAL_PAGES, *pages)
     }
-    uses = Counter([*plain.values(), *_TAKEN])
+    uses = Counter(name.upper() for name in (*plain.values(), *taken))
 
     def name(page: str) -> str:
-        if page in USUAL_PAGES or uses[plain[page]] == 1:
+        if page in USUAL_PAGES or uses[plain[page].upper()] == 1:
             return plain[page]
         return f"{plain[page]}_{hashlib.sha256(page.encode()).hexdigest()[:8]}"
 
     return {page: name(page) for page in pages}
+
+
+def matrix_columns(pages: Sequence[str]) -> dict[str, str]:
+    """The names that pages have in the user-by-page matrix."""
+    return page_columns(pages, "_", _TAKEN_BY_MATRIX)

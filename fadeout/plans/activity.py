@@ -6,6 +6,7 @@ from fadeout.jobs.reporting import run_report_job
 from fadeout.operators import activity
 from fadeout.operators.subscriptions import level_periods
 from fadeout.sources.dataset import Dataset
+from fadeout.sources.event_table import EventTable
 from fadeout.sources.workspace import Workspace
 
 
@@ -36,6 +37,9 @@ def subscription_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily report of the log, then correct the dates that the new arrivals touch."""
-    data, report = Dataset(spark, data_dir), Workspace.scratch(spark).table("daily_report")
-    run_report_job(data.read("activity_log"), report)
-    return run_report_job(data.log_and_arrivals(), report, arrivals=data.read("activity_batch"))
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
+    table = EventTable(workspace.table("events")).start_from(data.read("activity_log"))
+    report, arrivals = workspace.table("daily_report"), data.read("activity_batch")
+    run_report_job(table, report)
+    table.append(arrivals)
+    return run_report_job(table, report, arrivals)

@@ -21,6 +21,9 @@ from fadeout.streaming.queries import AVAILABLE_NOW, await_all, fan_out, tap_str
 # Below this many messages, a micro-batch is nearly all overhead.
 _SMALLEST_CAP = 200
 
+# About a gigabyte of archived messages.
+ARCHIVE_CAP = 2_000_000
+
 
 def publish_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every export line that is a JSON object, and return the topic's messages."""
@@ -39,15 +42,11 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_topic_to_table(
-    spark: SparkSession, data_dir: str, max_per_trigger: int | None = None
+    spark: SparkSession, data_dir: str, max_per_trigger: int = ARCHIVE_CAP
 ) -> DataFrame:
-    """Stream the topic into a new event table, at most ``max_per_trigger`` messages at a time.
-
-    Without that setting the cap is in bytes: a tenth of the backlog, but at least a gigabyte.
-    """
-    workspace, topic = Workspace.scratch(spark), Dataset(spark, data_dir).topic()
-    if max_per_trigger is not None:
-        topic = topic.fitted_to(max_per_trigger, workspace.path("topic"))
+    """Stream the topic into a new event table, at most ``max_per_trigger`` messages at a time."""
+    workspace = Workspace.scratch(spark)
+    topic = Dataset(spark, data_dir).topic().fitted_to(max_per_trigger, workspace.path("topic"))
     table, checkpoint = EventTable(workspace.table("events")), workspace.checkpoint("ingest")
     await_all(
         ingest.run_ingest(topic, table, checkpoint, AVAILABLE_NOW, max_per_trigger=max_per_trigger)
@@ -61,7 +60,7 @@ def stream_bounded_intake(
     """Work off the topic in offset order, by default in tenths, noting each message's batch."""
     workspace, archive = Workspace.scratch(spark), Dataset(spark, data_dir).topic()
     cap = max_per_trigger or max(_SMALLEST_CAP, math.ceil(archive.read().count() / 10))
-    topic = archive.replay(workspace.path("topic"), cap, in_order=True)
+    topic = archive.replay_positions(workspace.path("topic"), cap)
     intake, checkpoint = AppendLog(workspace.table("intake")), workspace.checkpoint("intake")
     messages = topic.stream(max_per_trigger=cap)
     await_all(ingest.audit_intake(messages, intake, checkpoint, AVAILABLE_NOW))
@@ -88,7 +87,7 @@ def message_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_tap_payloads(spark: SparkSession, data_dir: str, sink: str = "parquet") -> DataFrame:
-    """Copy the topic's raw messages, as whole texts, to files in the format ``sink``."""
+    """Copy the topic's raw messages, as whole texts, to Parquet, ORC or JSON files."""
     workspace = Workspace.scratch(spark)
     messages = Dataset(spark, data_dir).stream("topic_messages")
     payloads, folder = decode_payload(messages).select(*POSITION, "payload"), workspace.path("tap")

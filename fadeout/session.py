@@ -26,6 +26,15 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
+# The library's own settings, each given to Spark as ``spark.fadeout.<name>``, and their defaults.
+_OWN_DEFAULTS = {
+    "maxBytesPerTrigger": 16 * 2**30,
+    "trainingPartitions": None,
+    "parallelFits": 4,
+    "maxCategoryValues": 100_000,
+    "keepVersions": None,
+}
+
 
 def build_session(job_name: str) -> SparkSession:
     """A session for a command-line job. Master and resources are left to spark-submit."""
@@ -67,6 +76,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def own_setting(spark: SparkSession, name: str) -> int | None:
+    """The number that ``spark.fadeout.<name>`` is set to, or else its default."""
+    value = spark.conf.get(f"spark.fadeout.{name}", None)
+    return _OWN_DEFAULTS[name] if value is None else int(value)
+
+
 def byte_setting(spark: SparkSession, key: str) -> int:
     """A setting such as "10MB", in bytes."""
     setting = spark.conf.get(key).strip().lower()

@@ -1,28 +1,24 @@
 """The event table: every event that ever arrived, in Parquet, partitioned by its date.
 
-Below each ``part_date`` lies a second partition, ``delivery``, which names the micro-batch that
-brought the rows. Writing a batch again replaces its own rows and nothing else, so a retry never
-stores an event twice and a late event never disturbs its day. Scans hide that column.
+Each row also names the ``delivery``, or micro-batch, that brought it. A batch that may have been
+written before adds only the rows that its delivery lacks, so a retry never stores an event twice
+and nothing is overwritten. Scans hide that column.
 """
 
+import json
+import uuid
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fadeout.functions.times import partition_date
-from fadeout.operators.events import deduplicate, on_same_days, to_storage_layout, unseen_events
+from fadeout.operators.events import deduplicate, to_storage_layout, unseen_events
 from fadeout.schema import EVENT_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 from fadeout.session import cached, materialize, settings
 from fadeout.sources.tables import Delivery, Table
 
-# The delivery of rows that no writer will send again: imported, merged or compacted ones.
-_SETTLED = "settled"
-
-# Up to this many dates are selected by name; with more, the whole table is scanned.
-_MAX_DATES_IN_FILTER = 1_000
-
 
 class EventTable:
     """The event table kept in ``table``."""
@@ -30,7 +26,7 @@ class EventTable:
     def __init__(self, table: Table):
         self.table = replace(
             table,
-            partition_by=("part_date", "delivery"),
+            partition_by=("part_date",),
             comment="Listener activity, one row per event",
             properties={"fadeout.day_boundary": "UTC", **table.properties},
         )
@@ -38,52 +34,54 @@ class EventTable:
     def exists(self) -> bool:
         return self.table.exists()
 
+    @property
+    def origin(self) -> str:
+        """Names the table's present contents: a reset changes it, and a repair does not."""
+        return self.table.note("origin") or "imported"
+
     def create(self, reset: bool = False) -> "EventTable":
         """Create the table if it is missing. ``reset`` starts an existing one anew, empty."""
         if reset or not self.exists():
-            self.table.create(StructType([*STORED_SCHEMA, StructField("delivery", StringType())]))
+            schema = StructType([*STORED_SCHEMA, StructField("delivery", StringType())])
+            self.table.create(schema, origin=uuid.uuid4().hex)
         return self
 
     def start_from(self, history: DataFrame) -> "EventTable":
         """Create the table, if it is missing, from rows that keep the ``part_date`` they have."""
         if not self.exists():
-            part_date = F.nullif("part_date", F.lit("")).alias("part_date")
-            self.table.overwrite(_laid_out(history.select(*EVENT_COLUMNS, part_date)))
+            rows = history.select(*EVENT_COLUMNS, F.expr("nullif(part_date, '') AS part_date"))
+            astray = rows.where(~F.col("part_date").eqNullSafe(partition_date("ts")))
+            misfiled = [date for (date,) in deduplicate(astray, ["part_date"]).collect()]
+            notes = {"origin": uuid.uuid4().hex, "misfiled": json.dumps(misfiled)}
+            self.table.overwrite(_laid_out(rows), **notes)
         return self
 
-    def append(self, events: DataFrame, delivery: Delivery | None = None) -> None:
+    def append(
+        self, events: DataFrame, delivery: Delivery | None = None, may_be_retry: bool = True
+    ) -> None:
         """Add events under the date of their ``ts``. With a ``delivery``, a repeat adds nothing."""
-        if delivery is None:
-            self.table.append(_laid_out(to_storage_layout(events)))
-        else:
-            self._deliver(events, F.lit(str(delivery)))
+        rows = to_storage_layout(events)
+        if delivery is not None:
+            rows = rows.withColumn("delivery", F.lit(str(delivery)))
+        self._add(rows, may_be_retry and delivery is not None)
 
     def append_batches(self, events: DataFrame, writer: str) -> None:
         """Add whole micro-batches, told apart by ``batch_id``. Any of them may be a retry."""
-        self._deliver(events, F.concat_ws(".", F.lit(writer), "batch_id"))
-
-    def append_unseen(self, events: DataFrame, delivery: Delivery) -> None:
-        """Add each different event once, unless an earlier delivery brought it.
+        named = events.withColumn("delivery", F.concat_ws(".", F.lit(writer), "batch_id"))
+        self._add(to_storage_layout(named, keep=["delivery"]), may_be_retry=True)
 
-        Only the partitions of the events' own dates are searched, so the table must have no
-        misfiled rows. ``merge`` makes no such assumption.
-        """
+    def append_unseen(self, events: DataFrame) -> None:
+        """Add each different event once, unless the table has it. Safe to repeat."""
         if not self.table.partition_values():
             # An empty table needs no search, so the events are read only once.
-            self.append(deduplicate(events, EVENT_COLUMNS), delivery)
+            self.append(deduplicate(events, EVENT_COLUMNS))
             return
         with cached(events):
-            dates = events.select(partition_date("ts")).distinct().take(_MAX_DATES_IN_FILTER + 1)
-            earlier = self.table.read().where(F.col("delivery") != str(delivery))
-            if len(dates) <= _MAX_DATES_IN_FILTER:
-                names = [date or "" for (date,) in dates]
-                earlier = earlier.where(F.coalesce("part_date", F.lit("")).isin(names))
-            self.append(unseen_events(events, earlier), delivery)
+            self.append(unseen_events(events, self.scan_around(events)))
 
     def merge(self, batches: DataFrame) -> DataFrame:
         """Insert the events that the table lacks, and return them with their ``first_batch_id``."""
-        candidates = on_same_days(self.scan(), batches)
-        new = unseen_events(batches, candidates, least=["batch_id"])
+        new = unseen_events(batches, self.scan_around(batches), least=["batch_id"])
         new = materialize(new.withColumnRenamed("batch_id", "first_batch_id"))
         self.append(new)
         return to_storage_layout(new, keep=["first_batch_id"])
@@ -91,34 +89,82 @@ class EventTable:
     def scan(self, dates: tuple[str, str] | None = None, discover: bool = False) -> DataFrame:
         """The table's current rows, or those in an inclusive range of ``part_date``.
 
-        ``discover`` first looks for partitions of writers that do not share this catalog.
+        ``discover`` first looks in that range for partitions of writers without this catalog.
         """
         if discover:
-            self.table.discover_partitions()
+            self.table.discover_partitions(dates)
         return _within(self.table.read(), dates)
 
+    def scan_around(self, arrivals: DataFrame) -> DataFrame:
+        """The partitions that can hold events of the days of ``arrivals``.
+
+        Those are the days' own, and the ones in which ``start_from`` met misfiled rows.
+        """
+        dates = {date for (date,) in arrivals.select(partition_date("ts")).distinct().collect()}
+        dates.update(json.loads(self.table.note("misfiled") or "[]"))
+        return self.table.read_partitions(dates).select(*STORED_COLUMNS)
+
     def repair(self, file_bytes: int = 256 * 2**20) -> DataFrame:
         """Rewrite the table with true dates, in few files of at most about ``file_bytes``.
 
         Returns each partition's rows before and after, and how many moved in and out. Stop
         the ingest first; it can then resume from its checkpoint.
         """
-        stored = self.table.read()
-        true_date = partition_date("ts")
-        moves = materialize(
-            stored.groupBy("part_date", true_date.alias("true_date"), "delivery").count()
-        )
-        may_come_again = F.col("delivery").isin(_last_deliveries(moves))
-        delivery = F.when(may_come_again, F.col("delivery")).otherwise(_SETTLED)
-        corrected = stored.withColumns({"part_date": true_date, "delivery": delivery})
+        stored, true_date = self.table.read(), partition_date("ts")
+        moves = materialize(stored.groupBy("part_date", true_date.alias("true_date")).count())
+        corrected = _laid_out(stored.withColumn("part_date", true_date))
         task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}
         with settings(self.table.spark, task_size):
-            repaired = self.table.overwrite(_laid_out(corrected))
-        return _movement_report(moves, repaired)
+            self.table.overwrite(corrected, origin=self.origin)
+
+        rows = F.col("count")
+        moved = F.when(~F.col("part_date").eqNullSafe(F.col("true_date")), rows)
+        return self._report(
+            moves.select("part_date", rows.alias("rows_before"), moved.alias("moved_out")),
+            moves.select(F.col("true_date").alias("part_date"), moved.alias("moved_in")),
+        ).select("part_date", "rows_before", "rows_after", "moved_in", "moved_out")
 
-    def _deliver(self, events: DataFrame, delivery: Column) -> None:
-        rows = to_storage_layout(events.withColumn("delivery", delivery), keep=["delivery"])
-        self.table.replace_partitions(_laid_out(rows))
+    def reconcile(self, events: DataFrame) -> DataFrame:
+        """Make the table hold exactly ``events``, each as often as it occurs there.
+
+        Returns each partition's rows before and after, and the copies ``restored`` and ``removed``.
+        Lost rows are appended, and only partitions with a surplus are rewritten. Let the ingest
+        catch up and stop it first, or it will add again what is restored here.
+        """
+        stored, surplus = self.scan(discover=True), F.col("surplus")
+        before = materialize(stored.groupBy("part_date").agg(F.count("*").alias("rows_before")))
+        differences = materialize(
+            stored.withColumn("surplus", F.lit(1))
+            .union(to_storage_layout(events).withColumn("surplus", F.lit(-1)))
+            .groupBy(*STORED_COLUMNS)
+            .agg(F.sum(surplus).alias("surplus"))
+            .where(surplus != 0)
+        )
+        doubled, lost = differences.where(surplus > 0), differences.where(surplus < 0)
+        if dates := {date for (date,) in deduplicate(doubled, ["part_date"]).collect()}:
+            overfull = self.table.read_partitions(dates).select(*STORED_COLUMNS)
+            kept = materialize(overfull.exceptAll(_copies(doubled)))
+            self.table.replace_partitions(_laid_out(kept))
+            for date in dates - {date for (date,) in deduplicate(kept, ["part_date"]).collect()}:
+                self.table.empty_partition(date)
+        self.table.append(_laid_out(_copies(lost)))
+
+        mends = "greatest(-surplus, 0) AS restored", "greatest(surplus, 0) AS removed"
+        return self._report(before, differences.selectExpr("part_date", *mends))
+
+    def _add(self, rows: DataFrame, may_be_retry: bool) -> None:
+        if may_be_retry and self.table.partition_values():
+            with cached(rows):
+                self.table.append(_laid_out(self.table.undelivered(rows)))
+        else:
+            self.table.append(_laid_out(rows))
+
+    def _report(self, first: DataFrame, second: DataFrame) -> DataFrame:
+        """Per ``part_date``, the sums of two tables' figures and the rows that are stored now."""
+        counted = self.scan().groupBy("part_date").agg(F.count("*").alias("rows_after"))
+        figures = first.unionByName(second, True).unionByName(counted, True)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]]
+        return figures.groupBy("part_date").agg(*sums)
 
 
 def scan_events(
@@ -141,31 +187,13 @@ def _within(events: DataFrame, dates: tuple[str, str] | None) -> DataFrame:
 def _laid_out(rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together; Spark splits a large day and packs small ones."""
     if "delivery" not in rows.columns:
-        rows = rows.withColumn("delivery", F.lit(_SETTLED))
-    return rows.hint("rebalance", "part_date", "delivery")
-
-
-def _last_deliveries(rows: DataFrame) -> list[str]:
-    """Each writer's newest delivery: the only one that a restart may send again."""
-    batch_id = F.substring_index("delivery", ".", -1).try_cast("long")
-    newest = (
-        rows.where(batch_id.isNotNull())
-        .groupBy(F.regexp_replace("delivery", r"\.[^.]*$", ""))
-        .agg(F.max_by("delivery", batch_id).alias("delivery"))
-    )
-    return [row.delivery for row in newest.collect()]
-
-
-def _movement_report(moves: DataFrame, repaired: DataFrame) -> DataFrame:
-    rows = F.col("count")
-    moved = F.when(~F.col("part_date").eqNullSafe(F.col("true_date")), rows)
-    leaving = moves.select("part_date", rows.alias("rows_before"), moved.alias("moved_out"))
-    arriving = moves.select(F.col("true_date").alias("part_date"), moved.alias("moved_in"))
-    counted = repaired.groupBy("part_date").agg(F.count("*").alias("rows_after"))
-    figures = ("rows_before", "rows_after", "moved_in", "moved_out")
-    return (
-        leaving.unionByName(arriving, allowMissingColumns=True)
-        .unionByName(counted, allowMissingColumns=True)
-        .groupBy("part_date")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])
-    )
+        rows = rows.withColumn("delivery", F.lit(None).cast("string"))
+    return rows.hint("rebalance", "part_date")
+
+
+def _copies(differences: DataFrame) -> DataFrame:
+    """Each row as often as its ``surplus`` says, made in blocks as that may be very often."""
+    count, block = F.abs("surplus"), 10_000
+    first = F.explode(F.sequence(F.lit(1), count, F.lit(block)))
+    copy = F.explode(F.sequence("first", F.least(count, F.col("first") + block - 1)))
+    return differences.withColumn("first", first).withColumn("copy", copy).select(*STORED_COLUMNS)

@@ -1,29 +1,32 @@
-"""A feature table that is kept current as events arrive, without rereading old events."""
+"""A feature table that is kept current as events arrive, at the cost of the days they touch."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fadeout.operators.events import clean_events, deduplicate
-from fadeout.operators.features import features_from_summary, session_days
-from fadeout.operators.joins import attach_user_columns
+from fadeout.operators.features import features_from_totals, merge_totals, session_days, user_totals
+from fadeout.operators.joins import attach, attach_user_columns
 from fadeout.schema import USUAL_PAGES
+from fadeout.session import materialize
 from fadeout.sources.folders import SharedPath
 from fadeout.sources.tables import AppendLog, Delivery, KeyedTable
 from fadeout.sources.workspace import Workspace
 
 _HISTORY = Delivery("history", 0)
+_USER_DAY = ["userid", "day"]
 
 
 class FeatureStore:
-    """``features`` has a row per user; ``summaries`` has the session days that they come from.
+    """``features`` has a row per user, which besides the features counts their ``events``.
 
-    Each delivery adds its own summary rows, so a late event joins the day and session it belongs
-    to. Features are then rolled up again for the delivery's users alone. Besides the features,
-    each row counts the user's ``events``.
+    It is derived from ``totals``, to which each delivery adds how it changes its users' sums.
+    Working that out takes the ``summaries`` of the user-days that the delivery touches and no
+    others; they are partitioned by day and sorted by user. A late event thus joins its session.
 
-    A delivery that broke off is redone in place. A finished one leaves a receipt, so repeating
-    it writes nothing, and after ``compact_after`` deliveries it is folded into the history.
+    A delivery counts once it has left a receipt. Until then it can be redone; afterwards repeating
+    it writes nothing. After ``compact_after`` deliveries, totals are folded to a row per user.
     """
 
     def __init__(
@@ -31,23 +34,25 @@ class FeatureStore:
         workspace: Workspace,
         name: str,
         pages: Sequence[str] = USUAL_PAGES,
-        compact_after: int = 256,
+        compact_after: int = 32,
     ):
         self.name = name
         self.features = KeyedTable(workspace.table(name), ["userid"])
-        self.summaries = AppendLog(workspace.table(f"{name}_session_days"))
+        self.totals = AppendLog(workspace.table(f"{name}_totals"))
+        self.summaries = workspace.table(f"{name}_session_days", "day")
         self.pages = pages
         self.compact_after = compact_after
         self._receipts = SharedPath(workspace.spark, workspace.path(f"receipts/{name}"))
 
     def start_from(self, history: DataFrame) -> "FeatureStore":
         """Write the first feature table from the stored events, unless there is one already."""
-        summary = self._summarise(history)
+        pages = repr(list(self.pages))
         if not self.features.exists():
-            self.summaries.create(summary.schema)
-            self.summaries.append(summary, _HISTORY)
-            self.features.overwrite(features_from_summary(self.summaries.read(), self.pages))
-        elif self.summaries.read().columns != summary.columns:
+            summary = self._summarise(history)
+            self.summaries.overwrite(_by_day(_stored_form(summary, _HISTORY)), pages=pages)
+            self.totals.deliveries.overwrite(_as_history(user_totals(summary, self.pages)))
+            self.features.overwrite(features_from_totals(self.totals.read(), self.pages))
+        elif self.summaries.note("pages") != pages:
             raise ValueError(f"The feature store {self.name} was built for other pages")
         return self
 
@@ -57,19 +62,49 @@ class FeatureStore:
         if receipt.exists():
             users = deduplicate(clean_events(events), ["userid"])
             return self.features.read().join(users, "userid")
-        self._compact()
-        self.summaries.append(self._summarise(events), delivery)
-        users = deduplicate(self.summaries.read(delivery), ["userid"])
-        histories = attach_user_columns(self.summaries.read(), users, "inner")
-        changed = self.features.upsert(features_from_summary(histories, self.pages))
+        names = set(self.totals.deliveries.partition_values()) - {str(_HISTORY)}
+        is_broken = F.col("delivery").isin([n for n in names if not (self._receipts / n).exists()])
+        if len(names) >= self.compact_after:
+            log = self.totals.deliveries.read()
+            folded = _as_history(merge_totals(log.where(~is_broken).drop("delivery")))
+            self.totals.deliveries.overwrite(folded.union(log.where(is_broken)))
+
+        # The totals go first, as their partitions tell which deliveries have begun.
+        summary = self._summarise(events)
+        self.totals.append(self._change(summary, is_broken), delivery)
+        rows, is_retry = _stored_form(summary, delivery), str(delivery) in names
+        self.summaries.append(_by_day(self.summaries.undelivered(rows) if is_retry else rows))
+
+        is_own = F.col("delivery") == str(delivery)
+        counted = self.totals.deliveries.read().where(is_own | ~is_broken)
+        users = self.totals.read(delivery).select("userid")
+        totals = merge_totals(attach_user_columns(counted.drop("delivery"), users, "inner"))
+        changed = self.features.upsert(features_from_totals(totals, self.pages))
         receipt.write_text("")
         return changed
 
     def _summarise(self, events: DataFrame) -> DataFrame:
-        return session_days(clean_events(events), self.pages)
+        return materialize(session_days(clean_events(events), self.pages))
+
+    def _change(self, summary: DataFrame, is_broken: Column) -> DataFrame:
+        """The totals of the touched user-days with the new ``summary``, less those without it."""
+        days = [day for (day,) in deduplicate(summary, ["day"]).collect()]
+        stored = self.summaries.read_partitions(days).where(~is_broken).drop("delivery")
+        earlier = attach(stored, deduplicate(summary, _USER_DAY), _USER_DAY, "inner")
+        signed = earlier.withColumn("sign", F.explode(F.lit([1, -1]))).unionByName(
+            summary.withColumn("sign", F.lit(1)), allowMissingColumns=True
+        )
+        return merge_totals(user_totals(signed, self.pages, by=["sign"]), "sign")
+
+
+def _stored_form(summary: DataFrame, delivery: Delivery) -> DataFrame:
+    # Song lengths simply add up, and their rounding would keep a retry from knowing its own rows.
+    return summary.drop("length_sum").withColumn("delivery", F.lit(str(delivery)))
+
+
+def _by_day(summary: DataFrame) -> DataFrame:
+    return summary.hint("rebalance", "day").sortWithinPartitions("day", "userid")
+
 
-    def _compact(self) -> None:
-        names = self.summaries.deliveries.partition_values()
-        if len(names) > self.compact_after:
-            finished = [name for name in names if (self._receipts / name).exists()]
-            self.summaries.fold(finished, into=_HISTORY)
+def _as_history(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("delivery", F.lit(str(_HISTORY)))

@@ -6,14 +6,9 @@ from pyspark.sql.types import StructType
 
 from fadeout.functions.wire import is_blank, utf8_text
 from fadeout.operators.messages import parse_events
-from fadeout.session import byte_setting
+from fadeout.session import byte_setting, own_setting
 from fadeout.sources.folders import SharedPath
 
-# Unless a number of files is set, a large backlog is committed in this many micro-batches. Some
-# jobs read stored history for each one, so their number must not grow with the data.
-_BACKLOG_STEPS = 10
-_MIN_BYTES_PER_TRIGGER = 2**30
-
 # A carriage return on its own is white space in JSON, so it must not end a line.
 _TEXT = {"lineSep": "\n"}
 
@@ -30,15 +25,17 @@ def watch_files(
     max_files_per_trigger: int | None = None,
     **options,
 ) -> DataFrame:
-    """A stream that takes every file under ``path`` once, in micro-batches of whole files."""
+    """A stream that takes every file under ``path`` once, in micro-batches of whole files.
+
+    Unless a number of files is given, a micro-batch ends at ``spark.fadeout.maxBytesPerTrigger``.
+    """
     # By default Spark skips files a week older than the newest one, which would lose a backfill.
     options |= {"maxFileAge": "36500d", "recursiveFileLookup": True}
-    source = SharedPath(spark, path)
     if max_files_per_trigger is None:
-        options["maxBytesPerTrigger"] = max(source.size() // _BACKLOG_STEPS, _MIN_BYTES_PER_TRIGGER)
+        options["maxBytesPerTrigger"] = own_setting(spark, "maxBytesPerTrigger")
     else:
         options["maxFilesPerTrigger"] = max_files_per_trigger
-    if source.is_file():
+    if SharedPath(spark, path).is_file():
         # Spark streams from a single file only if it is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.load(path, file_format, schema, **options)

@@ -63,11 +63,9 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
-    def modified_ms(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
-
-    def set_modified_ms(self, moment: int) -> None:
-        self._files.setTimes(self._path, moment, -1)
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller itself has just written."""
+        self._files.delete(self._path, True)
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ class Versions:
     """Numbered sub-folders of ``folder``, of which the highest finished one is current.
 
     Tables and models are replaced by writing their next version. A failed write therefore
-    harms no reader, and nothing is ever deleted: retiring old versions is the owner's choice.
+    harms no reader. Retiring old versions is the owner's choice.
     """
 
     spark: SparkSession

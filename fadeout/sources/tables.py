@@ -2,7 +2,7 @@
 
 import hashlib
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fadeout.functions import quoted
+from fadeout.session import own_setting
 from fadeout.sources.folders import SharedPath, Versions
 
 # The table properties that say whose files a catalog entry describes.
@@ -25,6 +26,9 @@ class Table:
 
     The folder alone is enough to put the table back into a catalog that has forgotten it, so
     jobs work with or without a metastore. Only one job at a time may replace a table.
+
+    Replaced versions stay on disk. With ``spark.fadeout.keepVersions``, a job that replaces the
+    table again and again keeps only that many of the versions that it wrote itself.
     """
 
     spark: SparkSession
@@ -33,6 +37,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     comment: str = ""
     properties: Mapping[str, str] = field(default_factory=dict)
+    _own_versions: list[str] = field(default_factory=list, init=False, compare=False, repr=False)
 
     @property
     def location(self) -> str | None:
@@ -42,20 +47,25 @@ class Table:
     def exists(self) -> bool:
         return self.location is not None
 
-    def create(self, schema: StructType) -> None:
-        """Start the table anew, without rows."""
+    def create(self, schema: StructType, **notes: str) -> None:
+        """Start the table anew, without rows. ``notes`` are kept with this version of it."""
         version = self._versions.next()
         SharedPath(self.spark, version).mkdir()
-        self._switch_to(version, _column_list(schema))
+        self._switch_to(version, _column_list(schema), notes)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows and return them as stored. ``rows`` may read this very table."""
+    def overwrite(self, rows: DataFrame, **notes: str) -> DataFrame:
+        """Replace all rows and notes, and return the rows as stored. They may read this table."""
         version = self._versions.next()
         rows.write.partitionBy(*self.partition_by).parquet(version)
         # Without partitions the files state the schema, down to the slot names of a vector.
-        self._switch_to(version, _column_list(rows.schema) if self.partition_by else "")
+        self._switch_to(version, _column_list(rows.schema) if self.partition_by else "", notes)
         return self.read()
 
+    def note(self, name: str) -> str | None:
+        """A text that the current version was written with."""
+        file = SharedPath(self.spark, f"{self.location}/_{name}")
+        return file.read_text() if file.exists() else None
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         self._insert(rows, overwrite=False)
@@ -64,44 +74,78 @@ class Table:
         """Replace the partitions that ``rows`` fall into and no others. Safe to repeat."""
         self._insert(rows, overwrite=True)
 
+    def empty_partition(self, value: str | None) -> None:
+        """Replace one partition, of a table partitioned by one column, with no rows."""
+        column = self.partition_by[0]
+        partition = f"{column} = {'NULL' if value is None else quoted(value)}"
+        nulls = ", ".join("NULL" for name in self.read().columns if name != column)
+        target = f"{self.name} PARTITION ({partition})"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
+
     def read(self) -> DataFrame:
         """The table as it is now, not as this session last listed it."""
         self.register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows with these values, None included, in the first partition column."""
+        column = F.col(self.partition_by[0])
+        named = column.isin([value for value in values if value is not None])
+        return self.read().where(named | column.isNull() if None in values else named)
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that an earlier, perhaps broken-off, attempt at their ``delivery`` left out.
+
+        Only their own partitions are searched, where Parquet skips other deliveries' files.
+        """
+        places = rows.select(self.partition_by[0], "delivery").distinct().collect()
+        nearby = self.read_partitions({value for value, _ in places})
+        stored = nearby.where(F.col("delivery").isin({delivery for _, delivery in places}))
+        return rows if stored.isEmpty() else rows.exceptAll(stored.select(*rows.columns))
+
     def partition_values(self) -> list[str]:
         """The values of the first partition column that have files, as text."""
         prefix, location = f"{self.partition_by[0]}=", self.location
         names = SharedPath(self.spark, location).names() if location else []
         return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
-    def discover_partitions(self) -> None:
-        """Add to the catalog the partitions that were written without telling it."""
+    def discover_partitions(self, between: tuple[str, str] | None = None) -> None:
+        """Tell the catalog of partitions written without it: all, or those in a range of text."""
         self.register()
-        self.spark.catalog.recoverPartitions(self.name)
+        if between is None:
+            self.spark.catalog.recoverPartitions(self.name)
+            return
+        first, last = between
+        if values := [value for value in self.partition_values() if first <= value <= last]:
+            listed = (f"PARTITION ({self.partition_by[0]} = {quoted(value)})" for value in values)
+            self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
 
     def register(self) -> None:
-        """Make the catalog's entry point at the current version."""
+        """Make the catalog's entry point at the current version.
+
+        Unless the columns change, the entry is moved, so readers never find it missing or empty.
+        """
         location = self.location
         if location is None:
             raise FileNotFoundError(f"No table has been written under {self.folder}")
         folder, version = posixpath.split(location)
-        if self.spark.catalog.tableExists(self.name):
+        if not self.spark.catalog.tableExists(self.name):
+            self._define(location)
+        else:
             properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
             if properties.get(_FOLDER_PROPERTY) != _folder_tag(folder):
                 raise ValueError(f"The catalog already has a table {self.name} with other files")
             if properties.get(_VERSION_PROPERTY) == version:
                 return
-            # The table is external, so this forgets the entry and leaves the files alone.
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(self._definition(location))
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        # Last of all, so that an entry which a crash left without partitions is made again.
-        self.spark.sql(
-            f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')"
-        )
+            if self._has_columns_of(location):
+                self._move_to(location)
+            else:
+                # The table is external, so this forgets the entry and leaves the files alone.
+                self.spark.sql(f"DROP TABLE {self.name}")
+                self._define(location)
+        # Last of all, so that an entry which a crash left half done is completed.
+        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')")
 
     @property
     def _versions(self) -> Versions:
@@ -114,11 +158,42 @@ class Table:
         rows.select(*columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
-    def _switch_to(self, version: str, columns: str) -> None:
+    def _switch_to(self, version: str, columns: str, notes: Mapping[str, str]) -> None:
+        for name, text in notes.items():
+            SharedPath(self.spark, f"{version}/_{name}").write_text(text)
         self._versions.finish(version, columns)
         self.register()
+        self._own_versions.append(version)
+        if keep := own_setting(self.spark, "keepVersions"):
+            while len(self._own_versions) > max(keep, 1):
+                SharedPath(self.spark, self._own_versions.pop(0)).remove()
 
-    def _definition(self, location: str) -> str:
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _has_columns_of(self, location: str) -> bool:
+        columns = self._versions.note(location)
+        new = StructType.fromDDL(columns) if columns else self.spark.read.parquet(location).schema
+        partitions_last = sorted(new, key=lambda column: column.name in self.partition_by)
+        return partitions_last == self.spark.table(self.name).schema.fields
+
+    def _move_to(self, location: str) -> None:
+        self._alter(f"SET LOCATION {quoted(location)}")
+        if not self.partition_by:
+            return
+        known, gone = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect(), []
+        self.spark.catalog.recoverPartitions(self.name)
+        for (name,) in known:
+            levels = (level.split("=") for level in name.split("/"))
+            values = ", ".join(f"{column} = {quoted(unquote(value))}" for column, value in levels)
+            if (folder := SharedPath(self.spark, location) / name).exists():
+                self._alter(f"PARTITION ({values}) SET LOCATION {quoted(str(folder))}")
+            else:
+                gone.append(f"PARTITION ({values})")
+        if gone:
+            self._alter(f"DROP {', '.join(gone)}")
+
+    def _define(self, location: str) -> None:
         columns = self._versions.note(location)
         partitions = ", ".join(self.partition_by)
         properties = {**self.properties, _FOLDER_PROPERTY: _folder_tag(posixpath.dirname(location))}
@@ -132,7 +207,9 @@ class Table:
             f"COMMENT {quoted(self.comment)}",
             f"TBLPROPERTIES ({pairs})",
         ]
-        return " ".join(clauses)
+        self.spark.sql(" ".join(clauses))
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
 
 class Delivery(NamedTuple):
@@ -166,19 +243,13 @@ class AppendLog:
             rows = rows.where(F.col("delivery") == str(delivery))
         return rows.drop("delivery")
 
-    def fold(self, names: Sequence[str], into: Delivery) -> None:
-        """Rewrite the table with the named deliveries, which must not come again, as one."""
-        delivery = F.col("delivery")
-        folded = F.when(delivery.isin(list(names)), str(into)).otherwise(delivery)
-        self.deliveries.overwrite(self.deliveries.read().withColumn("delivery", folded))
-
 
 class KeyedTable:
     """A table with one row per key, for frequent upserts.
 
     An upsert writes only the changed rows, as a new ``revision`` partition, and a read takes
     each key's newest row. Repeating an upsert therefore changes nothing. After
-    ``compact_after`` revisions they are folded into one, which bounds the cost of a read.
+    ``compact_after`` revisions only the newest rows are kept, which bounds the cost of a read.
     SQL readers find the same rows in the view ``<name>_current``.
     """
 
@@ -204,7 +275,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which hold each key at most once. Returns them as stored."""
         if self._last_revision() >= self.compact_after:
-            self.overwrite(self.read())
+            self._compact()
         revision = self._last_revision() + 1
         self.revisions.replace_partitions(rows.withColumn("revision", F.lit(revision)))
         return self._read_revision(revision)
@@ -221,7 +292,7 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("revision"))
         change = (
             F.when(F.col("revision") == 0, "kept")
-            .when(F.min("revision").over(Window.partitionBy(*self.keys)) == 0, "updated")
+            .when(F.min("revision").over(Window.partitionBy(*self.keys)) <= 0, "updated")
             .otherwise("inserted")
         )
         return (
@@ -231,6 +302,12 @@ class KeyedTable:
             .drop("revision", "_age")
         )
 
+    def _compact(self) -> None:
+        """Keep one row per key, in a revision that still tells its ``change``."""
+        revision = F.expr("CASE change WHEN 'updated' THEN -1 WHEN 'kept' THEN 0 ELSE 1 END")
+        newest = self.read_changes().withColumn("revision", revision)
+        self.revisions.overwrite(newest.drop("change"))
+
     def _define_view(self) -> None:
         self.revisions.register()
         name, keys = self.revisions.name, ", ".join(self.keys)
@@ -245,7 +322,7 @@ class KeyedTable:
         return self.revisions.read().where(F.col("revision") == revision).drop("revision")
 
     def _last_revision(self) -> int:
-        return max(map(int, self.revisions.partition_values()), default=0)
+        return max([0, *map(int, self.revisions.partition_values())])
 
 
 def _folder_tag(folder: str) -> str:

@@ -7,7 +7,6 @@ give a stream of ``msg_partition``, ``msg_offset``, ``msg_time`` and ``value``.
 import json
 import math
 import re
-import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -16,6 +15,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fadeout.operators.ordering import number_rows
 from fadeout.sources.files import spread_lone_file, watch_files
 from fadeout.sources.folders import SharedPath
 
@@ -26,7 +26,9 @@ POSITION = ("msg_partition", "msg_offset")
 Start = str | Mapping[int, int]
 
 _PUBLICATION = re.compile(r"segments-(?P<size>\d+)-(?P<delivery>.+)")
-_PART_FILE = re.compile(r"part-(?P<task>\d+)-.*[.-]c(?P<piece>\d+)\..*parquet")
+
+# Unless a job says otherwise, a micro-batch takes this many messages from a broker.
+BROKER_CAP = 200
 
 # The fewest messages that are worth a task of their own, and the most that one task is given.
 _MIN_SEGMENT, _MAX_SEGMENT = 5_000, 500_000
@@ -41,8 +43,18 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def identity(self) -> str:
+        """The same for every way of reaching this topic."""
+        return f"kafka:{self.name}"
+
+    def read(self) -> DataFrame:
+        """All retained records, as a batch."""
+        options = self.reader_options("earliest", None)
+        return self.from_records(self.spark.read.format("kafka").options(**options).load())
+
     def stream(self, start: Start = "earliest", max_per_trigger: int | None = None) -> DataFrame:
-        """Subscribe, taking at most ``max_per_trigger`` messages per micro-batch."""
+        """Subscribe, taking at most ``max_per_trigger`` messages at a time, or ``BROKER_CAP``."""
         options = self.reader_options(start, max_per_trigger)
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
@@ -59,9 +71,8 @@ class KafkaTopic:
             "startingOffsets": offsets,
             # Lets several tasks share a partition that holds much of the backlog.
             "maxRecordsPerPartition": str(_MAX_SEGMENT),
+            "maxOffsetsPerTrigger": str(max_per_trigger or BROKER_CAP),
         }
-        if max_per_trigger is not None:
-            options["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return {**options, **self.options}
 
     @staticmethod
@@ -92,6 +103,11 @@ class FolderTopic:
     folder: str
     segment_size: int = _MAX_SEGMENT
 
+    @property
+    def identity(self) -> str:
+        """The same for every way of spelling this folder."""
+        return str(SharedPath(self.spark, self.folder))
+
     def fitted_to(self, max_per_trigger: int, spare_folder: str) -> "FolderTopic":
         """An archive made readable with this cap: in place if its files allow, else as a replay."""
         sizes = self.read().groupBy("_metadata.file_path").count()
@@ -100,24 +116,29 @@ class FolderTopic:
             return replace(self, segment_size=largest)
         return self.replay(spare_folder, max_per_trigger)
 
-    def replay(self, folder: str, max_per_trigger: int, in_order: bool = False) -> "FolderTopic":
-        """Copy the records, offsets and all, into segments that suit micro-batches of this size.
+    def replay(self, folder: str, max_per_trigger: int) -> "FolderTopic":
+        """Copy the records, offsets and all, into segments that suit micro-batches of this size."""
+        copy = self._sized_for(folder, max_per_trigger)
+        copy._write(self.read(), "replay")
+        return copy
 
-        With ``in_order`` they are sorted, so that readers get them by rising offset. That takes
-        a file system on which modification times can be set, such as HDFS.
-        """
-        tasks = min(self.spark.sparkContext.defaultParallelism, max_per_trigger // _MIN_SEGMENT)
-        segments = max(tasks, math.ceil(max_per_trigger / _MAX_SEGMENT))
-        copy = FolderTopic(self.spark, folder, max_per_trigger // segments)
-        records = self.read()
-        if in_order:
-            order = ("msg_offset", "msg_partition")
-            records = records.repartitionByRange(*order).sortWithinPartitions(*order)
-        copy._write(records, "replay", in_order)
+    def replay_positions(self, folder: str, max_per_trigger: int) -> "FolderTopic":
+        """Publish the records' positions alone, by rising offset, one micro-batch at a time."""
+        copy = self._sized_for(folder, max_per_trigger)
+        segments = max_per_trigger // copy.segment_size
+        numbered = number_rows(self.read().select(*POSITION), ["msg_offset", "msg_partition"])
+        segment = F.expr(f"(position - 1) div {copy.segment_size}").alias("segment")
+        # Stored in order, so that each publication reads only its own stretch.
+        numbered.select(*POSITION, segment).write.parquet(f"{folder}.sorted")
+        positions = self.spark.read.parquet(f"{folder}.sorted")
+        for first in range(0, math.ceil(positions.count() / copy.segment_size), segments):
+            place = (F.col("segment") - first).cast("int")
+            stretch = positions.where(F.col("segment").between(first, first + segments - 1))
+            copy._write(stretch.repartitionById(segments, place).drop("segment"), f"replay{first}")
         return copy
 
     def stream(self, start: Start = "earliest", max_per_trigger: int | None = None) -> DataFrame:
-        """Subscribe, taking at most ``max_per_trigger`` messages per micro-batch.
+        """Subscribe, taking at most ``max_per_trigger`` messages at a time, or else a fixed size.
 
         A start other than "earliest" must be the same after a restart, so "latest" is given
         as the offsets that ``end_offsets`` returned at the first start.
@@ -176,15 +197,18 @@ class FolderTopic:
             raise ValueError(f"The topic's segments hold up to {largest} messages; allow that many")
         return max_per_trigger // largest
 
-    def _write(self, records: DataFrame, delivery: str, in_order: bool = False) -> None:
+    def _sized_for(self, folder: str, max_per_trigger: int) -> "FolderTopic":
+        tasks = min(self.spark.sparkContext.defaultParallelism, max_per_trigger // _MIN_SEGMENT)
+        segments = max(tasks, math.ceil(max_per_trigger / _MAX_SEGMENT))
+        return FolderTopic(self.spark, folder, max_per_trigger // segments)
+
+    def _write(self, records: DataFrame, delivery: str) -> None:
         if delivery in self._publications():
             return
         folder = SharedPath(self.spark, self.folder)
         # Readers ignore names that start with an underscore.
         draft = folder / f"_{uuid.uuid4().hex}"
         records.write.option("maxRecordsPerFile", self.segment_size).parquet(str(draft))
-        if in_order:
-            _date_in_task_order(draft)
         draft.rename(folder / f"segments-{self.segment_size}-{delivery}")
 
 
@@ -206,15 +230,3 @@ def _with_headers(messages: DataFrame) -> DataFrame:
     if "headers" in messages.columns:
         return messages
     return messages.withColumn("headers", F.lit(None).cast("map<string,string>"))
-
-
-def _date_in_task_order(folder: SharedPath) -> None:
-    """Give files that tasks wrote side by side the times of files written one after another."""
-    matches = filter(None, map(_PART_FILE.fullmatch, folder.names()))
-    files = sorted((int(match["task"]), int(match["piece"]), match[0]) for match in matches)
-    first_moment = time.time_ns() // 10**6 - len(files)
-    for moment, (_, _, name) in enumerate(files, first_moment):
-        file = folder / name
-        file.set_modified_ms(moment)
-        if file.modified_ms() != moment:
-            raise OSError(f"Modification times cannot be set under {folder}")

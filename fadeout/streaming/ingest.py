@@ -1,5 +1,7 @@
 """Streams that carry events from files to the topic, and from the topic into storage."""
 
+import hashlib
+import itertools
 import json
 from collections.abc import Callable
 
@@ -15,7 +17,7 @@ from fadeout.sources.event_table import EventTable
 from fadeout.sources.folders import Versions
 from fadeout.sources.tables import AppendLog, Delivery
 from fadeout.sources.topics import POSITION, FolderTopic, Start, Topic
-from fadeout.streaming.queries import for_each_delivery, remembered, start
+from fadeout.streaming.queries import for_each_delivery, remembered, start, writer_of
 
 
 def run_ingest(
@@ -34,12 +36,17 @@ def run_ingest(
     Every message is stored exactly once, even an unreadable one. ``start_at`` applies to the
     first run only; later ones resume. ``reset`` rebuilds instead: table and checkpoint both
     move on to a new, empty version, and the old files stay where they are.
+
+    Table and checkpoint each remember the other. A pair that would lose messages or store them
+    twice, such as the one left by a crash within a reset, is refused until it is reset.
     """
     checkpoints = Versions(topic.spark, checkpoint)
     table.create(reset)
     if reset or checkpoints.current() is None:
         checkpoints.finish(checkpoints.next())
     progress = checkpoints.current()
+    _tie(table, progress)
+    _claim(table, topic, progress)
     events = parse_messages(subscribe(topic, progress, start_at, max_per_trigger))
     return ingest_stream(events, table, progress, trigger, after_batch)
 
@@ -69,10 +76,11 @@ def ingest_stream(
     ``after_batch`` gets the batch number once its rows are visible, for example to tell another
     query engine about them. If it fails, the batch is written again on restart.
     """
-    table.create()
+    _tie(table, checkpoint)
+    earlier_batches = itertools.count()
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
-        table.append(batch, delivery)
+        table.append(batch, delivery, may_be_retry=next(earlier_batches) == 0)
         if after_batch is not None:
             after_batch(delivery.batch_id)
 
@@ -94,8 +102,10 @@ def ingest_deduplicated(
 
     The table itself is the memory. A state store would have to keep every event for ever.
     """
-    table.create()
-    return for_each_delivery(clean_events(events), table.append_unseen, checkpoint, trigger)
+    _tie(table, checkpoint)
+    return for_each_delivery(
+        clean_events(events), lambda batch, _: table.append_unseen(batch), checkpoint, trigger
+    )
 
 
 def ingest_validated(
@@ -109,12 +119,13 @@ def ingest_validated(
     is_bad = F.col("reason").isNotNull()
     # Only the quarantine needs the raw bytes, which would double the size of the cached batch.
     checked = check_messages(messages).withColumn("value", F.when(is_bad, F.col("value")))
-    accepted.create()
+    _tie(accepted, checkpoint)
     quarantine.create(checked.select(*messages.columns, "reason").schema)
+    earlier_batches = itertools.count()
 
     def store(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
-            accepted.append(batch.where(~is_bad), delivery)
+            accepted.append(batch.where(~is_bad), delivery, next(earlier_batches) == 0)
             quarantine.append(batch.where(is_bad).hint("rebalance"), delivery)
 
     return for_each_delivery(checked, store, checkpoint, trigger)
@@ -153,3 +164,24 @@ def publish_lines(
 
     checked = lines.withColumn("valid", is_json_object(utf8_text("line")))
     return for_each_delivery(checked, publish, checkpoint, trigger)
+
+
+def _tie(table: EventTable, checkpoint: str) -> None:
+    """Create the table if need be, and refuse a checkpoint that has filled another one."""
+    origin = table.create().origin
+    if remembered(table.table.spark, checkpoint, "table", lambda: origin) != origin:
+        raise ValueError(
+            f"{table.table.name} lacks what the checkpoint {checkpoint} has stored: it is another "
+            "table, or was emptied since. Ingest with a reset"
+        )
+
+
+def _claim(table: EventTable, topic: Topic, checkpoint: str) -> None:
+    """Refuse a second checkpoint that would bring the same topic to the same table."""
+    writer = writer_of(topic.spark, checkpoint)
+    pair = hashlib.sha256(f"{table.origin} {topic.identity}".encode()).hexdigest()
+    if remembered(topic.spark, f"{table.table.folder}/ingests", pair, lambda: writer) != writer:
+        raise ValueError(
+            f"{table.table.name} already takes {topic.identity} with another checkpoint. "
+            "Use that one, or ingest with a reset"
+        )

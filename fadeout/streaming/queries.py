@@ -8,7 +8,9 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fadeout.sources.folders import SharedPath
@@ -16,6 +18,9 @@ from fadeout.sources.tables import Delivery
 
 AVAILABLE_NOW = "available-now"
 
+# CSV and plain text are left out, as they alter line breaks, blanks and empty values.
+TAP_SINKS = ("console", "parquet", "orc", "json")
+
 # Starts a query that writes a stream. It is called with the stream, checkpoint= and trigger=.
 Sink = Callable[..., StreamingQuery]
 
@@ -32,13 +37,25 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None) -> Str
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If the wait fails, none is left running."""
+    """Wait for the queries to end, and then raise the first failure, if any.
+
+    A failure is logged at once and stops no other query. An interrupted wait stops them all.
+    """
+    running, failures = list(queries), []
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            query = running.pop(0)
+            try:
+                if not query.awaitTermination(1):
+                    running.append(query)
+            except StreamingQueryException as failure:
+                logger.error("Query %s failed: %s", query.id, failure)
+                failures.append(failure)
     finally:
         for query in queries:
             query.stop()
+    if failures:
+        raise failures[0]
 
 
 def remembered(spark: SparkSession, checkpoint: str, name: str, first: Callable[[], str]) -> str:
@@ -49,18 +66,22 @@ def remembered(spark: SparkSession, checkpoint: str, name: str, first: Callable[
     return note.read_text()
 
 
+def writer_of(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a checkpoint delivers its micro-batches.
+
+    Every checkpoint counts them from 0, so a new one must never pass for a retry of an old one.
+    """
+    return remembered(spark, checkpoint, "writer", lambda: uuid.uuid4().hex[:12])
+
+
 def for_each_delivery(
     stream: DataFrame,
     handle: Callable[[DataFrame, Delivery], None],
     checkpoint: str,
     trigger: str | None,
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``, at least once.
-
-    Every checkpoint counts its batches from 0, so each gets a writer name of its own. A new
-    checkpoint then never passes for a retry of an old one.
-    """
-    writer = remembered(stream.sparkSession, checkpoint, "writer", lambda: uuid.uuid4().hex[:12])
+    """Pass each micro-batch to ``handle``, at least once. Only a run's first can be a repeat."""
+    writer = writer_of(stream.sparkSession, checkpoint)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Delivery(writer, batch_id))
@@ -76,9 +97,12 @@ def tap_stream(
     sink: str = "console",
     path: str | None = None,
 ) -> StreamingQuery:
-    """Copy a stream, with no value shortened, to the console or to files in format ``sink``."""
-    options = {"truncate": False} if path is None else {"path": path}
-    return start(stream.writeStream.format(sink).options(**options), checkpoint, trigger)
+    """Copy every row, whole, to the console as JSON lines, or to ``sink`` files under ``path``."""
+    if sink not in TAP_SINKS or (sink == "console") != (path is None):
+        raise ValueError(f"The sink must be one of {TAP_SINKS}; all but the first need a path")
+    if path is None:
+        return start(stream.writeStream.foreachBatch(_print_rows), checkpoint, trigger)
+    return start(stream.writeStream.format(sink).option("path", path), checkpoint, trigger)
 
 
 def fan_out(
@@ -89,3 +113,9 @@ def fan_out(
         name: sink(stream, checkpoint=f"{checkpoint}/{name}", trigger=trigger)
         for name, sink in sinks.items()
     }
+
+
+def _print_rows(batch: DataFrame, _batch_id: int) -> None:
+    lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)

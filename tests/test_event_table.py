@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def files_per_date(table: EventTable) -> Counter:
 def test_the_table_is_described_in_the_catalog(spark, table):
     name = table.create().table.name
     partitions = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-    assert partitions == ["part_date", "delivery"]
+    assert partitions == ["part_date"]
     assert spark.catalog.getTable(name).description
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["fadeout.day_boundary"] == "UTC"
     assert tuple(table.scan().columns) == STORED_COLUMNS
@@ -65,14 +66,74 @@ def test_a_scan_prunes_partitions_and_finds_another_writers_files(spark, table):
     dates = ("20241230", "20241231")
     assert table.scan(dates).count() == 1
     added = to_storage_layout(event_frame(spark, [event(ts=MONDAY), event(ts=TUESDAY)]))
-    writer = added.withColumn("delivery", F.lit("settled")).write.mode("append")
-    writer.partitionBy("part_date", "delivery").parquet(table.table.location)
+    beyond = to_storage_layout(event_frame(spark, [event(ts=TUESDAY + DAY)]))
+    added.union(beyond).write.mode("append").partitionBy("part_date").parquet(table.table.location)
 
     scanned = scan_events(spark, table, dates)
     assert rows_of(scanned, "ts") == [(MONDAY,), (MONDAY,), (TUESDAY,)]
     assert re.search(r"PartitionFilters: \[.*part_date.* >= 20241230", plan_of(scanned))
     assert scan_events(spark, table.table.name, dates).count() == 3
     assert scan_events(spark, table.table.location, dates).count() == 3
+    assert (table.scan().count(), scan_events(spark, table).count()) == (4, 5)
+
+
+def test_fifty_micro_batches_leave_one_partition_per_date(spark, table):
+    batch = event_frame(spark, [event(ts=MONDAY), event(ts=TUESDAY)])
+    table.create()
+    for number in range(50):
+        table.append(batch, Delivery("app", number), may_be_retry=False)
+    table.append(batch, Delivery("app", 49))
+    assert spark.sql(f"SHOW PARTITIONS {table.table.name}").count() == 2
+    assert table.scan().count() == 100
+
+
+def test_a_retry_completes_a_half_written_batch(spark, table):
+    batch = [event(ts=MONDAY), event(ts=MONDAY), event(ts=TUESDAY), event(ts=None)]
+    table.create().append(event_frame(spark, batch[1::2]), Delivery("app", 0))
+    table.append(event_frame(spark, batch), Delivery("app", 0))
+    assert rows_of(table.scan(), "ts") == [(MONDAY,), (MONDAY,), (TUESDAY,), (None,)]
+
+
+@pytest.mark.parametrize("days", [1, 150])
+def test_only_the_arrivals_days_and_misfiled_partitions_are_searched(spark, table, days):
+    table.start_from(misfiled(spark, event(ts=MONDAY)))
+    table.append(event_frame(spark, [event(ts=MONDAY), event(ts=MONDAY - DAY), event(ts=None)]))
+    arrivals = event_frame(spark, [event(ts=MONDAY + day * DAY) for day in range(days)])
+    nearby = table.scan_around(arrivals)
+    assert re.search(r"PartitionFilters: \[[^]]*part_date", plan_of(nearby))
+    assert rows_of(nearby, "part_date") == [("20241230",), ("20251230",)]
+
+
+def test_merging_and_reporting_open_no_other_days_files(spark, workspace, table):
+    table.start_from(misfiled(spark, event(ts=MONDAY))).append(event_frame(spark, [event(ts=0)]))
+    run_report_job(table, workspace.table("report"))
+    # Deliberately corrupted, so that reading this day would fail.
+    (untouched,) = Path(table.table.folder).glob("*/part_date=19700101/*.parquet")
+    untouched.write_text("unreadable")
+
+    batches = event_frame(spark, [event(ts=MONDAY), event(ts=MONDAY + 1)])
+    new = table.merge(batches.withColumn("batch_id", F.lit(0)))
+    report = run_report_job(table, workspace.table("report"), new)
+    assert [events for _, events in rows_of(report, "date", "events")] == [1, 2]
+
+
+def test_reconciling_mends_any_difference_and_spares_sound_partitions(spark, table):
+    sound, twice, lost = event(ts=MONDAY - DAY), event(ts=MONDAY), event(ts=TUESDAY)
+    table.start_from(misfiled(spark, lost))
+    table.append(event_frame(spark, [sound, sound, twice, twice, twice, event(ts=None)]))
+    sound_files = {path for path in table.scan().inputFiles() if "20241229" in path}
+    due = event_frame(spark, [sound, sound, twice, twice, *[lost] * 10_001])
+
+    assert rows_of(table.reconcile(due)) == [
+        ("20241229", 2, 0, 0, 2),
+        ("20241230", 3, 0, 1, 2),
+        ("20241231", 0, 10_001, 0, 10_001),
+        ("20251230", 1, 0, 1, 0),
+        (None, 1, 0, 1, 0),
+    ]
+    files = set(table.scan().inputFiles())
+    assert set(rows_of(table.reconcile(due), "restored", "removed")) == {(0, 0)}
+    assert sound_files < files == set(table.scan().inputFiles())
 
 
 def test_merging_finds_misfiled_copies_and_is_idempotent(spark, table):

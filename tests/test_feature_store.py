@@ -56,4 +56,19 @@ def test_a_broken_off_delivery_is_redone_even_after_a_compaction(spark, store, m
 
     expected = user_features(event_frame(spark, HISTORY + arrivals), PAGES)
     assert_same_rows(store.features.read().drop("events"), expected)
-    assert sorted(store.summaries.deliveries.partition_values()) == ["app.1", "history.0"]
+    assert sorted(store.totals.deliveries.partition_values()) == ["app.1", "history.0"]
+
+
+def test_untouched_days_are_not_read(spark, workspace):
+    history = [event(ts=day * DAY + gap, length=1.5) for day in range(3) for gap in (0, 4000)]
+    late = [event(ts=DAY + 9000, length=4.0), event(ts=DAY + 1, sessionid=2), event(ts=None)]
+    store = FeatureStore(workspace, "features", PAGES).start_from(event_frame(spark, history))
+    # Deliberately corrupted, so that reading these days would fail.
+    untouched = list(Path(store.summaries.folder).glob("*/day=[02]/*.parquet"))
+    assert [file.write_text("unreadable") for file in untouched]
+
+    for number in (0, 0, 1):
+        restarted = FeatureStore(workspace, "features", PAGES)
+        restarted.update(event_frame(spark, late), Delivery("app", number))
+    expected = user_features(event_frame(spark, history + late + late), PAGES)
+    assert_same_rows(store.features.read().drop("events"), expected)

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the micro-batches, restarts and replays."""
 
 import functools
+import json
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,8 @@ from fadeout.operators.events import clean_events, to_storage_layout
 from fadeout.operators.features import user_features
 from fadeout.operators.labels import user_status
 from fadeout.operators.messages import check_messages, parse_messages
+from fadeout.plans.ingest import stream_tap_payloads
+from fadeout.plans.ingest_sql import STREAM_TAP_PAYLOADS
 from fadeout.schema import EVENT_COLUMNS, STORED_SCHEMA
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.event_table import EventTable
@@ -21,9 +24,25 @@ from fadeout.sources.files import read_events_json, read_lines
 from fadeout.sources.tables import AppendLog, KeyedTable
 from fadeout.sources.topics import POSITION, FolderTopic
 from fadeout.streaming import ingest, live
-from fadeout.streaming.queries import AVAILABLE_NOW, await_all, fan_out, tap_stream
+from fadeout.streaming.queries import (
+    AVAILABLE_NOW,
+    TAP_SINKS,
+    await_all,
+    fan_out,
+    start,
+    tap_stream,
+)
 from tests.awkward import awkward_tables
-from tests.support import CHURN, as_json, assert_same_rows, at, event, message_frame, rows_of
+from tests.support import (
+    CHURN,
+    as_json,
+    assert_same_rows,
+    at,
+    event,
+    message_frame,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -108,6 +127,64 @@ def test_a_new_checkpoint_does_not_overwrite_an_older_ones_batches(spark, worksp
     assert rows_of(table.scan(), "ts") == [(1,), (2,)]
 
 
+def test_a_crash_within_a_reset_is_reported_and_mended_by_another(spark, workspace, topic, table):
+    job = (topic, table, workspace.checkpoint("ingest"), AVAILABLE_NOW)
+    topic.publish(message_frame(spark, [event(ts=1)]))
+    await_all(ingest.run_ingest(*job))
+    # The first half of a reset.
+    table.create(reset=True)
+    with pytest.raises(ValueError, match="was emptied"):
+        ingest.run_ingest(*job)
+    await_all(ingest.run_ingest(*job, reset=True))
+    assert table.scan().count() == 1
+
+
+def test_a_second_checkpoint_for_the_same_topic_is_refused(spark, workspace, topic, table):
+    def run(name: str, reset: bool = False) -> int:
+        checkpoint = workspace.checkpoint(name)
+        await_all(ingest.run_ingest(topic, table, checkpoint, AVAILABLE_NOW, reset=reset))
+        return table.scan().count()
+
+    topic.publish(message_frame(spark, [event(ts=1)]))
+    run("first")
+    table.repair()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run("second")
+    assert run("first") == run("second", reset=True) == 1
+
+
+def test_a_failing_sink_does_not_stop_the_other(spark, workspace, table):
+    def failing(stream, checkpoint, trigger):
+        return start(stream.writeStream.foreachBatch(lambda *_: 1 / 0), checkpoint, trigger)
+
+    topic = FolderTopic(spark, workspace.path("topic"), segment_size=1)
+    topic.publish(message_frame(spark, [event(ts=ts) for ts in range(4)]))
+    sinks = {"failing": failing, "table": functools.partial(ingest.ingest_stream, table=table)}
+    events = parse_messages(topic.stream(max_per_trigger=1))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        await_all(*fan_out(events, sinks, workspace.checkpoint("both"), AVAILABLE_NOW).values())
+    assert table.scan().count() == 4
+
+
+def test_the_console_gets_every_message_whole(spark, workspace, topic, capsys):
+    songs = [f"{number}\n" * 500 for number in range(100)]
+    topic.publish(message_frame(spark, [event(song=song) for song in songs]))
+    events = parse_messages(topic.stream())
+    await_all(tap_stream(events, workspace.checkpoint("tap"), AVAILABLE_NOW))
+    assert [json.loads(line)["song"] for line in capsys.readouterr().out.splitlines()] == songs
+
+
+@pytest.mark.parametrize("sink", TAP_SINKS[1:])
+def test_every_file_sink_of_the_tap_is_lossless(spark, awkward_dir, sink):
+    expected = run_sql(awkward_dir, STREAM_TAP_PAYLOADS)
+    assert_same_rows(stream_tap_payloads(spark, awkward_dir, sink), expected)
+
+
+def test_a_lossy_sink_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="sink must be"):
+        stream_tap_payloads(spark, awkward_dir, "csv")
+
+
 def test_one_sink_goes_on_while_the_other_is_stopped(spark, workspace, topic, table):
     folder = workspace.path("tap")
     sinks = {

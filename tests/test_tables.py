@@ -1,11 +1,11 @@
-"""Tables survive retries, failed writes and forgetful catalogs, and delete nothing."""
+"""Tables survive retries, failed writes and forgetful catalogs, and keep their old files."""
 
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from fadeout.session import small_frame
+from fadeout.session import settings, small_frame
 from fadeout.sources.tables import AppendLog, Delivery, KeyedTable, Table
 from tests.support import rows_of
 
@@ -106,3 +106,47 @@ def test_revisions_are_folded_without_changing_the_rows(spark, workspace):
         assert rows_of(table.read()) == [("a", 0), ("b", number)]
         assert rows_of(spark.table(f"{workspace.prefix}keyed_current")) == rows_of(table.read())
     assert table.revisions.read().count() == 3
+
+
+def test_changes_survive_compaction(spark, workspace):
+    table = KeyedTable(workspace.table("keyed"), ["key"], compact_after=1)
+    table.overwrite(pairs(spark, a=0, b=0, c=0))
+    for key in "bdced":
+        table.upsert(pairs(spark, **{key: 1}))
+    changes = [change for _, change in rows_of(table.read_changes(), "key", "change")]
+    assert changes == ["kept", "updated", "updated", "inserted", "inserted"]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("key",), ("n",)])
+def test_readers_find_rows_throughout_an_overwrite(spark, workspace, monkeypatch, partition_by):
+    table, reader, seen = workspace.table("pairs", *partition_by), spark.newSession(), []
+    nulls, run_sql = small_frame(spark, [{}], "key string, n int"), spark.sql
+    table.overwrite(pairs(spark, **{"a/=": 1, "b": 2}).union(nulls))
+
+    def watched(statement: str):
+        result = run_sql(statement)
+        reader.catalog.refreshTable(table.name)
+        seen.append(reader.table(table.name).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", watched)
+    for rows in (pairs(spark, **{"a/=": 1, "c": 3}).union(nulls), pairs(spark, d=4)):
+        assert rows_of(table.overwrite(rows), "key", "n") == rows_of(rows)
+        assert all(table.location.removeprefix("file:") in f for f in table.read().inputFiles())
+    assert min(seen) > 0
+
+
+def test_an_overwrite_may_change_the_columns(spark, workspace):
+    table = workspace.table("changing")
+    table.overwrite(spark.range(1))
+    assert rows_of(table.overwrite(pairs(spark, a=1))) == [("a", 1)]
+
+
+def test_a_job_can_limit_the_versions_that_it_wrote_itself(spark, workspace):
+    workspace.table("numbers").overwrite(spark.range(1))
+    table = workspace.table("numbers")
+    with settings(spark, {"spark.fadeout.keepVersions": "2"}):
+        for rows in range(2, 6):
+            assert table.overwrite(spark.range(rows)).count() == rows
+    kept = sorted(path.name for path in Path(table.folder).iterdir() if path.is_dir())
+    assert kept == ["v000001", "v000004", "v000005"]

@@ -78,16 +78,18 @@ def test_a_backlog_arrives_capped_and_in_order(spark, request, at_scale, dataset
     assert by_partition == sorted(by_partition)
 
 
-def test_a_large_backlog_takes_ten_micro_batches(spark, workspace, tmp_path, monkeypatch):
-    monkeypatch.setattr("fadeout.sources.files._MIN_BYTES_PER_TRIGGER", 1)
+@pytest.mark.parametrize("files", [4, 40])
+def test_a_larger_backlog_takes_more_micro_batches_of_one_size(spark, workspace, tmp_path, files):
     exports, target = tmp_path / "exports", workspace.path("lines")
     exports.mkdir()
-    for number in range(40):
+    for number in range(files):
         (exports / f"{number}.json").write_text("{}\n")
-    lines = read_lines(spark, str(exports), streaming=True)
+    with settings(spark, {"spark.fadeout.maxBytesPerTrigger": "12"}):
+        lines = read_lines(spark, str(exports), streaming=True)
     query = tap_stream(lines, workspace.checkpoint("tap"), AVAILABLE_NOW, "parquet", target)
     await_all(query)
-    assert (query.lastProgress["batchId"], spark.read.parquet(target).count()) == (9, 40)
+    assert query.lastProgress["batchId"] + 1 == files // 4
+    assert spark.read.parquet(target).count() == files
 
 
 def test_an_archive_of_small_files_is_read_in_place(spark, workspace, awkward_dir):
@@ -99,18 +101,19 @@ def test_an_archive_of_small_files_is_read_in_place(spark, workspace, awkward_di
 def test_an_archive_is_cut_into_segments_when_its_files_exceed_the_cap(spark, awkward_dir):
     stored = ingest_topic_to_table(spark, awkward_dir, max_per_trigger=100)
     assert_same_rows(stored, run_sql(awkward_dir, INGEST_TOPIC_TO_TABLE))
-    delivery = F.regexp_extract(F.input_file_name(), "delivery=([^/]*)", 1).alias("delivery")
-    sizes = [size for _, size in rows_of(stored.select(delivery).groupBy("delivery").count())]
+    deliveries = spark.read.parquet(*stored.inputFiles()).groupBy("delivery").count()
+    sizes = [size for _, size in rows_of(deliveries)]
     assert len(sizes) > 1 and max(sizes) <= 100
 
 
 def test_kafka_settings_reach_the_connector(spark):
     # A made-up address; nothing connects to it.
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/plays")
-    options = topic.reader_options("earliest", 200)
+    options = topic.reader_options("earliest", 5000)
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("plays", "earliest")
-    assert options["maxOffsetsPerTrigger"] == "200"
+    assert options["maxOffsetsPerTrigger"] == "5000"
+    assert topic.reader_options("earliest", None)["maxOffsetsPerTrigger"] == "200"
     assert json.loads(topic.reader_options({0: 5}, None)["startingOffsets"]) == {"plays": {"0": 5}}
 
     secured = open_topic(spark, "kafka://one.example:9093/plays?kafka.security.protocol=SSL")

@@ -31,6 +31,6 @@ def _parser() -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in ("--workspace", "--table-prefix", *options):
+        for option in ("--workspace", "--table-prefix", "--table", *options):
             command.add_argument(option, **OPTIONS[option])
     return parser

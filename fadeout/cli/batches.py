@@ -9,6 +9,7 @@ from fadeout.cli.options import Arguments
 from fadeout.jobs.features import run_feature_job
 from fadeout.jobs.flow import run_churn_flow
 from fadeout.jobs.reporting import run_report_job
+from fadeout.jobs.retraining import run_retraining_job
 from fadeout.jobs.scoring import forecast_churn, run_scoring_job
 from fadeout.jobs.training import run_training_job
 from fadeout.ml.selection import compare_models
@@ -16,7 +17,9 @@ from fadeout.ml.splits import Split
 from fadeout.operators.cohorts import cohort_reports
 from fadeout.operators.events import clean_events
 from fadeout.operators.features import user_features
+from fadeout.operators.messages import parse_messages
 from fadeout.operators.profiling import profile_events
+from fadeout.session import materialize
 from fadeout.sources.event_table import scan_events
 from fadeout.sources.files import read_lines
 from fadeout.sources.topics import open_topic
@@ -25,10 +28,20 @@ from fadeout.sources.workspace import Workspace
 
 def repair(workspace: Workspace, args: Arguments) -> None:
     """Move misfiled events to their true dates and merge small files. Stop the ingest first."""
-    moves = options.event_table(workspace).repair(args.file_megabytes * 2**20)
+    moves = options.event_table(workspace, args).repair(args.file_megabytes * 2**20)
     _print(moves.orderBy("part_date"))
 
 
+def reconcile(workspace: Workspace, args: Arguments) -> None:
+    """Make the event table hold exactly the topic's messages, restoring and removing rows.
+
+    Rows that the topic does not hold, or no longer holds, are removed. Let the ingest catch up
+    and stop it first.
+    """
+    due = parse_messages(open_topic(workspace.spark, args.topic).read())
+    _print(options.event_table(workspace, args).reconcile(due).orderBy("part_date"))
+
+
 def profile(workspace: Workspace, args: Arguments) -> None:
     """Print missing values, statistics and category counts of the event table."""
     source = options.event_source(workspace, args)
@@ -43,15 +56,16 @@ def cohorts(workspace: Workspace, args: Arguments) -> None:
 
 def report(workspace: Workspace, args: Arguments) -> None:
     """Write the daily report, or with --dates correct the days that those partitions hold."""
-    events = options.stored_events(workspace, args)
-    arrivals = events.where(events.part_date.between(*args.dates)) if args.dates else None
+    source = options.event_source(workspace, args)
+    arrivals = scan_events(workspace.spark, source, args.dates) if args.dates else None
+    events = options.stored_events(workspace, args) if args.events else source
     run_report_job(events, workspace.table("daily_report"), arrivals)
 
 
 def features(workspace: Workspace, args: Arguments) -> None:
     """Overwrite the feature table."""
-    source, pages = options.event_source(workspace, args), options.feature_pages(workspace, args)
-    run_feature_job(source, workspace.table("features"), pages)
+    source, target = options.event_source(workspace, args), workspace.table(args.feature_table)
+    run_feature_job(source, target, options.feature_pages(workspace, args))
 
 
 def compare(workspace: Workspace, args: Arguments) -> None:
@@ -67,6 +81,18 @@ def train(workspace: Workspace, args: Arguments) -> None:
     _print(run_training_job(workspace, source, options.model_folder(workspace, args), pages).report)
 
 
+def retrain(workspace: Workspace, args: Arguments) -> None:
+    """Catch up on the topic, retrain the forest, and replace the saved model if it does better."""
+    run_retraining_job(
+        open_topic(workspace.spark, args.topic),
+        options.event_table(workspace, args),
+        options.ingest_checkpoint(workspace, args),
+        workspace.table(args.feature_table),
+        options.model_folder(workspace, args),
+        args.max_per_trigger,
+    )
+
+
 def score(workspace: Workspace, args: Arguments) -> None:
     """Score every remaining user with the saved model."""
     folder, events = options.model_folder(workspace, args), options.stored_events(workspace, args)
@@ -83,8 +109,8 @@ def forecast(workspace: Workspace, args: Arguments) -> None:
 def flow(workspace: Workspace, args: Arguments) -> None:
     """Go from export files to churn scores in one run."""
     lines = read_lines(workspace.spark, args.files, streaming=True)
-    topic = open_topic(workspace.spark, args.topic)
-    run_churn_flow(workspace, lines, topic, options.event_table(workspace))
+    topic, table = open_topic(workspace.spark, args.topic), options.event_table(workspace, args)
+    run_churn_flow(workspace, lines, topic, table, options.ingest_checkpoint(workspace, args))
 
 
 def analyse(workspace: Workspace, args: Arguments) -> None:
@@ -100,20 +126,23 @@ def retired(workspace: Workspace, args: Arguments) -> None:
 
 
 def _print(report_rows: DataFrame) -> None:
-    report_rows.show(10_000, truncate=False)
+    stored = materialize(report_rows)
+    stored.show(stored.count(), truncate=False)
 
 
 JOBS = {
     repair: ("--file-megabytes",),
+    reconcile: ("--topic",),
     profile: ("--events", "--dates"),
     cohorts: ("--events",),
     report: ("--events", "--dates"),
-    features: ("--events", "--all-pages"),
+    features: ("--events", "--all-pages", "--feature-table"),
     compare: ("--events", "--all-pages"),
     train: ("--events", "--all-pages", "--model"),
+    retrain: ("--topic", "--checkpoint", "--max-per-trigger", "--feature-table", "--model"),
     score: ("--events", "--model"),
     forecast: ("--events", "--cutoff", "--horizon-days"),
-    flow: ("--files", "--topic"),
+    flow: ("--files", "--topic", "--checkpoint"),
     analyse: ("plan", "--data"),
     retired: (),
 }

@@ -13,7 +13,7 @@ from fadeout.operators.pages import discover_pages
 from fadeout.schema import USUAL_PAGES
 from fadeout.sources.event_table import EventTable, scan_events
 from fadeout.sources.workspace import Workspace
-from fadeout.streaming.queries import AVAILABLE_NOW
+from fadeout.streaming.queries import AVAILABLE_NOW, TAP_SINKS
 
 Arguments = argparse.Namespace
 
@@ -36,13 +36,18 @@ def plan(text: str) -> Callable[[SparkSession, str], DataFrame]:
 OPTIONS = {
     "--workspace": {"required": True, "help": "shared folder of tables, checkpoints and models"},
     "--table-prefix": {"default": "", "help": "for example a database and a dot"},
+    "--table": {"default": "events", "help": "name of the workspace's event table"},
+    "--feature-table": {"default": "features", "help": "name of the feature table"},
+    "--checkpoint": {"help": "the ingest's checkpoint folder; by default one in the workspace"},
     "--files": {"required": True, "help": "folder of JSON-lines export files, plain or gzipped"},
     "--topic": {"required": True, "help": "kafka://host:port/name[?option=value], or a folder"},
     "--start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "first run only"},
-    "--max-per-trigger": {"type": int, "help": "most messages, or files, in one micro-batch"},
+    "--max-per-trigger": {"type": int, "help": "most messages (Kafka: 200) or files at a time"},
     "--trigger": {"help": f"an interval such as '20 seconds', or '{AVAILABLE_NOW}' to drain once"},
     "--reset": {"action": "store_true", "help": "start the table and its checkpoint anew"},
     "--raw": {"action": "store_true", "help": "show the messages' text instead of parsed events"},
+    "--sink": {"choices": TAP_SINKS, "default": "console", "help": "where the copy goes"},
+    "--path": {"help": "folder for a sink other than the console"},
     "--events": {"help": "a catalog table or Parquet path to read instead of the workspace's"},
     "--dates": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "partitions, as yyyyMMdd"},
     "--all-pages": {"action": "store_true", "help": "use every page found, not the usual ones"},
@@ -58,12 +63,16 @@ OPTIONS = {
 }
 
 
-def event_table(workspace: Workspace) -> EventTable:
-    return EventTable(workspace.table("events"))
+def event_table(workspace: Workspace, args: Arguments) -> EventTable:
+    return EventTable(workspace.table(args.table))
+
+
+def ingest_checkpoint(workspace: Workspace, args: Arguments) -> str:
+    return args.checkpoint or workspace.checkpoint(f"ingest_{args.table}")
 
 
 def event_source(workspace: Workspace, args: Arguments) -> EventTable | str:
-    return args.events or event_table(workspace)
+    return args.events or event_table(workspace, args)
 
 
 def stored_events(workspace: Workspace, args: Arguments) -> DataFrame:

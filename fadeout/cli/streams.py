@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fadeout.cli.options import Arguments, event_table, model_folder
+from fadeout.cli.options import Arguments, event_table, ingest_checkpoint, model_folder
 from fadeout.jobs import intake, live
 from fadeout.ml.models import load_model, model_pages
 from fadeout.operators.messages import decode_payload, parse_messages
@@ -26,8 +26,8 @@ def ingest(workspace: Workspace, args: Arguments) -> None:
     """Stream a topic into the event table."""
     query = run_ingest(
         open_topic(workspace.spark, args.topic),
-        event_table(workspace),
-        workspace.checkpoint("ingest"),
+        event_table(workspace, args),
+        ingest_checkpoint(workspace, args),
         args.trigger,
         start_at=args.start,
         max_per_trigger=args.max_per_trigger,
@@ -37,14 +37,16 @@ def ingest(workspace: Workspace, args: Arguments) -> None:
 
 
 def tap(workspace: Workspace, args: Arguments) -> None:
-    """Print what a topic carries."""
-    scratch = Workspace.scratch(workspace.spark)
-    messages = _messages(scratch, args, "tap")
+    """Print every message that a topic carries, or copy them to files."""
+    # A copy resumes from a checkpoint among its own files; printing starts afresh each time.
+    spark = workspace.spark
+    own = Workspace(spark, f"{args.path}/_progress") if args.path else Workspace.scratch(spark)
+    messages = _messages(own, args, "tap")
     if args.raw:
         shown = decode_payload(messages).select(*POSITION, "payload")
     else:
         shown = parse_messages(messages, POSITION)
-    await_all(tap_stream(shown, scratch.checkpoint("tap"), args.trigger))
+    await_all(tap_stream(shown, own.checkpoint("tap"), args.trigger, args.sink, args.path))
 
 
 def validate(workspace: Workspace, args: Arguments) -> None:
@@ -94,8 +96,8 @@ def _messages(workspace: Workspace, args: Arguments, query: str) -> DataFrame:
 _SUBSCRIPTION = ("--topic", "--start", "--max-per-trigger", "--trigger")
 JOBS = {
     publish: ("--files", "--topic", "--max-per-trigger", "--trigger"),
-    ingest: (*_SUBSCRIPTION, "--reset"),
-    tap: (*_SUBSCRIPTION, "--raw"),
+    ingest: (*_SUBSCRIPTION, "--checkpoint", "--reset"),
+    tap: (*_SUBSCRIPTION, "--raw", "--sink", "--path"),
     validate: _SUBSCRIPTION,
     deduplicate: _SUBSCRIPTION,
     aggregate: ("aggregate", *_SUBSCRIPTION),

@@ -18,6 +18,9 @@ DAY_MS = 86_400_000
 # Spark keeps timestamps as 64-bit microseconds, which end a little beyond this.
 _CALENDAR_LIMIT_MS = 9 * 10**15
 
+# A time that was sent in seconds by mistake reads as early 1970, well below this moment in 1973.
+_EARLIEST_PLAUSIBLE_MS = 10**11
+
 
 def _truncating_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
@@ -38,6 +41,11 @@ def epoch_millis(moment: datetime) -> Column:
     return F.lit(round(moment.timestamp() * SECOND_MS))
 
 
+def plausible(ts: ColumnOrName) -> Column:
+    """The time, or null if it is too early to be in milliseconds."""
+    return F.when(as_column(ts) >= _EARLIEST_PLAUSIBLE_MS, as_column(ts))
+
+
 def epoch_day(ts: ColumnOrName) -> Column:
     """The number of the UTC day since 1970: the cheapest key for grouping by day."""
     return _floor_div(as_column(ts), DAY_MS)

@@ -14,15 +14,15 @@ from fadeout.streaming.queries import AVAILABLE_NOW, await_all
 
 
 def run_churn_flow(
-    workspace: Workspace, lines: DataFrame, topic: Topic, event_table: EventTable
+    workspace: Workspace, lines: DataFrame, topic: Topic, event_table: EventTable, checkpoint: str
 ) -> DataFrame:
     """Take a stream of export ``lines`` all the way to the ``scores`` table, and return that.
 
-    Both streams keep checkpoints in the workspace, so a later run adds only the events of new
-    files. Features, model and scores are made anew each time.
+    Both streams keep their progress, the ingest in ``checkpoint``, so a later run adds only the
+    events of new files. Features, model and scores are made anew each time.
     """
     run_publish_job(workspace, lines, topic)
-    await_all(run_ingest(topic, event_table, workspace.checkpoint("ingest"), AVAILABLE_NOW))
+    await_all(run_ingest(topic, event_table, checkpoint, AVAILABLE_NOW))
 
     split = Split.of(run_feature_job(event_table, workspace.table("features")))
     save_model(workspace.spark, train_model(split, "rf"), workspace.path("model"))

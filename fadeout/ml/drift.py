@@ -1,10 +1,12 @@
 """Whether today's users still look like those that a model learned from."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeout.functions.times import epoch_day, plausible
 from fadeout.operators.distributions import exact_quantiles, long_form
 from fadeout.operators.joins import attach
 from fadeout.session import materialize
@@ -12,6 +14,19 @@ from fadeout.session import materialize
 _PERIODS = ("baseline", "current")
 
 
+def end_of_activity(events: DataFrame) -> datetime:
+    """The midnight after the newest UTC day in real use; the start of 1970 if there is none.
+
+    Such a day has a tenth of the busiest day's users, and more than one unless no day has. A few
+    stray times in the future therefore do not move it.
+    """
+    dated = events.select(epoch_day(plausible("ts")).alias("day"), "userid").dropna()
+    days = materialize(dated.groupBy("day").agg(F.count_distinct("userid").alias("users")))
+    busiest = days.agg(F.max("users")).first()[0] or 0
+    in_use = days.where(F.col("users") >= max(busiest / 10, min(busiest, 2)))
+    return datetime.fromtimestamp(0, UTC) + timedelta(in_use.agg(F.max("day") + 1).first()[0] or 0)
+
+
 def feature_drift(
     baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 10
 ) -> DataFrame:

@@ -13,12 +13,10 @@ from pyspark.sql.types import NumericType, StringType
 from fadeout.operators.ordering import running_totals
 from fadeout.operators.profiling import distinct_values
 from fadeout.schema import USUAL_PAGES
+from fadeout.session import own_setting
 
 UNKNOWN = "unknown"
 
-# Every value becomes a slot that each task holds in memory, so an identifier must not slip in.
-_MAX_CATEGORY_VALUES = 100_000
-
 
 class FeatureEncoder(Transformer):
     """A fitted pipeline stage that adds ``features``: the one-hot slots, then the numbers.
@@ -147,7 +145,9 @@ def _vocabulary(features: DataFrame, categories: Sequence[str]) -> dict[str, lis
         return {}
     filled = features.select(*[_category(name).alias(name) for name in categories])
     counts = distinct_values(filled, categories).orderBy(F.desc("events"), "value")
-    ranked = counts.take(_MAX_CATEGORY_VALUES + 1)
-    if len(ranked) > _MAX_CATEGORY_VALUES:
-        raise ValueError(f"{categories} have too many values to give each a slot")
+    # Every value becomes a slot that each task holds in memory, so an identifier must not slip in.
+    most = own_setting(features.sparkSession, "maxCategoryValues")
+    ranked = counts.take(most + 1)
+    if len(ranked) > most:
+        raise ValueError(f"{categories} have too many values for spark.fadeout.maxCategoryValues")
     return {name: [row.value for row in ranked if row.column_name == name] for name in categories}

@@ -7,13 +7,14 @@ model's scores are sorted in a single task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions.numbers import ratio_or_zero
-from fadeout.operators.joins import attach_user_columns
+from fadeout.operators.joins import attach, attach_user_columns
 from fadeout.operators.labels import user_labels, user_status
 from fadeout.operators.ordering import running_totals, top_per_group
+from fadeout.session import materialize
 
 # A score above this predicts churn.
 THRESHOLD = 0.5
@@ -25,6 +26,11 @@ def label_scores(scores: DataFrame, events: DataFrame) -> DataFrame:
     return attach_user_columns(_valid(scores), outcomes, "inner")
 
 
+def one_score_per_user(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each user's highest valid score from each model, for questions about people."""
+    return _valid(scores).groupBy(*by, "userid").agg(F.max("score").alias("score"))
+
+
 def classification_metrics(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts and all that follows from them, in one aggregation.
 
@@ -69,22 +75,43 @@ def operating_points(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def short_roc_curve(cases: DataFrame, by: Sequence[str] = (), steps: int = 200) -> DataFrame:
-    """``steps`` + 1 points of the exact ROC curve, evenly spread along it, for drawing.
+    """``steps`` + 1 points of the exact ROC curve, for drawing, without ranking the scores.
 
-    The area under them is within 2/``steps`` of the exact one, also under heavy ties.
-    A model needs cases of both classes.
+    Half of the thresholds are sketched quantiles of each class, so the area under the points is
+    within 2/``steps`` of the exact one, also under heavy ties. A model needs cases of both classes.
     """
+    is_churner, model = F.col("label") == 1, F.struct(F.lit(0), *by).alias("_model")
+    cases = cases.select(model, "score", "label")
+
+    def quantiles(chosen: Column, count: int) -> Column:
+        shares = [number / count for number in range(count)]
+        return F.percentile_approx(F.when(chosen, F.col("score")), shares)
+
+    both = F.concat(quantiles(is_churner, steps // 2), quantiles(~is_churner, steps - steps // 2))
+    sketched = cases.groupBy("_model").agg(F.sort_array(both, asc=False).alias("thresholds"))
+    grids = materialize(sketched.dropna(subset="thresholds"))
+
+    # A binary search for the first threshold that each score reaches.
+    placed = attach(cases, grids, ["_model"], "inner").withColumn("place", F.lit(0))
+    for power in reversed(range(steps.bit_length())):
+        further = F.col("place") + 2**power
+        falls_short = F.col("score") < F.get("thresholds", further - 1)
+        placed = placed.withColumn("place", F.when(falls_short, further).otherwise(F.col("place")))
+    counts = placed.groupBy("_model", "place").agg(
+        F.count_if(~is_churner).alias("fpr"), F.count_if(is_churner).alias("tpr")
+    )
 
-    def steps_covered(tp: Column, fp: Column) -> Column:
-        return F.floor((_tpr(tp) + _fpr(fp)) * (steps / 2))
+    def rate(name: str) -> Column:
+        total, whole = F.sum(F.zeroifnull(name)), Window.partitionBy("_model")
+        return (total.over(whole.orderBy("place")) / total.over(whole)).alias(name)
 
-    first = steps_covered(F.col("tp") - F.col("positives"), F.col("fp") - F.col("negatives")) + 1
-    last = steps_covered(F.col("tp"), F.col("fp"))
-    reached = F.when(first <= last, F.sequence(first, last))
-    points = _thresholds(cases, by).withColumn("point", F.explode(reached))
-    origin = {"fpr": F.lit(0.0), "tpr": F.lit(0.0)}
-    curve = _curve(points, by, {"fpr": _fpr(), "tpr": _tpr()}, origin)
-    return curve.withColumn("point", F.col("point").cast("int"))
+    from_origin = F.array_prepend("thresholds", F.lit(None).cast("double"))
+    return (
+        grids.select("_model", F.posexplode(from_origin).alias("point", "threshold"))
+        .withColumn("place", F.col("point") - 1)
+        .join(counts, ["_model", "place"], "left")
+        .select(*[f"_model.{name}" for name in by], "point", "threshold", rate("fpr"), rate("tpr"))
+    )
 
 
 def best_f1_threshold(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -140,9 +167,8 @@ def gains(
 
 def users_at_risk(scores: DataFrame, events: DataFrame, by: Sequence[str], count: int) -> DataFrame:
     """Per model and latest level, the ``count`` remaining users with the highest valid score."""
-    best_scores = _valid(scores).groupBy(*by, "userid").agg(F.max("score").alias("score"))
     remaining = user_status(events).where(F.col("churn_user") == 0).select("userid", "last_level")
-    candidates = best_scores.join(remaining, "userid")
+    candidates = one_score_per_user(scores, by).join(remaining, "userid")
     ranked = top_per_group(candidates, [*by, "last_level"], [F.desc("score"), "userid"], count)
     return ranked.select(*by, "last_level", "position", "userid", "score")
 

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from fadeout.ml.encoding import FeatureEncoder
 from fadeout.ml.metrics import THRESHOLD
 from fadeout.ml.splits import SEED, Split
+from fadeout.session import own_setting
 from fadeout.sources.folders import SharedPath, Versions
 
 Setting = TypeVar("Setting")
 Result = TypeVar("Result")
 
-# How many fits run at once unless a caller says otherwise.
-PARALLEL_FITS = 12
-
 # The model families, with their default settings. ``cacheNodeIds`` changes no result; it saves
 # sending the growing trees to every task at each level.
 CLASSIFIERS = {
@@ -52,10 +50,13 @@ def fit_side_by_side(
     spark: SparkSession,
     fit: Callable[[Setting], Result],
     settings: Sequence[Setting],
-    parallelism: int = PARALLEL_FITS,
+    parallelism: int | None = None,
 ) -> list[Result]:
-    """Run one fit per setting at the same time, as each leaves the cluster idle between passes."""
-    with ThreadPoolExecutor(parallelism) as pool:
+    """Run one fit per setting, several at a time, as each leaves the cluster idle between passes.
+
+    Every running fit holds its model in this process, so ``spark.fadeout.parallelFits`` is low.
+    """
+    with ThreadPoolExecutor(parallelism or own_setting(spark, "parallelFits")) as pool:
         # Each wrapper has its own copy of the caller's job properties, which Spark writes to.
         fits = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in settings]
         return [finished.result() for finished in fits]

@@ -1,5 +1,6 @@
 """Refining the feature set: add or drop a feature, retrain, and keep the change if it helps."""
 
+import itertools
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -40,8 +41,9 @@ class Refinement:
         return [trial for trial in self.trials if trial.accepted][-1]
 
     def report(self, split: Split) -> DataFrame:
-        """One row per trial. The final one also has its F1 on the test users."""
+        """One row per trial. The final one also has its F1 on the test users, and ``ended_by``."""
         test_f1 = classification_metrics(scored_cases(self.model, split.test)).first().f1
+        ended_by = "target met" if self.final.cv_f1 >= self.target_f1 else "no change left to try"
         rows = (
             {
                 **vars(trial),
@@ -50,6 +52,7 @@ class Refinement:
                 "target_met": trial.cv_f1 >= self.target_f1,
                 "is_final": trial is self.final,
                 "test_f1": test_f1 if trial is self.final else None,
+                "ended_by": ended_by if trial is self.final else None,
             }
             for trial in self.trials
         )
@@ -57,22 +60,20 @@ class Refinement:
             split.users.sparkSession,
             rows,
             "step int, action string, feature string, feature_count int, features string, "
-            "cv_f1 double, accepted boolean, target_met boolean, is_final boolean, test_f1 double",
+            "cv_f1 double, accepted boolean, target_met boolean, is_final boolean, "
+            "test_f1 double, ended_by string",
         )
 
 
 def refine_features(
-    split: Split,
-    candidates: Collection[str],
-    target_f1: float = 0.87,
-    max_steps: int = 4,
-    folds: int = 3,
+    split: Split, candidates: Collection[str], target_f1: float = 0.87, folds: int = 3
 ) -> Refinement:
     """Change a random forest's features until its cross-validated F1 reaches ``target_f1``.
 
     The search starts from every slot but the ``candidates``. Each step tries adding the most
     important candidate and dropping the least important feature that it has not tried yet, and
-    keeps the better change if that raises the F1. It gives up after ``max_steps``.
+    keeps the better change if that raises the F1. If the other would have helped too, it is tried
+    again. Short of the target, the search ends only when every change has been tried.
     """
     names = slot_names(split.train)
     importances = dict(zip(names, train_model(split, "rf").stages[-1].featureImportances.toArray()))
@@ -92,7 +93,7 @@ def refine_features(
 
     history = [Trial(0, "start", None, frozenset(to_drop), accepted=True)]
     current = best_of(history)
-    for step in range(1, max_steps + 1):
+    for step in itertools.count(1):
         trials = []
         if to_add:
             name = to_add.pop()
@@ -104,6 +105,9 @@ def refine_features(
             break
         best = best_of(trials)
         history += trials
+        for trial in trials:
+            if trial is not best and trial.cv_f1 > current.cv_f1:
+                (to_add if trial.action == "add" else to_drop).append(trial.feature)
         if best.cv_f1 > current.cv_f1:
             best.accepted = True
             current = best

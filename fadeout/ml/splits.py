@@ -1,7 +1,6 @@
 """Dividing users into training and test sets, the same way on every run."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from fadeout.functions.numbers import md5_percentile
 from fadeout.ml.encoding import FeatureEncoder
 from fadeout.schema import USUAL_PAGES
-from fadeout.session import materialize
+from fadeout.session import materialize, own_setting
 
 SEED = 42
 
@@ -67,7 +66,13 @@ class Split:
         seed: int = SEED,
         method: str = "hash",
     ) -> "Split":
-        """Split a feature table that was built for ``pages``, and encode its training users."""
+        """Split a feature table that was built for ``pages``, and encode its training users.
+
+        They are dealt to ``spark.fadeout.trainingPartitions`` tasks, by default one per core.
+        Forests sample within each, so set that to get the same model on clusters of any size.
+        """
+        spark = features.sparkSession
+        tasks = own_setting(spark, "trainingPartitions") or spark.sparkContext.defaultParallelism
         users = materialize(split_users(features, train, seed, method))
         sizes = split_sizes(users)
         if not sizes["train_users"]:
@@ -78,7 +83,7 @@ class Split:
         vectors = (
             encoder.transform(training_users)
             .select("userid", "label", "features")
-            .repartition(_training_tasks(sizes["train_users"]), "userid")
+            .repartition(tasks, "userid")
             .sortWithinPartitions("userid")
         )
         return cls(users, materialize(vectors), encoder, sizes)
@@ -87,11 +92,3 @@ class Split:
     def test(self) -> DataFrame:
         """The feature rows of the test users."""
         return self.users.where("is_test")
-
-
-def _training_tasks(users: int) -> int:
-    """In each pass of a fit, every task sends statistics whose size does not depend on its rows.
-
-    So tasks grow with the square root of the users, until they hold 500,000 users each.
-    """
-    return math.ceil(max(math.sqrt(users / 2_500), users / 500_000))

@@ -64,6 +64,17 @@ def exact_quantiles(
     return _quantiles_of_counts(_value_counts(values, keys), keys, quantiles)
 
 
+def ranked_values(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group and ``percent``, its ``count`` and the least ``value`` that covers that share."""
+    ranked = running_totals(_value_counts(values, keys), keys, ["value"], {"count": F.col("count")})
+    rank = F.expr("(percent * count_total + 99) div 100")
+    return (
+        ranked.withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(rank.between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far")))
+        .select(*keys, "percent", F.col("count_total").alias("count"), "value")
+    )
+
+
 def box_stats(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: ``count``, exact quartiles, and whiskers at the last values within 1.5 IQR."""
     counts = materialize(_value_counts(values, keys))

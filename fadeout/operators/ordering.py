@@ -58,6 +58,26 @@ def running_totals(
     return sliced.join(shifts, SLICE).select(*rows.columns, *so_far, *totals)
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``next``: a struct of the ``order`` columns of the group's following row, if any."""
+    sliced = in_slices(rows, keys, order).withColumn("_range", F.col(SLICE)["_range"])
+    group, place = F.struct(*keys), F.struct(*order)
+    first = F.min(F.struct(group.alias("group"), place.alias("place"))).alias("first")
+    # One row per shuffle partition.
+    openers = (
+        sliced.groupBy("_range")
+        .agg(first)
+        .select("_range", F.lead("first").over(Window.orderBy("_range")).alias("_opener"))
+    )
+    within = F.lead(place).over(Window.partitionBy("_range", *keys).orderBy(*order))
+    beyond = F.when(F.col("_opener.group") == group, F.col("_opener.place"))
+    return (
+        sliced.withColumn("next", within)
+        .join(F.broadcast(openers), "_range")
+        .select(*rows.columns, F.coalesce("next", beyond).alias("next"))
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort all rows with one shuffle and put their ``position``, from 1, in front."""
     # The input partition breaks ties, so that a mass of equal rows is split between ranges.

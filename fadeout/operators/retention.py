@@ -1,10 +1,13 @@
-"""When users leave, and whether they stay away. All functions take clean events."""
+"""When users leave, and whether they stay away. All functions take clean events.
+
+A time counts only if it is ``plausible``; one in seconds would stretch a history back to 1970.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.functions.events import on_page
-from fadeout.functions.times import DAY_MS, elapsed, month_start
+from fadeout.functions.events import churn_flag, on_page
+from fadeout.functions.times import DAY_MS, elapsed, month_start, plausible
 from fadeout.operators.ordering import running_totals
 from fadeout.schema import CANCEL_PAGE, CHURN_PAGE
 
@@ -14,7 +17,11 @@ def retention_curve(events: DataFrame) -> DataFrame:
 
     A plain churn rate by tenure misleads, as most users signed up before the log begins and are
     still there when it ends. Here a user is ``at_risk`` only from their first event to their
-    first cancellation or last event. Users without a usable sign-up time have no tenure.
+    first cancellation or last event.
+
+    Left out, as they have no tenure, are users without a sign-up time or without a timed event,
+    churners none of whose cancellations has a time, and users who leave a day or more before
+    their sign-up time.
     """
     days = (
         _observed_tenures(events)
@@ -43,21 +50,24 @@ def retention_curve(events: DataFrame) -> DataFrame:
 def cancellation_funnel(events: DataFrame, grace_days: int = 1) -> DataFrame:
     """By the month in which users first began to cancel: how many went through, and came back.
 
-    Coming back means an event more than ``grace_days`` after the first confirmation.
+    Coming back means an event more than ``grace_days`` after the first timed confirmation. The
+    month is null for users none of whose steps has a time.
     """
-    ts = F.col("ts")
+    ts, is_step = plausible("ts"), on_page(CANCEL_PAGE) | on_page(CHURN_PAGE)
     users = events.groupBy("userid").agg(
-        F.min(F.when(on_page(CANCEL_PAGE) | on_page(CHURN_PAGE), ts)).alias("started_at"),
+        F.bool_or(is_step).alias("started"),
+        F.max(churn_flag()).alias("confirmed"),
+        F.min(F.when(is_step, ts)).alias("started_at"),
         F.min(F.when(on_page(CHURN_PAGE), ts)).alias("cancelled_at"),
         F.max(ts).alias("last_event"),
     )
     came_back = F.try_subtract("last_event", "cancelled_at") > grace_days * DAY_MS
     return (
-        users.where(F.col("started_at").isNotNull())
+        users.where("started")
         .groupBy(F.date_format(month_start("started_at"), "yyyy-MM").alias("month"))
         .agg(
             F.count("*").alias("started_users"),
-            F.count("cancelled_at").alias("confirmed_users"),
+            F.sum("confirmed").alias("confirmed_users"),
             F.count_if(came_back).alias("returned_users"),
         )
     )
@@ -65,15 +75,18 @@ def cancellation_funnel(events: DataFrame, grace_days: int = 1) -> DataFrame:
 
 def _observed_tenures(events: DataFrame) -> DataFrame:
     """Per user, the days of tenure on which they ``entered`` and ``left`` the log, and how."""
+    ts = plausible("ts")
     users = events.groupBy("userid").agg(
-        F.min("registration").alias("registration"),
-        F.min("ts").alias("first_event"),
-        F.max("ts").alias("last_event"),
-        F.min(F.when(on_page(CHURN_PAGE), F.col("ts"))).alias("cancelled_at"),
+        F.min(plausible("registration")).alias("registration"),
+        F.min(ts).alias("first_event"),
+        F.max(ts).alias("last_event"),
+        F.min(F.when(on_page(CHURN_PAGE), ts)).alias("cancelled_at"),
+        (F.max(churn_flag()) == 1).alias("churned"),
     )
+    ended_at = F.when(F.col("churned"), F.col("cancelled_at")).otherwise(F.col("last_event"))
     spans = users.select(
         F.greatest(elapsed("registration", "first_event", "days"), F.lit(0)).alias("entered"),
-        elapsed("registration", F.coalesce("cancelled_at", "last_event"), "days").alias("left"),
-        F.col("cancelled_at").isNotNull().alias("churned"),
+        elapsed("registration", ended_at, "days").alias("left"),
+        "churned",
     )
     return spans.where(F.col("left") >= 0)

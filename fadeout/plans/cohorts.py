@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeout.operators import cohorts, distributions, retention
+from fadeout.operators import cohorts, distributions, journeys, retention
 from fadeout.sources.dataset import Dataset
 
 
@@ -73,3 +73,8 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the users who began to cancel, who confirmed, and who came back afterwards."""
     return retention.cancellation_funnel(Dataset(spark, data_dir).clean_log())
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How churned and retained users move from page to page, and where their sessions end."""
+    return journeys.page_transitions(Dataset(spark, data_dir).clean_log())

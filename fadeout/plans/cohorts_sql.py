@@ -97,11 +97,17 @@ FROM (SELECT *, min(ts) FILTER (churned = 1) OVER (PARTITION BY userid) AS cance
 WHERE ts < cancelled_at AND days_before < 7 GROUP BY ALL
 """
 
+_PLAUSIBLE_LOG = f"""(
+    SELECT * REPLACE (if(ts >= 1e11, ts, NULL) AS ts,
+                      if(registration >= 1e11, registration, NULL) AS registration)
+    FROM {sql.LABELLED_LOG})"""
+
 RETENTION_CURVE = f"""
 WITH users AS (
     SELECT min(registration) AS registration, min(ts) AS first_event,
-           min(ts) FILTER (churned = 1) AS cancelled_at, coalesce(cancelled_at, max(ts)) AS ended_at
-    FROM {sql.LABELLED_LOG} GROUP BY userid),
+           min(ts) FILTER (churned = 1) AS cancelled_at,
+           if(max(churned) = 1, cancelled_at, max(ts)) AS ended_at
+    FROM {_PLAUSIBLE_LOG} GROUP BY userid),
 spans AS (
     SELECT {sql.days_between("registration", "first_event")} AS first_day, cancelled_at,
            {sql.days_between("registration", "ended_at")} AS last_day
@@ -116,10 +122,23 @@ SELECT *, product(1 - hazard) OVER (ORDER BY tenure_days) AS retained_share FROM
 
 CANCELLATION_FUNNEL = f"""
 SELECT strftime(epoch_ms(started_at), '%Y-%m') AS month, count(DISTINCT userid) AS started_users,
-       count(DISTINCT userid) FILTER (cancelled_at IS NOT NULL) AS confirmed_users,
+       count(DISTINCT userid) FILTER (churn_user = 1) AS confirmed_users,
        count(DISTINCT userid) FILTER (ts > cancelled_at + 86400000) AS returned_users
 FROM (SELECT *, min(ts) FILTER (churned = 1) OVER history AS cancelled_at,
              min(ts) FILTER (churned = 1 OR page = 'Cancel') OVER history AS started_at
-      FROM {sql.LABELLED_LOG} WINDOW history AS (PARTITION BY userid))
-WHERE started_at IS NOT NULL GROUP BY ALL
+      FROM {_PLAUSIBLE_LOG} WINDOW history AS (PARTITION BY userid)
+      QUALIFY bool_or(churned = 1 OR page = 'Cancel') OVER history)
+GROUP BY ALL
+"""
+
+PAGE_TRANSITIONS = f"""
+WITH moves AS (
+    SELECT churn_user, userid, page AS from_page, lead(page) OVER (
+               PARTITION BY userid, sessionid ORDER BY ts, iteminsession NULLS FIRST, page
+           ) AS to_page
+    FROM (SELECT DISTINCT churn_user, userid, sessionid, ts, iteminsession, page
+          FROM {sql.LABELLED_LOG} WHERE ts IS NOT NULL AND page IS NOT NULL))
+SELECT churn_user, from_page, to_page, count(*) AS transitions, count(DISTINCT userid) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY churn_user, from_page) AS share
+FROM moves GROUP BY churn_user, from_page, to_page
 """

@@ -40,7 +40,9 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For sizing a retention campaign: the churners in each model's top tenth, fifth and so on."""
-    return metrics.gains(_cases(spark, data_dir), _MODEL)
+    data = Dataset(spark, data_dir)
+    people = metrics.one_score_per_user(data.read("legacy_scores"), _MODEL)
+    return metrics.gains(metrics.label_scores(people, data.clean_log()), _MODEL)
 
 
 def top_users_at_risk(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:

@@ -3,7 +3,7 @@
 from fadeout.plans import common_sql as sql
 
 _CASES = f"""(
-    SELECT model_name, score, positive FROM legacy_scores
+    SELECT model_name, userid, score, positive FROM legacy_scores
     JOIN (SELECT userid, max({sql.CHURNED}) = 1 AS positive FROM {sql.CLEAN_LOG} GROUP BY userid)
     USING (userid) WHERE score BETWEEN 0 AND 1)"""
 
@@ -81,7 +81,7 @@ WITH ranked AS (
            avg(positive::INT) OVER (PARTITION BY model_name, score) AS chance,
            count(*) OVER (PARTITION BY model_name) AS cases,
            count(*) FILTER (positive) OVER (PARTITION BY model_name) AS churners
-    FROM {_CASES})
+    FROM (SELECT model_name, userid, positive, max(score) AS score FROM {_CASES} GROUP BY ALL))
 SELECT model_name, "percent", count(*) AS contacted, min(score) AS threshold,
        sum(chance) AS churners_reached, sum(chance) / nullif(max(churners), 0) AS recall,
        avg(chance) / nullif(max(churners) / max(cases), 0) AS lift

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fadeout.jobs.features import run_feature_job
 from fadeout.ml import encoding
-from fadeout.ml.drift import feature_drift
+from fadeout.ml.drift import end_of_activity, feature_drift
 from fadeout.ml.models import load_model, model_pages, save_model
 from fadeout.operators import cohorts, distributions, profiling
 from fadeout.operators.events import clean_events, in_period
-from fadeout.operators.features import features_as_of, user_features
+from fadeout.operators.features import features_as_of, flatten_page_rates, user_features
 from fadeout.operators.joins import attach_history
 from fadeout.session import materialize
 from fadeout.sources.dataset import Dataset
@@ -19,7 +19,6 @@ from fadeout.sources.workspace import Workspace
 
 CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 HORIZON = timedelta(days=14)
-LATEST_WEEK = datetime(2025, 1, 1, tzinfo=UTC)
 INDEXED_COLUMNS = ("page", "level", "gender", "location", "useragent", "artist", "song")
 
 
@@ -34,6 +33,13 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feature_job(log, Workspace.scratch(spark).table("features"))
 
 
+def build_all_pages_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table with a column for every page in the log; return it page by page."""
+    log = Dataset(spark, data_dir).path("activity_log")
+    table = Workspace.scratch(spark).table("features")
+    return flatten_page_rates(run_feature_job(log, table, pages=None))
+
+
 def features_as_of_cutoff(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, horizon: timedelta = HORIZON
 ) -> DataFrame:
@@ -77,10 +83,14 @@ def churn_by_tenure_and_adverts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def weekly_feature_drift(
-    spark: SparkSession, data_dir: str, week_start: datetime = LATEST_WEEK
+    spark: SparkSession, data_dir: str, week_start: datetime | None = None
 ) -> DataFrame:
-    """How far each numeric feature has moved since the week before: the signal to retrain."""
+    """How far each numeric feature has moved since the week before: the signal to retrain.
+
+    Unless ``week_start`` is given, the week is the last seven days on which the service was used.
+    """
     events, week = clean_events(Dataset(spark, data_dir).log_and_arrivals()), timedelta(weeks=1)
+    week_start = week_start or end_of_activity(events) - week
     baseline = user_features(in_period(events, week_start - week, week_start))
     current = user_features(in_period(events, week_start, week_start + week))
     _, numbers = encoding.feature_roles(baseline)

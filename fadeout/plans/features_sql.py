@@ -106,3 +106,16 @@ BUILD_TRAINING_TABLE = _vectors(sql.LOG_FEATURES)
 ENCODE_WITH_SAVED_ENCODER = f"""
 SELECT * EXCLUDE (label) FROM ({_vectors(sql.features(sql.clean("activity_batch")))})
 """
+
+ALL_PAGE_RATES = f"""
+WITH rates AS (
+    SELECT userid, page, avg(visits) AS value
+    FROM (SELECT userid, page, {sql.DATE}, count(*) AS visits FROM {sql.CLEAN_LOG}
+          WHERE page NOT IN ('Cancel', 'Cancellation Confirmation') GROUP BY ALL)
+    GROUP BY ALL)
+SELECT * REPLACE (coalesce(value, 0) AS value)
+FROM (SELECT * EXCLUDE ({", ".join(sql.PAGE_RATES.values())}),
+             unnest((SELECT list(DISTINCT page) FROM rates)) AS page
+      FROM {sql.LOG_FEATURES})
+LEFT JOIN rates USING (userid, page)
+"""

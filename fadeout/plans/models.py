@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeout.jobs.flow import run_churn_flow
+from fadeout.jobs.retraining import run_retraining_job
 from fadeout.jobs.scoring import forecast_churn, run_scoring_job
 from fadeout.jobs.training import run_training_job
 from fadeout.ml import explanation, metrics, selection, splits
@@ -15,6 +16,7 @@ from fadeout.operators.events import clean_events
 from fadeout.operators.features import RATIO_FEATURES, with_ratio_features
 from fadeout.operators.labels import user_labels
 from fadeout.plans.features import CUTOFF, HORIZON, log_features
+from fadeout.plans.ingest import ARCHIVE_CAP
 from fadeout.session import materialize
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.event_table import EventTable
@@ -101,6 +103,12 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.feature_importances(train_model(split, "rf"), split)
 
 
+def forest_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which direction, and how far, each numeric feature moves the forest's probability."""
+    split = _split(spark, data_dir)
+    return explanation.factor_effects(train_model(split, "rf"), split.users)
+
+
 def train_and_save_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the log, and score the test users with the model that it saved."""
     workspace = Workspace.scratch(spark)
@@ -112,6 +120,30 @@ def train_and_save_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_promote_model(
+    spark: SparkSession, data_dir: str, max_per_trigger: int = ARCHIVE_CAP
+) -> DataFrame:
+    """Save a forest learned from the log, then run the retraining job on everything since.
+
+    ``saved_probability`` comes from whichever model the scoring job would load afterwards.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
+    folder, features = workspace.path("model"), workspace.table("features")
+    save_model(spark, train_model(_split(spark, data_dir), "rf"), folder)
+    table = EventTable(workspace.table("events")).start_from(data.read("activity_log"))
+    table.append(data.read("activity_batch"))
+
+    topic = data.topic().fitted_to(max_per_trigger, workspace.path("topic"))
+    checkpoint = workspace.checkpoint("ingest")
+    compared = run_retraining_job(topic, table, checkpoint, features, folder, max_per_trigger)
+    saved = score(load_model(spark, folder), features.read())
+    return (
+        _event_counts(table)
+        .join(compared, "userid")
+        .join(saved.select("userid", F.col("probability").alias("saved_probability")), "userid")
+    )
+
+
 def score_users_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest learned from the log, then run the scoring job on the log and new arrivals."""
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
@@ -140,9 +172,13 @@ def event_files_to_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     table = EventTable(workspace.table("events")).start_from(data.read("activity_log"))
     topic = FolderTopic(spark, workspace.path("topic"))
-    scores = run_churn_flow(workspace, data.stream("export_lines"), topic, table)
-    counts = clean_events(table.scan()).groupBy("userid").agg(F.count("*").alias("events"))
-    return counts.join(scores, "userid")
+    lines, checkpoint = data.stream("export_lines"), workspace.checkpoint("ingest")
+    scores = run_churn_flow(workspace, lines, topic, table, checkpoint)
+    return _event_counts(table).join(scores, "userid")
+
+
+def _event_counts(table: EventTable) -> DataFrame:
+    return clean_events(table.scan()).groupBy("userid").agg(F.count("*").alias("events"))
 
 
 def _split(spark: SparkSession, data_dir: str) -> splits.Split:

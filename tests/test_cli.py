@@ -5,13 +5,26 @@ import gzip
 import pytest
 
 from fadeout.cli import main
+from fadeout.ml.models import save_model, train_model
+from fadeout.ml.splits import Split
+from fadeout.operators.features import user_features
 from fadeout.plans.models import forecast_churn_ahead
 from fadeout.sources.dataset import Dataset
 from fadeout.sources.event_table import EventTable
 from fadeout.sources.feature_store import FeatureStore
+from fadeout.sources.folders import Versions
 from fadeout.sources.tables import KeyedTable
+from fadeout.sources.topics import FolderTopic
 from tests.awkward import awkward_tables
-from tests.support import CHURN, as_json, assert_same_rows, event, rows_of
+from tests.support import (
+    CHURN,
+    as_json,
+    assert_same_rows,
+    event,
+    event_frame,
+    message_frame,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -122,3 +135,31 @@ def test_analyses_are_stored_and_replaced_ones_listed(run, spark, workspace, awk
     capsys.readouterr()
     run("retired")
     assert capsys.readouterr().out.splitlines() == [replaced]
+
+
+def test_a_named_table_is_ingested_tapped_and_reconciled(run, spark, workspace, capsys):
+    FolderTopic(spark, workspace.path("topic")).publish(message_frame(spark, [event()] * 30))
+    source, once = ["--topic", workspace.path("topic")], ["--trigger", "available-now"]
+    run("ingest", *source, *once, "--table", "plays", "--checkpoint", workspace.path("progress"))
+    table = EventTable(workspace.table("plays"))
+    assert Versions(spark, workspace.path("progress")).current() and table.scan().count() == 30
+
+    for _ in range(2):
+        run("tap", *source, *once, "--sink", "json", "--path", workspace.path("copy"))
+    assert spark.read.json(workspace.path("copy")).count() == 30
+
+    table.append(event_frame(spark, [event()]))
+    run("reconcile", *source, "--table", "plays")
+    assert "|31 " in capsys.readouterr().out and table.scan().count() == 30
+
+
+def test_a_model_is_replaced_only_by_a_better_one(run, spark, workspace):
+    loyal = [event(userid=str(number), length=1.0) for number in range(40)]
+    leaving = [event(userid=str(number), length=9.0, page=CHURN) for number in range(40, 80)]
+    FolderTopic(spark, workspace.path("topic")).publish(message_frame(spark, loyal + leaving))
+    naive = train_model(Split.of(user_features(event_frame(spark, loyal))))
+    saved = [save_model(spark, naive, workspace.path("model"))]
+    for _ in range(2):
+        run("retrain", "--topic", workspace.path("topic"))
+        saved.append(Versions(spark, workspace.path("model")).current())
+    assert saved[0] != saved[1] == saved[2]

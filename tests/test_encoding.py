@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 
 from fadeout.ml.encoding import FeatureEncoder, encode_features, feature_roles, slot_names
 from fadeout.ml.models import load_model, model_pages, save_model
-from fadeout.session import small_frame
+from fadeout.session import settings, small_frame
 
 COLUMNS = "userid string, colour string, plan string, label double, days int, spend double"
 
@@ -51,3 +51,9 @@ def test_a_saved_encoder_copes_with_unseen_and_missing_values(spark, known, work
     assert model_pages(loaded) == ["Home"]
     assert slot_names(loaded.transform(later)) == slot_names(encode_features(known))
     assert vectors(loaded.transform(later)) == {"new": [0, 0, 0, 0, 0], "old": [1, 0, 0, 0, 0]}
+
+
+def test_the_number_of_category_values_is_bounded_by_a_setting(spark, known):
+    with settings(spark, {"spark.fadeout.maxCategoryValues": "2"}):
+        with pytest.raises(ValueError, match="maxCategoryValues"):
+            FeatureEncoder.fit(known)

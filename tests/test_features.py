@@ -10,9 +10,21 @@ from fadeout.operators import features
 from fadeout.operators.events import clean_events
 from fadeout.operators.labels import enrich_events
 from fadeout.operators.pages import discover_pages, page_columns
+from fadeout.plans.features import build_all_pages_feature_table
+from fadeout.plans.features_sql import ALL_PAGE_RATES
 from fadeout.session import settings
 from fadeout.sources.dataset import Dataset
-from tests.support import CHURN, DAY, SECOND, assert_same_rows, at, event, event_frame, rows_of
+from tests.support import (
+    CHURN,
+    DAY,
+    SECOND,
+    assert_same_rows,
+    at,
+    event,
+    event_frame,
+    rows_of,
+    run_sql,
+)
 
 START = at("2018-10-01")
 SIGNED_UP = {"1": START - round(10.75 * DAY), "2": START - 2 * DAY}
@@ -82,7 +94,8 @@ def test_summaries_of_parts_add_up_to_the_features_of_the_whole(spark, awkward_d
     events = Dataset(spark, awkward_dir).clean_log()
     in_first = F.xxhash64("ts", "page") < 0
     parts = [features.session_days(events.where(side)) for side in (in_first, ~in_first)]
-    merged = features.features_from_summary(parts[0].union(parts[1])).drop("events")
+    totals = features.user_totals(parts[0].union(parts[1]))
+    merged = features.features_from_totals(totals).drop("events")
     assert_same_rows(merged, features.user_features(events.repartition(5)))
 
 
@@ -124,7 +137,7 @@ def test_too_many_pages_are_refused_rather_than_cut_off(spark, log):
 
 
 def test_near_misses_and_reserved_words_get_columns_of_their_own(spark):
-    pages = ["Home", "Home ", "nextsong", "", "Session", "Gift Card v2.0", "it's `odd`", "♪"]
+    pages = ["Home", "Home ", "nextsong", "", "Session", "Gift Card v2.0", "it's `odd`", "♪", "é"]
     names = page_columns(pages)
     assert (names["Home"], names["Gift Card v2.0"]) == ("home", "giftcardv20")
     assert names["nextsong"] == page_columns(["nextsong"])["nextsong"] != "nextsong"
@@ -139,3 +152,13 @@ def test_near_misses_and_reserved_words_get_columns_of_their_own(spark):
 def test_model_columns_hold_nothing_personal_or_per_event(log):
     columns = features.select_model_columns(enrich_events(log)).columns
     assert columns == ["userid", "gender", "last_level", "registered_days", "label"]
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_wide_table_has_a_column_for_every_page_found(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    cells = build_all_pages_feature_table(spark, data_dir)
+    assert_same_rows(cells.drop("column_name"), run_sql(data_dir, ALL_PAGE_RATES))
+    names = dict(cells.select("page", "column_name").distinct().collect())
+    assert len(set(names.values())) == len(names)
+    assert not names or (names["Home"], names[""]) == ("avg_daily_home", "avg_daily_")

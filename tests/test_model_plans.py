@@ -7,6 +7,7 @@ import numpy
 import pytest
 
 from fadeout.jobs.scoring import forecast_churn
+from fadeout.ml.splits import split_users
 from fadeout.operators.features import RATIO_FEATURES
 from fadeout.plans import common_sql as sql
 from fadeout.plans import ingest, live, models
@@ -24,6 +25,11 @@ def roc_area(rows) -> float:
     return wins / (len(churned) * len(retained))
 
 
+def weighted_f1(tp: int, fp: int, fn: int, tn: int) -> float:
+    of_churned, of_retained = (2 * right / (2 * right + fp + fn) for right in (tp, tn))
+    return (of_churned * (tp + fn) + of_retained * (tn + fp)) / (tp + fp + fn + tn)
+
+
 def assert_sound_scores(scores) -> None:
     for probability, prediction in rows_of(scores, "probability", "prediction"):
         assert 0 <= probability <= 1 and prediction == (probability > 0.5)
@@ -69,6 +75,38 @@ def test_the_logistic_search_covers_its_whole_grid(spark, sample_dir):
     assert rows_of(report.where("is_best"), "cv_f1") == [max(rows_of(report, "cv_f1"))]
 
 
+def test_the_forest_search_covers_its_whole_grid_and_tests_only_the_best(spark, sample_dir):
+    report = models.tune_forest_model(spark, sample_dir)
+    assert rows_of(report, "num_trees", "max_depth") == [(20, 10), (20, 20), (75, 10), (75, 20)]
+    (best,) = report.where("is_best").collect()
+    assert 0 < min(rows_of(report, "cv_f1"))[0] and (best.cv_f1,) == max(rows_of(report, "cv_f1"))
+    others = rows_of(report.where("NOT is_best"), "tp", "fp", "fn", "tn", "test_f1")
+    assert set(others) == {(None,) * 5}
+
+    users = run_sql(sample_dir, SPLIT_USERS).to_pandas()
+    sizes = (~users.is_test).sum(), users.is_test.sum(), users.label[users.is_test].sum()
+    assert set(rows_of(report, "train_users", "test_users", "test_churned")) == {sizes}
+    assert (best.tp + best.fp + best.fn + best.tn, best.tp + best.fn) == sizes[1:]
+    assert best.test_f1 == pytest.approx(weighted_f1(best.tp, best.fp, best.fn, best.tn))
+
+
+def test_retraining_leaves_the_better_model_saved(spark, sample_dir):
+    result = models.retrain_and_promote_model(spark, sample_dir)
+    later = f"(FROM activity_batch UNION ALL BY NAME SELECT {sql.FIELDS} FROM {sql.TOPIC_EVENTS})"
+    everyone = spark.createDataFrame(users_with_log(sample_dir, later)).drop("is_new")
+    test_users = split_users(everyone).where("is_test").drop("is_test")
+    assert_same_rows(result.select("userid", "events", "label"), test_users)
+
+    rows = result.collect()
+    ((old_f1, new_f1, promoted),) = {(row.old_f1, row.new_f1, row.promoted) for row in rows}
+    for age, f1 in (("old", old_f1), ("new", new_f1)):
+        cells = [(row[f"{age}_probability"] > 0.5, row.label) for row in rows]
+        assert f1 == pytest.approx(weighted_f1(*map(cells.count, [(1, 1), (1, 0), (0, 1), (0, 0)])))
+    assert promoted == (new_f1 > old_f1)
+    winner = "new_probability" if promoted else "old_probability"
+    assert all(row.saved_probability == row[winner] for row in rows)
+
+
 def test_the_training_job_scores_the_test_users_with_its_saved_model(spark, sample_dir):
     scores = models.train_and_save_churn_model(spark, sample_dir)
     test_users = run_sql(sample_dir, f"SELECT userid, label FROM ({SPLIT_USERS}) WHERE is_test")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from fadeout.plans import cohorts, evaluation, events, features
-from fadeout.session import settings
+from fadeout.session import materialize, settings
 from tests.support import plan_of
 
 
@@ -38,6 +38,23 @@ def test_no_window_gathers_a_users_events(spark, sample_dir, at_scale, plan):
     assert re.search(r"SortMergeJoin \[.*_salt", physical)
 
 
+def test_enriching_reads_the_log_twice_without_broadcasts(spark, sample_dir, at_scale, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("fadeout.operators.joins.materialize", noted)
+    plans.append(plan_of(events.enrich_events(spark, sample_dir)))
+    assert "".join(plans).count("FileScan") == 2
+
+
+def test_the_short_roc_curve_ranks_no_scores(spark, sample_dir, monkeypatch):
+    monkeypatch.delattr("fadeout.ml.metrics.running_totals")
+    assert "rangepartitioning" not in plan_of(evaluation.approx_roc_curve(spark, sample_dir))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(events.latest_events(spark, sample_dir))
     at_risk = plan_of(evaluation.top_users_at_risk(spark, sample_dir))

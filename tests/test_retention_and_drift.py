@@ -1,5 +1,7 @@
 """Retention by tenure and feature drift, on inputs that can be worked out by hand or with numpy."""
 
+from datetime import UTC, datetime
+
 import numpy
 import pytest
 
@@ -8,16 +10,23 @@ from fadeout.operators.retention import cancellation_funnel, retention_curve
 from fadeout.plans import common_sql as sql
 from fadeout.plans.features import weekly_feature_drift
 from fadeout.session import small_frame
+from tests.awkward import write_dataset
 from tests.support import CHURN, DAY, at, event, event_frame, rows_of, run_sql
 
+SIGN_UP = at("2024-01-01")
+
 
-def history(userid: str, pages_by_day: dict[int, str], registration: int | None = 0) -> list[dict]:
+def history(userid: str, pages_by_day: dict[int, str], registration=SIGN_UP) -> list[dict]:
     return [
-        event(userid=userid, ts=day * DAY, page=page, registration=registration)
+        event(userid=userid, ts=SIGN_UP + day * DAY, page=page, registration=registration)
         for day, page in pages_by_day.items()
     ]
 
 
+def in_seconds(events: list[dict]) -> list[dict]:
+    return [{**fields, "ts": fields["ts"] // 1000} for fields in events]
+
+
 def test_users_are_at_risk_only_while_the_log_sees_them(spark, at_scale):
     events = [
         *history("leaves early, returns", {0: "Home", 2: CHURN, 30: "Home"}),
@@ -26,7 +35,7 @@ def test_users_are_at_risk_only_while_the_log_sees_them(spark, at_scale):
         *history("seen late", {4: "Home", 5: CHURN}),
         *history("seen last", {20: "Home", 21: CHURN}),
         *history("no sign-up time", {2: CHURN}, registration=None),
-        *history("signs up afterwards", {2: CHURN}, registration=50 * DAY),
+        *history("signs up afterwards", {2: CHURN}, registration=SIGN_UP + 50 * DAY),
     ]
     assert rows_of(retention_curve(event_frame(spark, events))) == [
         (2, 3, 1, pytest.approx(1 / 3), pytest.approx(2 / 3)),
@@ -36,15 +45,29 @@ def test_users_are_at_risk_only_while_the_log_sees_them(spark, at_scale):
     ]
 
 
+def test_a_time_in_seconds_puts_nobody_at_risk_early(spark):
+    events = [
+        *history("leaves at once", {0: CHURN}),
+        *history("seen late", {30: "Home", 40: CHURN}),
+        *in_seconds(history("seen late", {35: CHURN})),
+        *history("leaves at no known time", {0: "Home", 50: "Home"}),
+        *in_seconds(history("leaves at no known time", {20: CHURN})),
+    ]
+    curve = retention_curve(event_frame(spark, events))
+    assert rows_of(curve, "tenure_days", "at_risk", "churned_users") == [(0, 1, 1), (40, 1, 1)]
+
+
 def test_the_funnel_counts_each_user_once_at_every_step_they_reach(spark):
     events = [
         *history("thinks again", {1: "Cancel", 40: "Home"}),
         *history("leaves", {1: "Cancel", 40: CHURN, 41: "Home"}),
         *history("returns", {35: CHURN, 37: "Home", 38: CHURN}),
         *history("stays", {1: "Home"}),
+        *in_seconds(history("wrong unit", {1: CHURN})),
+        event(userid="untimed", ts=None, page=CHURN),
     ]
     funnel = cancellation_funnel(event_frame(spark, events))
-    assert rows_of(funnel) == [("1970-01", 2, 1, 0), ("1970-02", 1, 1, 1)]
+    assert rows_of(funnel) == [("2024-01", 2, 1, 0), ("2024-02", 1, 1, 1), (None, 2, 2, 0)]
 
 
 def stability_index(baseline: numpy.ndarray, current: numpy.ndarray) -> float:
@@ -89,6 +112,20 @@ def test_weekly_drift_covers_the_users_of_both_weeks(spark, awkward_dir):
                     WHERE ts >= {at(start)} AND ts < {at(end)}"""
         return run_sql(awkward_dir, users).num_rows
 
-    row = weekly_feature_drift(spark, awkward_dir).where("feature = 'avg_length'").first()
+    drift = weekly_feature_drift(spark, awkward_dir, datetime(2025, 1, 1, tzinfo=UTC))
+    row = drift.where("feature = 'avg_length'").first()
     assert row.baseline_users == users_between("2024-12-25", "2025-01-01") > 0
     assert row.current_users == users_between("2025-01-01", "2025-01-08") > 0
+
+
+@pytest.mark.parametrize("shift", [0, 94])
+def test_the_newest_week_follows_the_data_but_not_a_stray_time(spark, tmp_path, shift):
+    users_by_day = {-1: 9, 0: 2, 6: 3, 7: 4, 13: 5, 400: 1}
+    log = [
+        fields
+        for day, users in users_by_day.items()
+        for user in range(users)
+        for fields in history(f"{day}.{user}", {day + shift: "Home"})
+    ]
+    drift = weekly_feature_drift(spark, write_dataset(tmp_path, {"activity_log": log}))
+    assert rows_of(drift, "baseline_users", "current_users") == [(5, 9)] * 20

@@ -80,6 +80,8 @@ def repeated_intervals(
     expose_package()
     named = docs.where(F.isnotnull("doc_id"))
     texts = named.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    # A task that is run again must cut the same slices, or it would route windows differently.
+    texts = texts.sortWithinPartitions("doc_id", "text")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(size / _BYTES_PER_WORD / windows_per_bucket)
     buckets = max(needed, shuffle_partitions(docs.sparkSession))

@@ -83,19 +83,19 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = 256)
     """
     expose_package()
     # Above 2**radius members, more than ``radius`` bits are free, so that every mask grows.
-    is_crowded = F.col("size") > max(bucket_size, 2**radius)
+    is_crowded = F.col("count") > max(bucket_size, 2**radius)
     pending, masks = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
     buckets = []
     while masks:
         members = _cover(pending, masks, radius)
-        sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
-        shared = settle(attach(members, sizes, _BUCKET, "inner", rows_per_key="size"))
-        small = shared.where(~is_crowded).groupBy(*_BUCKET)
+        crowded = settle(members.groupBy(*_BUCKET).count().where(is_crowded))
+        marked = attach(members, crowded, _BUCKET, rows_per_key="count")
+        small = marked.where(F.isnull("count")).groupBy(*_BUCKET)
         buckets.append(small.agg(F.collect_list("fingerprint").alias("members")).select("members"))
-        pending = shared.where(is_crowded)
-        masks = [row.mask for row in pending.select("mask").distinct().collect()]
-    link = functools.partial(_link_members, radius=radius)
-    return functools.reduce(DataFrame.union, buckets).mapInArrow(link, "a long, b long")
+        if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
+            pending = settle(marked.where(is_crowded))
+    shared = functools.reduce(DataFrame.union, buckets).where(F.size("members") > 1)
+    return shared.mapInArrow(functools.partial(_link_members, radius=radius), "a long, b long")
 
 
 def _classify(

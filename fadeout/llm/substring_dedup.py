@@ -4,7 +4,7 @@
    passage that is everywhere thus reaches the shuffle once per slice, not once per document.
 2. Windows travel to buckets of a fixed expected size in packed blocks, about ten bytes each. Each
    bucket counts its hashes and reports every occurrence of a repeated one but the first.
-3. A document's repeated windows merge into maximal intervals, which are cut from its text.
+3. Those travel back in blocks by document, and merge into maximal intervals that are cut out.
 
 One hash picks the bucket and an independent one of 64 bits is compared within it. A window is
 therefore mistaken for another with a chance of about 2**-44, whatever the size of the corpus.
@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeout.llm.arrays import bind, items_between, total
+from fadeout.llm.arrays import items_between, total
 from fadeout.llm.batches import bounded_slices, expose_package, run_bounds, split_words, to_lists
 from fadeout.llm.corpus import SPACE, WORD, settle, whole_text
 from fadeout.session import shuffle_partitions
@@ -29,6 +29,8 @@ from fadeout.session import shuffle_partitions
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _BYTES_PER_WORD = 6
+_BLOCKS = "bucket long, windows binary"
+_INTERVALS = "doc_id long, removed array<struct<start:int, end:int>>"
 
 # In place of a hash: the window is already known to repeat an earlier one.
 _KNOWN_REPEAT = 0
@@ -87,30 +89,16 @@ def repeated_intervals(
     buckets = max(needed, shuffle_partitions(docs.sparkSession))
 
     deal = functools.partial(_deal_windows, window=window, buckets=buckets)
-    repeats = (
-        texts.mapInArrow(deal, "bucket long, windows binary")
-        .groupBy("bucket")
-        .applyInArrow(_repeats_of_bucket, "doc_id long, starts array<int>")
-    )
-    starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    merged = bind(starts, lambda bound: _merge_windows(bound, window))
-    return settle(repeats.groupBy("doc_id").agg(merged.alias("removed")))
-
 
-def _merge_windows(starts: Column, window: int) -> Column:
-    """The union of the windows at the sorted ``starts``, as intervals that do not touch."""
+    def report(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for repeats in _repeats_among(_portions(blocks, 2 * windows_per_bucket)):
+            yield _pack(repeats, _route_by_document(repeats), buckets)
 
-    def alone_towards(side: int) -> Column:
-        def alone(start: Column, place: Column) -> Column:
-            return F.coalesce(F.abs(F.get(starts, place + side) - start) > window, F.lit(True))
+    def merge(blocks: pa.Table) -> pa.Table:
+        return _merge_windows(_unpack(blocks), window)
 
-        return F.filter(starts, alone)
-
-    return F.zip_with(
-        alone_towards(-1),
-        alone_towards(1),
-        lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")),
-    )
+    counted = texts.mapInArrow(deal, _BLOCKS).groupBy("bucket").applyInArrow(report, _BLOCKS)
+    return settle(counted.groupBy("bucket").applyInArrow(merge, _INTERVALS))
 
 
 def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -139,7 +127,7 @@ def _hash_windows(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.nda
     windows["hash"] = np.maximum(hashes, _KNOWN_REPEAT + 1)
     windows["doc_id"] = docs["doc_id"].to_numpy()[owners[firsts]]
     windows["start"] = firsts - np.searchsorted(owners, np.arange(len(docs)))[owners[firsts]]
-    return windows, (routes >> 16).astype(np.int64)
+    return windows, routes
 
 
 def _occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,35 +150,63 @@ def _deal_windows(
             windows, routes = _hash_windows(batch[stretch], window)
             later, restated = _occurrences(windows)
             windows["hash"][later] = _KNOWN_REPEAT
-            scattered = windows["doc_id"][later].astype(np.uint64) * np.uint64(_BASES[0]) >> 16
-            routes[later] = scattered.astype(np.int64) + (windows["start"][later] >> 16)
-
-            sent = np.delete(np.arange(len(windows)), restated)
-            routes = (routes % buckets).astype(np.min_scalar_type(buckets))
-            sent = sent[np.argsort(routes[sent], kind="stable")]
-            windows, routes = windows[sent], routes[sent]
-            bounds = run_bounds(routes)
-            blocks = [_pack(windows[start:end]) for start, end in itertools.pairwise(bounds)]
-            numbers = routes[bounds[:-1]].astype(np.int64)
-            yield pa.record_batch({"bucket": numbers, "windows": pa.array(blocks, pa.binary())})
-
-
-def _repeats_of_bucket(blocks: pa.Table) -> pa.Table:
-    windows = np.concatenate([_unpack(block) for block in blocks["windows"].to_pylist()])
-    is_known = windows["hash"] == _KNOWN_REPEAT
-    undecided = windows[~is_known]
-    repeats = np.concatenate([windows[is_known], undecided[_occurrences(undecided)[0]]])
-    repeats = repeats[np.argsort(repeats["doc_id"], kind="stable")]
-    bounds = run_bounds(repeats["doc_id"])
-    starts = to_lists(repeats["start"].copy(), bounds)
-    return pa.table({"doc_id": repeats["doc_id"][bounds[:-1]], "starts": starts})
-
-
-def _pack(windows: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets ids and starts compress."""
-    return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), _WINDOW)
+            routes[later] = _route_by_document(windows[later])
+            yield _pack(np.delete(windows, restated), np.delete(routes, restated), buckets)
+
+
+def _route_by_document(windows: np.ndarray) -> np.ndarray:
+    return windows["doc_id"].astype(np.uint64) * np.uint64(_BASES[0])
+
+
+def _portions(blocks: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    pending = []
+    for batch in blocks:
+        pending.append(_unpack(batch))
+        if sum(map(len, pending)) >= size:
+            yield np.concatenate(pending)
+            pending = []
+    if pending:
+        yield np.concatenate(pending)
+
+
+def _repeats_among(portions: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Only each hash's earliest window so far is held, so a hot hash takes no extra memory."""
+    firsts = np.empty(0, _WINDOW)
+    for windows in portions:
+        is_known = windows["hash"] == _KNOWN_REPEAT
+        undecided = np.concatenate([firsts, windows[~is_known]])
+        later, restated = _occurrences(undecided)
+        firsts = np.delete(undecided, np.r_[later, restated])
+        repeats = np.concatenate([windows[is_known], undecided[later]])
+        repeats["hash"] = _KNOWN_REPEAT
+        yield repeats
+
+
+def _merge_windows(repeats: np.ndarray, window: int) -> pa.Table:
+    """Per document, the union of its windows as intervals that do not touch."""
+    order = np.lexsort([repeats["start"], repeats["doc_id"]])
+    ids, starts = repeats["doc_id"][order], repeats["start"][order]
+    apart = (ids[1:] != ids[:-1]) | (np.diff(starts) > window)
+    opens, closes = np.r_[True, apart], np.r_[apart, True]
+    spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + window], ["start", "end"])
+    bounds = run_bounds(ids[opens])
+    return pa.table({"doc_id": ids[opens][bounds[:-1]], "removed": to_lists(spans, bounds)})
+
+
+def _pack(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A block per bucket: all first bytes, then all second bytes and so on, which compresses."""
+    routes = ((routes >> 16) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(routes, kind="stable")
+    planes = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0).T
+    bounds = run_bounds(routes[order])
+    blocks = [planes[:, start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+    numbers = routes[order[bounds[:-1]]].astype(np.int64)
+    return pa.record_batch({"bucket": numbers, "windows": pa.array(blocks, pa.binary())})
+
+
+def _unpack(blocks: pa.RecordBatch | pa.Table) -> np.ndarray:
+    planes = [
+        np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1)
+        for block in blocks["windows"].to_pylist()
+    ]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), _WINDOW)

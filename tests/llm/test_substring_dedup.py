@@ -9,6 +9,7 @@ import pytest
 
 from fadeout.llm.queries import repeated_passages
 from fadeout.llm.substring_dedup import remove_repeats, rolling_hashes
+from fadeout.session import settings
 from tests.llm.support import (
     ODD_TEXTS,
     corpus,
@@ -46,7 +47,8 @@ def test_against_brute_force(spark, at_scale, window):
     texts += [prose(30, seed) + passage + prose(seed, seed + 99) for seed in range(1, 30)]
     by_id = dict(zip(draw.sample(range(-(2**61), 2**61), 200), [*texts, *ODD_TEXTS, passage]))
     docs = with_clashing_columns(corpus(spark, by_id.items()))
-    rows = remove_repeats(docs, window, windows_per_bucket=10).orderBy("doc_id").collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        rows = remove_repeats(docs, window, windows_per_bucket=10).orderBy("doc_id").collect()
     assert [(*row[:3], words_of(row.text)) for row in rows] == list(brute_force(by_id, window))
     assert all(a.end < b.start for row in rows for a, b in itertools.pairwise(row.removed))
 

@@ -40,7 +40,8 @@ def format_conversations(
 
     Only the order of turn numbers matters: null comes last, and ties go by role, then text.
     Repeated rows count once. A null role is ``unknown``, a null text is empty, and a null
-    ``conv_id`` is an id like any other, the greatest. Other columns are ignored.
+    ``conv_id`` is an id like any other, the greatest. Texts of any length stay whole, other
+    columns are ignored, and an empty table gives an empty result.
     """
     parts = _parts(messages, turns_per_part)
     rendered = F.transform(

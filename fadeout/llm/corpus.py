@@ -38,13 +38,15 @@ def document_key() -> Column:
     ).alias(KEY)
 
 
-def chosen_documents(docs: DataFrame, choices: DataFrame) -> DataFrame:
+def chosen_documents(docs: DataFrame, choices: DataFrame, *order: Column) -> DataFrame:
     """Give each row of ``choices`` the row of ``docs`` with its ``KEY``, as struct ``document``.
 
-    Of rows that share id and text, the least stands for all.
+    Of rows that share id and text, the first by ``order``, then by its other columns, is taken.
     """
-    whole_row = F.min(F.struct("*")).alias("document")
-    return docs.groupBy(document_key()).agg(whole_row).join(choices, KEY)
+    # As text, since a column may be of a type that has no order.
+    others = F.struct("*").dropFields("text").cast("string")
+    first = F.min_by(F.struct("*"), F.struct(*order, others)).alias("document")
+    return docs.groupBy(document_key()).agg(first).join(choices, KEY)
 
 
 def settle(rows: DataFrame) -> DataFrame:

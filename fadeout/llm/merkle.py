@@ -19,8 +19,9 @@ _SECTION_ENDINGS = ("0", "8")
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add the ``tree`` of each ``text``, and its root as ``fingerprint``.
 
-    A null text is empty. Every row is handled on its own, so repeated rows stay, and other
-    columns pass through unless they have one of the added names.
+    A null text is empty, which is one empty paragraph, and a long one is hashed whole. Every row is
+    handled on its own, so repeated rows stay and an empty table stays empty. Other columns pass
+    through, unless they have one of the added names and are replaced.
     """
     with_tree = docs.withColumn("tree", merkle_tree(F.col("text")))
     return with_tree.withColumn("fingerprint", F.col("tree")["root"])

@@ -37,7 +37,8 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned ``docs``, unchanged, as often and in the order of the mix."""
-        copies = chosen_documents(docs, self.schedule.select(KEY, "turn"))
+        turns = self.schedule.select(KEY, "turn")
+        copies = chosen_documents(docs, turns, F.isnull("source"), F.col("source"))
         return copies.orderBy("turn").select("document.*")
 
 
@@ -54,8 +55,8 @@ def plan_mix(
     """Plan a mix of ``budget`` times the words of ``docs``, shared by ``source`` and ``weight``.
 
     No target exceeds ``epochs`` times its source's size; the excess goes to the other sources by
-    weight. Documents are taken whole, and the mix stops before the one that would pass the budget.
-    It depends only on the rows and the ``seed``.
+    weight. Documents are taken whole, however long, and the mix stops before the one that would
+    pass the budget. Equal finish times go by the shuffle, so only the rows and the ``seed`` matter.
 
     A null text has size 0, and null is a source like any other. A source without words or
     without a positive weight gets nothing; repeated weights add up. Rows that share id and text,

@@ -68,8 +68,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``disguised`` of each find in ``text``.
 
     They are ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has
-    none. Every row is handled on its own, so repeated rows stay, and other columns pass through
-    unless one is named ``spans``.
+    none, and a long one is searched whole. Every row is handled on its own, so repeated rows stay
+    and an empty table stays empty. Other columns pass through; one named ``spans`` is replaced.
     """
 
     def spans(texts: pa.Array) -> pa.Array:

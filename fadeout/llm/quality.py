@@ -54,7 +54,8 @@ def quality_examples(docs: DataFrame, positives: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``signals``, and ``trusted`` if ``positives`` has its id.
 
     A null text is empty, and is measured and scored like any other. A null id is never trusted.
-    Repeated documents each count and repeated positives count once. Other columns are ignored.
+    Repeated documents each count and repeated positives count once. Texts are measured whole,
+    other columns are ignored, and an empty table gives an empty result.
     """
     measured = docs.select("doc_id", text_signals(whole_text()).alias("signals"))
     trusted = positives.select("doc_id", F.lit(True).alias("trusted")).distinct()

@@ -33,8 +33,9 @@ def encode_texts(docs: DataFrame, model_file: str | Path, round_trip: bool = Fal
     """Add ``ids``: the pieces of the whole ``text``, then the end id.
 
     With ``round_trip``, also add ``decoded``, the text that those ids give back. A null or empty
-    text has the end id alone. Every row is encoded on its own, so repeated rows stay, and other
-    columns pass through unless they have one of the added names.
+    text has the end id alone, and a long one is never cut. Every row is encoded on its own, so
+    repeated rows stay and an empty table stays empty. Other columns pass through, unless they have
+    one of the added names and are replaced.
     """
     serialized = _checked_model(Path(model_file).read_bytes())
 

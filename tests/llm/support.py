@@ -56,7 +56,8 @@ def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("x") for name in CLASHING if name not in rows.columns})
+    extras = {name: F.lit("x") for name in CLASHING if name not in rows.columns}
+    return rows.withColumns(extras | {"unordered": F.expr("map('a', 1)")})
 
 
 def sample_texts(spark: SparkSession, folder: str) -> dict[int, str]:

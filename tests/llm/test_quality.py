@@ -58,7 +58,8 @@ def test_signals_of_a_worked_example(spark):
 def test_the_prior_is_estimated_and_exactly_the_good_documents_stay(docs, model):
     assert model.prior == pytest.approx(0.75, abs=0.02)
     kept = model.accepted(docs)
-    assert_same_rows(kept, docs.where(F.col("doc_id") < GOOD))
+    assert kept.schema == docs.schema
+    assert sorted(kept.collect()) == sorted(docs.where(F.col("doc_id") < GOOD).collect())
     assert plan_of(model.accepted(docs)).count("in_slices(") == 1
 
 

@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, redact, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, extra ones of any name included. Every
+stage works on whole texts of any length, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,45 @@ from fadeout.sources.workspace import Workspace
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the trusted documents, and drop those that the classifier rejects."""
+    """Learn quality from the trusted documents, and drop those that the classifier rejects.
+
+    Only the text decides, a null one as if empty, so repeated rows stay or go together. Without a
+    trusted document, all stay.
+    """
     examples = quality_examples(docs, trusted_positives(spark, sf_dir))
     return train_quality_model(examples).accepted(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    First is the least id, null last. Repeated rows are one group, as are all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, plain or disguised, by marks, and correct ``n_chars``."""
+    """Replace personal data, plain or disguised, by marks, and correct ``n_chars``.
+
+    Every row stays, also a repeated one. An empty text is unchanged, and a null one has no length.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document twice, once or not at all, so that the sources meet their weights."""
+    """Take each document twice, once or not at all, so that the sources meet their weights.
+
+    Copies keep their id. Repeated rows count once, a null text has no words, and null is a source
+    or an id like any other.
+    """
     return standard_mix(docs).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids."""
+    """Turn each text into SentencePiece ids, keeping only its id and source, null or not.
+
+    Every row gives one, also a repeated row. A null or empty text has the end id alone.
+    """
     encoded = encode_texts(docs, tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 

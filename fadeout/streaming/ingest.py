@@ -91,7 +91,8 @@ def ingest_to_folder(
     events: DataFrame, folder: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Write parsed events exactly once to a plain Parquet folder, partitioned by ``part_date``."""
-    writer = to_storage_layout(events).writeStream.partitionBy("part_date")
+    by_date = to_storage_layout(events).hint("rebalance", "part_date")
+    writer = by_date.writeStream.partitionBy("part_date")
     return start(writer.format("parquet").option("path", folder), checkpoint, trigger)
 
 

@@ -291,3 +291,11 @@ def test_a_watched_folder_gives_each_file_once(spark, workspace, topic, tmp_path
     assert rows_of(stored) == [("20241101", 1), ("20241102", 2), (None, 1)]
     assert rows_of(topic.read(), "headers.file_name") == [("a.json",), ("a.json",), ("b.json",)]
     assert rows_of(rejects.read()) == [("b.json", ""), ("b.json", '{"ts": 1')]
+
+
+def test_a_micro_batch_of_many_tasks_gives_one_file_per_small_date(spark, workspace, topic):
+    for _ in range(4):
+        topic.publish(message_frame(spark, [event(ts=at("2024-11-01")), event(ts=None)]))
+    events, target = parse_messages(topic.stream()), workspace.path("events")
+    await_all(ingest.ingest_to_folder(events, target, workspace.checkpoint("a"), AVAILABLE_NOW))
+    assert len(spark.read.parquet(target).inputFiles()) == 2

@@ -11,7 +11,6 @@ therefore mistaken for another with a chance of about 2**-44, whatever the size
 """
 
 import functools
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -23,13 +22,13 @@ from pyspark.sql import functions as F
 
 from fadeout.llm.arrays import items_between, total
 from fadeout.llm.batches import bounded_slices, expose_package, run_bounds, split_words, to_lists
+from fadeout.llm.blocks import BLOCKS, FAN_OUT, Buckets
 from fadeout.llm.corpus import SPACE, WORD, settle, whole_text
 from fadeout.session import shuffle_partitions
 
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _BYTES_PER_WORD = 6
-_BLOCKS = "bucket long, windows binary"
 _INTERVALS = "doc_id long, removed array<struct<start:int, end:int>>"
 
 # In place of a hash: the window is already known to repeat an earlier one.
@@ -37,7 +36,7 @@ _KNOWN_REPEAT = 0
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, windows_per_bucket: int = 1 << 20
+    docs: DataFrame, window: int = 20, windows_per_bucket: int = 1 << 20, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut every word covered by a run of ``window`` words that also starts earlier in the corpus.
 
@@ -47,9 +46,10 @@ def remove_repeats(
 
     A null text is empty. A row without an id takes no part and loses nothing. Rows that share an
     id are one document: none is earlier than another, and all lose the same word positions. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. Texts of any length are hashed
+    whole. ``windows_per_bucket`` and ``fan_out`` size the ``Buckets`` and change no result.
     """
-    intervals = repeated_intervals(docs, window, windows_per_bucket)
+    intervals = repeated_intervals(docs, window, windows_per_bucket, fan_out)
     joined = docs.select("doc_id", whole_text().alias("text")).join(intervals, "doc_id", "left")
     split = joined.withColumn("words", F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
     words, n_words, removed = F.col("words"), F.size("words"), F.col("removed")
@@ -74,7 +74,7 @@ def remove_repeats(
 
 
 def repeated_intervals(
-    docs: DataFrame, window: int = 20, windows_per_bucket: int = 1 << 20
+    docs: DataFrame, window: int = 20, windows_per_bucket: int = 1 << 20, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Per ``doc_id`` with repeats, the maximal ``removed`` word intervals, end exclusive."""
     if window < 1:
@@ -86,19 +86,18 @@ def repeated_intervals(
     texts = texts.sortWithinPartitions("doc_id", "text")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     needed = math.ceil(size / _BYTES_PER_WORD / windows_per_bucket)
-    buckets = max(needed, shuffle_partitions(docs.sparkSession))
-
+    buckets = Buckets(_WINDOW, max(needed, shuffle_partitions(docs.sparkSession)), fan_out)
     deal = functools.partial(_deal_windows, window=window, buckets=buckets)
 
     def report(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in _repeats_among(_portions(blocks, 2 * windows_per_bucket)):
-            yield _pack(repeats, _route_by_document(repeats), buckets)
+        for repeats in _repeats_among(buckets.portions(blocks, 2 * windows_per_bucket)):
+            yield buckets.pack(repeats, _route_by_document(repeats))
 
     def merge(blocks: pa.Table) -> pa.Table:
-        return _merge_windows(_unpack(blocks), window)
+        return _merge_windows(buckets.unpack(blocks), window)
 
-    counted = texts.mapInArrow(deal, _BLOCKS).groupBy("bucket").applyInArrow(report, _BLOCKS)
-    return settle(counted.groupBy("bucket").applyInArrow(merge, _INTERVALS))
+    counted = buckets.deliver(texts.mapInArrow(deal, BLOCKS)).applyInArrow(report, BLOCKS)
+    return settle(buckets.deliver(counted).applyInArrow(merge, _INTERVALS))
 
 
 def rolling_hashes(values: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -143,7 +142,7 @@ def _occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, buckets: Buckets
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for stretch in bounded_slices(batch["text"]):
@@ -151,24 +150,13 @@ def _deal_windows(
             later, restated = _occurrences(windows)
             windows["hash"][later] = _KNOWN_REPEAT
             routes[later] = _route_by_document(windows[later])
-            yield _pack(np.delete(windows, restated), np.delete(routes, restated), buckets)
+            yield buckets.pack(np.delete(windows, restated), np.delete(routes, restated))
 
 
 def _route_by_document(windows: np.ndarray) -> np.ndarray:
     return windows["doc_id"].astype(np.uint64) * np.uint64(_BASES[0])
 
 
-def _portions(blocks: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    pending = []
-    for batch in blocks:
-        pending.append(_unpack(batch))
-        if sum(map(len, pending)) >= size:
-            yield np.concatenate(pending)
-            pending = []
-    if pending:
-        yield np.concatenate(pending)
-
-
 def _repeats_among(portions: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Only each hash's earliest window so far is held, so a hot hash takes no extra memory."""
     firsts = np.empty(0, _WINDOW)
@@ -191,22 +179,3 @@ def _merge_windows(repeats: np.ndarray, window: int) -> pa.Table:
     spans = pa.StructArray.from_arrays([starts[opens], starts[closes] + window], ["start", "end"])
     bounds = run_bounds(ids[opens])
     return pa.table({"doc_id": ids[opens][bounds[:-1]], "removed": to_lists(spans, bounds)})
-
-
-def _pack(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A block per bucket: all first bytes, then all second bytes and so on, which compresses."""
-    routes = ((routes >> 16) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(routes, kind="stable")
-    planes = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0).T
-    bounds = run_bounds(routes[order])
-    blocks = [planes[:, start:end].tobytes() for start, end in itertools.pairwise(bounds)]
-    numbers = routes[order[bounds[:-1]]].astype(np.int64)
-    return pa.record_batch({"bucket": numbers, "windows": pa.array(blocks, pa.binary())})
-
-
-def _unpack(blocks: pa.RecordBatch | pa.Table) -> np.ndarray:
-    planes = [
-        np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1)
-        for block in blocks["windows"].to_pylist()
-    ]
-    return np.frombuffer(np.hstack(planes).T.tobytes(), _WINDOW)

@@ -40,15 +40,15 @@ def test_rolling_hashes_are_the_polynomials_of_their_windows():
     assert rolling_hashes(np.array(values, np.uint64), 3, 3).tolist() == expected
 
 
-@pytest.mark.parametrize("window", [1, 6, 20])
-def test_against_brute_force(spark, at_scale, window):
+@pytest.mark.parametrize("window, fan_out", [(1, 1000), (6, 1000), (20, 1000), (6, 7)])
+def test_against_brute_force(spark, at_scale, window, fan_out):
     draw, passage = random.Random(window), prose(60, 0)
     texts = [" ".join(draw.choices("abcde", k=draw.randrange(60))) for _ in range(100)]
     texts += [prose(30, seed) + passage + prose(seed, seed + 99) for seed in range(1, 30)]
     by_id = dict(zip(draw.sample(range(-(2**61), 2**61), 200), [*texts, *ODD_TEXTS, passage]))
     docs = with_clashing_columns(corpus(spark, by_id.items()))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        rows = remove_repeats(docs, window, windows_per_bucket=10).orderBy("doc_id").collect()
+        rows = remove_repeats(docs, window, 10, fan_out).orderBy("doc_id").collect()
     assert [(*row[:3], words_of(row.text)) for row in rows] == list(brute_force(by_id, window))
     assert all(a.end < b.start for row in rows for a, b in itertools.pairwise(row.removed))
 

@@ -7,13 +7,14 @@ from pyspark.sql import Column
 
 from fadeout.llm.batches import batched, split_words, to_lists
 
-# Kinds of word whose share of a text is measured, as RE2 patterns.
+# Kinds of word whose share of a text is measured, as RE2 patterns. A word with a digit is
+# numeric, and its symbols do not count against it again: they belong in prices and addresses.
 WORD_KINDS = {
     "plain": r"^\pL[\p{Ll}\p{Lo}\pM'’-]*[.,;:?]?$",
     "shouted": r"\p{Lu}\p{Lu}",
-    "letterless": r"^\PL+$",
+    "only_marks": r"^[^\pL\pN]+$",
     "numeric": r"\pN",
-    "symbolic": r"[^\pL\pM\pN.,;:!?'’\"()-]",
+    "symbolic": r"^\PN*[^\pL\pM\pN.,;:!?'’\"()-]\PN*$",
     "emphatic": r"[.!?][.!?]",
     "overlong": r"^.{25}",
 }

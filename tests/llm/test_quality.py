@@ -44,7 +44,7 @@ def test_signals_of_a_worked_example(spark):
     assert eighths == {
         "plain": 5,
         "shouted": 1,
-        "letterless": 2,
+        "only_marks": 1,
         "numeric": 1,
         "symbolic": 1,
         "emphatic": 1,

@@ -2,7 +2,8 @@
 
 import hashlib
 import posixpath
-from collections.abc import Collection, Mapping, Sequence
+import secrets
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fadeout.functions import quoted
-from fadeout.session import own_setting
+from fadeout.session import own_setting, settings
 from fadeout.sources.folders import SharedPath, Versions
 
 # The table properties that say whose files a catalog entry describes.
 _FOLDER_PROPERTY = "fadeout.folder"
 _VERSION_PROPERTY = "fadeout.version"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -89,7 +92,12 @@ class Table:
         return self.spark.table(self.name)
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows with these values, None included, in the first partition column."""
+        """The rows with these values, None included, in the first partition column.
+
+        Such partitions are found even if the catalog has not been told of them.
+        """
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        self._discover(wanted.__contains__)
         column = F.col(self.partition_by[0])
         named = column.isin([value for value in values if value is not None])
         return self.read().where(named | column.isNull() if None in values else named)
@@ -112,14 +120,11 @@ class Table:
 
     def discover_partitions(self, between: tuple[str, str] | None = None) -> None:
         """Tell the catalog of partitions written without it: all, or those in a range of text."""
-        self.register()
         if between is None:
+            self.register()
             self.spark.catalog.recoverPartitions(self.name)
-            return
-        first, last = between
-        if values := [value for value in self.partition_values() if first <= value <= last]:
-            listed = (f"PARTITION ({self.partition_by[0]} = {quoted(value)})" for value in values)
-            self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
+        else:
+            self._discover(lambda value: between[0] <= value <= between[1])
 
     def register(self) -> None:
         """Make the catalog's entry point at the current version.
@@ -151,11 +156,20 @@ class Table:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.folder)
 
+    def _discover(self, is_wanted: Callable[[str], bool]) -> None:
+        self.register()
+        if values := list(filter(is_wanted, self.partition_values())):
+            listed = (f"PARTITION ({self.partition_by[0]} = {quoted(value)})" for value in values)
+            self._alter(f"ADD IF NOT EXISTS {' '.join(listed)}")
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         columns = self.read().columns
         # A micro-batch has a session of its own, and each session caches the table's files.
         rows.sparkSession.catalog.refreshTable(self.name)
-        rows.select(*columns).write.insertInto(self.name, overwrite)
+        # Under the usual attempt number, the commit would also adopt a killed job's finished tasks.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        with settings(rows.sparkSession, own_attempt):
+            rows.select(*columns).write.insertInto(self.name, overwrite)
         self.spark.catalog.refreshTable(self.name)
 
     def _switch_to(self, version: str, columns: str, notes: Mapping[str, str]) -> None:
@@ -191,7 +205,7 @@ class Table:
             else:
                 gone.append(f"PARTITION ({values})")
         if gone:
-            self._alter(f"DROP {', '.join(gone)}")
+            self._alter(f"DROP IF EXISTS {', '.join(gone)}")
 
     def _define(self, location: str) -> None:
         columns = self._versions.note(location)

@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         # Forests then come out the same on every machine.
         .config("spark.fadeout.trainingPartitions", "2")
+        .config("spark.fadeout.parallelFits", "12")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Results must be in UTC whatever the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")

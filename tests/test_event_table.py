@@ -94,6 +94,17 @@ def test_a_retry_completes_a_half_written_batch(spark, table):
     assert rows_of(table.scan(), "ts") == [(MONDAY,), (MONDAY,), (TUESDAY,), (None,)]
 
 
+@pytest.mark.parametrize("left_under", ["", "_temporary/0/task_202412300000_0001_m_000000"])
+def test_a_retry_does_not_double_what_a_killed_writer_left(spark, table, left_under):
+    batch = event_frame(spark, [event(ts=MONDAY), event(ts=None)])
+    # Files that the catalog never heard of, or those of a finished task in an unfinished job.
+    left = to_storage_layout(batch).withColumn("delivery", F.lit("app.0"))
+    folder = f"{table.create().table.location}/{left_under}"
+    left.write.mode("append").partitionBy("part_date").parquet(folder)
+    table.append(batch, Delivery("app", 0))
+    assert rows_of(table.scan(), "ts") == [(MONDAY,), (None,)]
+
+
 @pytest.mark.parametrize("days", [1, 150])
 def test_only_the_arrivals_days_and_misfiled_partitions_are_searched(spark, table, days):
     table.start_from(misfiled(spark, event(ts=MONDAY)))

@@ -23,11 +23,19 @@ _DIGIT_WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
 _OPEN, _CLOSE = r"[(\[{<] ?", r" ?[)\]}>]"
 _DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot "
 _AT = rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ "
-# A bare "at" is everyday English, so it counts only ahead of a domain with a disguised dot.
-_BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}+(?:{_DOT})[a-z])"
+
+# A bare "at" is everyday English, so it takes a second sign of an address: a disguised dot, a mail
+# host, capitals after a lower-case name, or a name in two parts.
+_BEFORE_DOMAIN = r"(?=[a-z0-9-]{1,63}+(?:\.[a-z0-9-]{1,63}+){1,5}+(?<=[a-z]{2})(?!@))"
+_BARE_AT = (
+    rf" at (?=[a-z0-9.-]{{1,253}}+(?:{_DOT})[a-z])"
+    rf"| at (?=[a-z]{{0,10}}mail|icloud|outlook|yahoo){_BEFORE_DOMAIN}"
+    rf"|(?-i:(?<=[a-z0-9]) AT ){_BEFORE_DOMAIN}"
+)
+_NAME_AND_BARE_AT = rf"(?<=[a-z])([._][a-z0-9]++) at {_BEFORE_DOMAIN}"
 
 # A text in which this RE2 pattern finds nothing has no digit and no @, not even once normalised.
-CUE = rf"[0-9@]|{_UNUSUAL}|(?i:{_DIGIT_WORD}|\bdot\b|{_OPEN}(?:at|\.))"
+CUE = rf"[0-9@]|{_UNUSUAL}|(?i:{_DIGIT_WORD}|\bdot\b|{_OPEN}(?:at|\.)| at [a-z-]+\.[a-z-])"
 
 
 class _Edit(NamedTuple):
@@ -97,6 +105,7 @@ def _transducers() -> list[tuple[re.Pattern, Callable[[re.Match], str]]]:
         f"{_UNUSUAL}+": lambda match: match[0].translate(homoglyphs),
         spelled: lambda match: str(DIGIT_WORDS.index(match[1].lower())),
         r"\bplus ?(?=[0-9])": lambda _: "+",
+        _NAME_AND_BARE_AT: lambda match: f"{match[1]}@",
         f"{_AT}|{_BARE_AT}": lambda _: "@",
         _DOT: lambda _: ".",
     }

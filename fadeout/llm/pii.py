@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fadeout.llm.batches import batched
 from fadeout.llm.corpus import whole_text
-from fadeout.llm.deobfuscation import CUE, Normalised
+from fadeout.llm.deobfuscation import CUE, DIGIT_WORDS, Normalised
 
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 
@@ -99,7 +99,9 @@ def find_spans(text: str) -> list[Span]:
         held = {(span.kind, place) for span in spans for place in range(span.start, span.end)}
         for kind, *bounds in _detect(normalised.text):
             start, end = normalised.source_span(*bounds)
-            if any((kind, place) not in held for place in range(start, end)):
+            beyond = "".join(text[at] for at in range(start, end) if (kind, at) not in held)
+            # A lone "one" beside a complete number is just the next word.
+            if beyond and beyond.strip(" -").lower() not in DIGIT_WORDS:
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 

@@ -21,6 +21,7 @@ PLAIN_PATTERNS = {
 }
 BITS = [*"a_@.- +()01９\n", "a@b.c", "1.2.", "0255", "256", "0000 ", "4111111111111111", "+1555"]
 BITS += [" at ", " dot ", "[at]", "(.)", " one", " TWO ", "plus ", "\N{ZERO WIDTH SPACE}"]
+BITS += [" AT ", "mail.org"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -53,6 +54,9 @@ def test_plain_spans_are_those_of_the_simple_patterns_and_the_cue_hides_none(tex
     [
         ("email", "kim [at] example [dot] org"),
         ("email", "kim dot lee AT mail dot example DOT org"),
+        ("email", "kim.lee at example.org"),
+        ("email", "kim at mail.example.org"),
+        ("email", "kim AT example.org"),
         ("email", "kim(at)example.org"),
         ("email", "kim @ example.org"),
         ("email", "ｋｉｍ＠example．org"),
@@ -73,6 +77,7 @@ def test_a_disguise_is_traced_to_its_source_characters(kind, disguise):
 
 def test_everyday_words_are_left_alone():
     assert not find_spans("Look at example.org at one or two, plus a dot on someone's ninety.")
+    assert not any(span.disguised for span in find_spans("Call +1 555 010 9942 one day"))
 
 
 @pytest.mark.parametrize("unit", [*"a1 (я", "1.", "1 ", "a@", "+1(", "one ", "a at b."])

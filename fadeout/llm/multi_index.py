@@ -31,7 +31,8 @@ from fadeout.session import small_frame
 _ROWS_PER_CELL = 16
 # Every task gets the size of every cell, which this keeps within 8 MB.
 _MOST_CENTROIDS = 1024
-_QUERIES_PER_BLOCK = 256
+# A shard is copied for each block of its visitors, and scored against a few of them at a time.
+_QUERIES_PER_BLOCK, _QUERIES_AT_ONCE = 8192, 256
 _PROBES = "vec_id long, vector array<double>, shard long, cells array<long>"
 _FOUND = "query_id long, vec_id long, cell long, score double"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
@@ -115,7 +116,9 @@ class MultiIndex:
         dimension = self.layout.codebooks.dimension
 
         def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _rerank(block, shard, dimension, k)
+            shard, starts = shard.sort_by("vec_id"), range(0, len(block) + 1, _QUERIES_AT_ONCE)
+            parts = (block.slice(start, _QUERIES_AT_ONCE) for start in starts)
+            return pa.concat_tables([_rerank(part, shard, dimension, k) for part in parts])
 
         paired = asking.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
         return _best(paired.applyInArrow(rerank, _FOUND), k).drop("cell")
@@ -210,7 +213,6 @@ def _products(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
 
 def _rerank(block: pa.Table, shard: pa.Table, dimension: int, k: int) -> pa.Table:
     """Score each query of a block against the entries of the cells that it asked for."""
-    shard = shard.sort_by("vec_id")
     queries, entries = (to_matrix(rows["vector"], dimension) for rows in (block, shard))
     askers = pc.list_parent_indices(block["cells"].combine_chunks()).to_numpy()
     members = _places_by_value(shard["cell"].to_numpy())

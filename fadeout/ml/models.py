@@ -25,6 +25,10 @@ from fadeout.sources.folders import SharedPath, Versions
 Setting = TypeVar("Setting")
 Result = TypeVar("Result")
 
+# How many fits run at once by default. Each holds its model in this process, and a forest that is
+# deeper than ``SHALLOW_DEPTH`` is large.
+PARALLEL_FITS, PARALLEL_DEEP_FITS, SHALLOW_DEPTH = 12, 3, 10
+
 # The model families, with their default settings. ``cacheNodeIds`` changes no result; it saves
 # sending the growing trees to every task at each level.
 CLASSIFIERS = {
@@ -50,13 +54,13 @@ def fit_side_by_side(
     spark: SparkSession,
     fit: Callable[[Setting], Result],
     settings: Sequence[Setting],
-    parallelism: int | None = None,
+    parallelism: int = PARALLEL_FITS,
 ) -> list[Result]:
     """Run one fit per setting, several at a time, as each leaves the cluster idle between passes.
 
-    Every running fit holds its model in this process, so ``spark.fadeout.parallelFits`` is low.
+    The setting ``spark.fadeout.parallelFits`` overrides ``parallelism``.
     """
-    with ThreadPoolExecutor(parallelism or own_setting(spark, "parallelFits")) as pool:
+    with ThreadPoolExecutor(own_setting(spark, "parallelFits") or parallelism) as pool:
         # Each wrapper has its own copy of the caller's job properties, which Spark writes to.
         fits = [pool.submit(inheritable_thread_target(spark)(fit), setting) for setting in settings]
         return [finished.result() for finished in fits]

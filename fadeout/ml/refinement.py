@@ -15,6 +15,9 @@ from fadeout.ml.selection import cross_validate, scored_cases
 from fadeout.ml.splits import Split
 from fadeout.session import small_frame
 
+# Once no candidate is left to add, this many drops are tried side by side.
+_DROPS_PER_STEP = 4
+
 
 @dataclass
 class Trial:
@@ -98,7 +101,8 @@ def refine_features(
         if to_add:
             name = to_add.pop()
             trials.append(Trial(step, "add", name, current.features | {name}))
-        if to_drop and len(current.features) > 1:
+        width = 2 if trials else _DROPS_PER_STEP
+        while to_drop and len(current.features) > 1 and len(trials) < width:
             name = to_drop.pop()
             trials.append(Trial(step, "drop", name, current.features - {name}))
         if current.cv_f1 >= target_f1 or not trials:

@@ -30,7 +30,7 @@ _SQL_DEFAULTS = {
 _OWN_DEFAULTS = {
     "maxBytesPerTrigger": 16 * 2**30,
     "trainingPartitions": None,
-    "parallelFits": 4,
+    "parallelFits": None,
     "maxCategoryValues": 100_000,
     "keepVersions": None,
 }

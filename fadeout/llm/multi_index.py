@@ -79,7 +79,10 @@ class MultiIndex:
     def build(
         cls, vectors: DataFrame, training_rows: int = 32_768, shard_rows: int = 8192
     ) -> "MultiIndex":
-        """Index all vectors, at least one. Centroids are fitted to at most ``training_rows``."""
+        """Index all vectors, at least one. Centroids are fitted to at most ``training_rows``.
+
+        Shards hold about ``shard_rows`` entries, or fewer if that would leave cores idle.
+        """
         expose_package()
         size = min(math.ceil(math.sqrt(vectors.count() / _ROWS_PER_CELL)), _MOST_CENTROIDS)
         codebooks = Codebooks.fit(_sample(vectors, training_rows, "centroids")[1], size)
@@ -92,7 +95,8 @@ class MultiIndex:
         counts = filed.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cells, np.int64)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-        layout = _Layout(codebooks, sizes, shard_rows)
+        per_core = math.ceil(sizes.sum() / vectors.sparkSession.sparkContext.defaultParallelism)
+        layout = _Layout(codebooks, sizes, min(shard_rows, per_core))
 
         @F.arrow_udf("long")
         def shard_of(cells: pa.Array, draws: pa.Array) -> pa.Array:

@@ -74,9 +74,9 @@ def refine_features(
     """Change a random forest's features until its cross-validated F1 reaches ``target_f1``.
 
     The search starts from every slot but the ``candidates``. Each step tries adding the most
-    important candidate and dropping the least important feature that it has not tried yet, and
-    keeps the better change if that raises the F1. If the other would have helped too, it is tried
-    again. Short of the target, the search ends only when every change has been tried.
+    important candidate and dropping the least important feature that it has not tried yet; later
+    steps try several drops. The best change is kept if it raises the F1, and others that would
+    have helped are tried again. Short of the target, the search ends only when all were tried.
     """
     names = slot_names(split.train)
     importances = dict(zip(names, train_model(split, "rf").stages[-1].featureImportances.toArray()))

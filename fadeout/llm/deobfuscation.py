@@ -2,6 +2,7 @@
 
 import bisect
 import functools
+import html
 import re
 import unicodedata
 from collections.abc import Callable
@@ -15,27 +16,47 @@ _LOOKALIKES = {
     "αικοτυνΑΒΕΗΙΚΜΝΟΡΤΧΥΖ": "aikotuvABEHIKMNOPTXYZ",
     "‐‑‒–−。｡": "-----..",
 }
+# Letters that pass for digits within a number.
+_LETTERS_AS_DIGITS = str.maketrans("OoIl", "0011")
+_MULTIPLES = {"double": 2, "triple": 3}
 # Soft hyphen, zero-width characters and direction marks.
 _INVISIBLE = r"[\xAD\u200B-\u200F\u202A-\u202E\u2060-\u2064\uFEFF]"
 
 _UNUSUAL = r"[^\x00-\x7F\xC0-\xFF]"
 _DIGIT_WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
 _OPEN, _CLOSE = r"[(\[{<] ?", r" ?[)\]}>]"
-_DOT = rf" ?{_OPEN}(?:dot|\.){_CLOSE} ?| dot "
-_AT = rf" ?{_OPEN}(?:at|@){_CLOSE} ?| @ "
+_GAP = r"\s{0,3}"
+_DOT = rf"{_GAP}{_OPEN}(?:dot|\.){_CLOSE}{_GAP}| dot | ?(?:_dot_|-dot-) ?"
+_AT = rf"{_GAP}{_OPEN}(?:at|@){_CLOSE}{_GAP}| (?:@|_at_|-at-) |%40"
+
+# A spelled digit takes with it what parts it from the next digit, or from the next spelled group.
+_SPELLED_GROUP = rf"{_DIGIT_WORD}[ -](?:{'|'.join((*DIGIT_WORDS, 'oh', *_MULTIPLES))})\b"
+_SPELLED_DIGIT = (
+    rf"(?:(?<=[0-9])[ -])?({_DIGIT_WORD})"
+    rf"(?:[ -](?=[0-9]|{_DIGIT_WORD})|,?{_GAP}(?={_SPELLED_GROUP}))?"
+)
+# A full stop between spaces usually ends a sentence, unless it is in a domain or an IP address.
+_SPACED_DOTS = (
+    r"@(?:[a-z0-9-]{1,63}+ \. ){1,5}(?-i:[a-z]{2,4})\b"
+    r"|\b[0-9]{1,3}(?: (?:\.|point) [0-9]{1,3}){3}\b"
+)
 
 # A bare "at" is everyday English, so it takes a second sign of an address: a disguised dot, a mail
-# host, capitals after a lower-case name, or a name in two parts.
+# host, capitals after a lower-case name, a name in two parts or with a number, or a call to write.
 _BEFORE_DOMAIN = r"(?=[a-z0-9-]{1,63}+(?:\.[a-z0-9-]{1,63}+){1,5}+(?<=[a-z]{2})(?!@))"
 _BARE_AT = (
-    rf" at (?=[a-z0-9.-]{{1,253}}+(?:{_DOT})[a-z])"
+    rf"(?: at |_at_|-at-)(?=[a-z0-9.-]{{1,63}}?(?:{_DOT})[a-z])"
     rf"| at (?=[a-z]{{0,10}}mail|icloud|outlook|yahoo){_BEFORE_DOMAIN}"
     rf"|(?-i:(?<=[a-z0-9]) AT ){_BEFORE_DOMAIN}"
 )
-_NAME_AND_BARE_AT = rf"(?<=[a-z])([._][a-z0-9]++) at {_BEFORE_DOMAIN}"
+_INVITED = r"\b(?:(?<=mail )|(?<=mail: )|(?<=write to ))(?!(?:me|us|you|him|her|them|it) )"
+_NAME_AND_BARE_AT = rf"((?<=[a-z])[._0-9][a-z0-9]{{0,63}}+|{_INVITED}[a-z]++) at {_BEFORE_DOMAIN}"
 
 # A text in which this RE2 pattern finds nothing has no digit and no @, not even once normalised.
-CUE = rf"[0-9@]|{_UNUSUAL}|(?i:{_DIGIT_WORD}|\bdot\b|{_OPEN}(?:at|\.)| at [a-z-]+\.[a-z-])"
+CUE = (
+    rf"[0-9@]|&#|{_UNUSUAL}"
+    rf"|(?i:{_DIGIT_WORD}|\bdot\b|_dot_|[_-]at[_-]|{_OPEN}(?:at|\.)| at [a-z-]+\.[a-z-])"
+)
 
 
 class _Edit(NamedTuple):
@@ -96,17 +117,36 @@ def _homoglyphs() -> dict[int, str]:
     return table
 
 
+def _as_number(match: re.Match) -> str:
+    """A word of digits and their look-alikes, as a number if digits make up at least half of it."""
+    word = match[0]
+    is_number = 2 * sum(map(str.isdigit, word)) >= len(word)
+    return word.translate(_LETTERS_AS_DIGITS) if is_number else word
+
+
+def _multiplied(match: re.Match) -> str:
+    return match[2] * _MULTIPLES[match[1].lower()]
+
+
+def _noughts(match: re.Match) -> str:
+    return "0" * match[0].lower().count("oh")
+
+
 @functools.cache
 def _transducers() -> list[tuple[re.Pattern, Callable[[re.Match], str]]]:
     homoglyphs = _homoglyphs()
-    spelled = rf"(?:(?<=[0-9])[ -])?({_DIGIT_WORD})(?:[ -](?=[0-9]|{_DIGIT_WORD}))?"
     steps = {
+        r"&#(?:[0-9]{2,3}|x[0-9a-f]{2});": lambda match: html.unescape(match[0]),
         f"{_INVISIBLE}+": lambda _: "",
         f"{_UNUSUAL}+": lambda match: match[0].translate(homoglyphs),
-        spelled: lambda match: str(DIGIT_WORDS.index(match[1].lower())),
-        r"\bplus ?(?=[0-9])": lambda _: "+",
+        r"\b(?-i:[0-9OoIl]{2,19})\b": _as_number,
+        _SPELLED_DIGIT: lambda match: str(DIGIT_WORDS.index(match[1].lower())),
+        r"(?:(?<=[0-9]),?[ -]|\b)(double|triple)[ -]([0-9])": _multiplied,
+        r"(?<=[0-9]),?(?:[ -]oh){1,9},?[ -](?=[0-9])": _noughts,
+        rf"(?:\bplus|{_OPEN}plus{_CLOSE}) ?(?=[0-9])": lambda _: "+",
         _NAME_AND_BARE_AT: lambda match: f"{match[1]}@",
         f"{_AT}|{_BARE_AT}": lambda _: "@",
         _DOT: lambda _: ".",
+        _SPACED_DOTS: lambda match: ".".join(match[0].split()[::2]),
     }
     return [(re.compile(pattern, re.I | re.ASCII), rewrite) for pattern, rewrite in steps.items()]

@@ -21,7 +21,8 @@ PLAIN_PATTERNS = {
 }
 BITS = [*"a_@.- +()01９\n", "a@b.c", "1.2.", "0255", "256", "0000 ", "4111111111111111", "+1555"]
 BITS += [" at ", " dot ", "[at]", "(.)", " one", " TWO ", "plus ", "\N{ZERO WIDTH SPACE}"]
-BITS += [" AT ", "mail.org"]
+BITS += [" AT ", "mail.org", "_at_", " -at- ", "_dot_", "-dot-", " . ", "&#xAE;", "%40", "mail "]
+BITS += [" oh ", " double ", "O", "l"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -59,14 +60,26 @@ def test_plain_spans_are_those_of_the_simple_patterns_and_the_cue_hides_none(tex
         ("email", "kim AT example.org"),
         ("email", "kim(at)example.org"),
         ("email", "kim @ example.org"),
+        ("email", "kim @ example . org"),
+        ("email", "kim_at_example_dot_org"),
+        ("email", "kim -at- example -dot- org"),
+        ("email", "kim  [at]\nexample  [dot]  org"),
+        ("email", "kim42 at example.org"),
+        ("email", "kim%40example.org"),
+        ("email", "&#107;im&#64;example&#x2E;org"),
         ("email", "ｋｉｍ＠example．org"),
         ("email", "r\N{CYRILLIC SMALL LETTER O}bin@example.org"),
         ("email", "ki\N{ZERO WIDTH SPACE}m@exam\N{SOFT HYPHEN}ple.org"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("ip", "192[.]0[.]2[.]1"),
+        ("ip", "192 . 0 . 2 . 1"),
+        ("ip", "one nine two point zero point two point one"),
+        ("card", "4O12 8888 8888 188l"),
+        ("card", "four one one one, one one one one,\none one one one  one triple one"),
         ("card", "four 111 1111 one one one one 111 One"),
         ("card", "٤" + "١" * 15),
         ("phone", "plus one five-five-five 010 nine nine 42"),
+        ("phone", "(plus) one triple five oh one oh double nine four two"),
     ],
 )
 def test_a_disguise_is_traced_to_its_source_characters(kind, disguise):
@@ -80,7 +93,26 @@ def test_everyday_words_are_left_alone():
     assert not any(span.disguised for span in find_spans("Call +1 555 010 9942 one day"))
 
 
-@pytest.mark.parametrize("unit", [*"a1 (я", "1.", "1 ", "a@", "+1(", "one ", "a at b."])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "See stay-at-home.org for a polka-dot-dress.",
+        "Mail us at example.org, or write to them at example.org.",
+        "We met@noon . Then we left.",
+        "Oh, a double one, at 3 point 5 or 10l of oil.",
+    ],
+)
+def test_near_misses_of_a_disguise_are_left_alone(text):
+    assert not find_spans(text)
+
+
+def test_a_call_to_write_makes_a_bare_at_an_address():
+    assert find_spans("Write to kim at example.org") == [("email", 9, 27, True)]
+
+
+@pytest.mark.parametrize(
+    "unit", [*"a1 (я", "1.", "1 ", "a1", "a@", "+1(", "one ", "a at b.", "_at_", "1 oh ", "@a . "]
+)
 def test_long_runs_take_linear_time(unit):
     spans = find_spans(unit * 100_000 + ", kim@example.org")
     assert spans[-1].kind == "email"

@@ -23,18 +23,19 @@ def connected_components(
 ) -> DataFrame:
     """For each ``node`` that a link joins to another, one node of its ``component``.
 
-    Links are pairs of longs ``a`` and ``b``. They are dealt evenly, ``links_per_task`` to a task,
-    so a hub is no hot key. Each task elects a leader for every piece of the graph that it sees,
-    and each node follows the best ranked of its leaders. That leaves a smaller graph of leaders,
-    which is solved the same way. Ranks are drawn anew each time, so even a chain takes only a
-    logarithmic number of steps.
+    Links are pairs of longs ``a`` and ``b``. They are dealt evenly to all cores, at most
+    ``links_per_task`` to a task, so a hub is no hot key. Each task elects a leader for every piece
+    of the graph that it sees, and each node follows the best ranked of its leaders. That leaves a
+    smaller graph of leaders, which is solved the same way by as many tasks as it still needs. Ranks
+    are drawn anew each time, so even a chain takes only a logarithmic number of steps.
     """
     expose_package()
     ordered = links.where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
     links = settle(ordered.distinct())
-    tasks = max(1, math.ceil(links.count() / links_per_task))
+    fewest_tasks = 1 if _depth else links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(fewest_tasks, math.ceil(links.count() / links_per_task))
     votes = links.repartition(tasks).mapInArrow(
         functools.partial(_elect, seed=_depth), "node long, component long, rank long"
     )

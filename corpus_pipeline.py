@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder.
 All but the last return the columns that they were given, extra ones of any name included. Every
 stage works on whole texts of any length, and gives an empty table for an empty one.
+
+Run it as ``python corpus_pipeline.py DATASET OUTPUT``, or the same under spark-submit.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,12 @@ from fadeout.llm.quality import quality_examples, train_quality_model
 from fadeout.llm.queries import PIECE_MODEL, standard_mix, trusted_positives
 from fadeout.llm.sentence_pieces import encode_texts
 from fadeout.llm.simhash import drop_near_duplicates
+from fadeout.session import build_session
+from fadeout.sources.folders import SharedPath, Versions
 from fadeout.sources.workspace import Workspace
 
+logger = logging.getLogger("fadeout.corpus_pipeline")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the trusted documents, and drop those that the classifier rejects.
@@ -70,11 +79,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    workspace = Workspace.scratch(spark)
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result under ``output``.
+
+    By default that is a new folder under ``spark.checkpoint.dir``. Each finished result names the
+    folder that it was made from, so a run that broke off resumes at its first unfinished stage.
+    Only the names are compared: give documents that changed in place a new ``output``.
+    """
+    workspace = Workspace(spark, output) if output else Workspace.scratch(spark)
+    docs, made_from = read_table(spark, sf_dir, "documents"), str(SharedPath(spark, sf_dir))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(workspace.path(name))
-        docs = spark.read.parquet(workspace.path(name))
+        results = Versions(spark, workspace.path(name))
+        stored = results.current()
+        if stored is None or results.note(stored) != made_from:
+            stored = results.next()
+            stage(spark, docs, sf_dir).write.parquet(stored)
+            results.finish(stored, made_from)
+        docs, made_from = spark.read.parquet(stored), stored
+        logger.info("%s left %d rows in %s", name, docs.count(), stored)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="shared folder for the stages' results; reuse it to resume")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    run(build_session("corpus pipeline"), args.dataset, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,6 +44,28 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, s
     assert name == "encoding" or result.dtypes == docs.dtypes
 
 
+def test_a_broken_run_resumes_and_another_dataset_starts_anew(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def keep(spark, docs, folder):
+        calls.append("keep")
+        return docs
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        return docs.where("raise_error('lost') IS NULL") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep), ("second", fail_once)])
+    old, new, output = (str(tmp_path / name) for name in ("old", "new", "output"))
+    dataset(spark, old, [(1, "old")], trusted=0)
+    dataset(spark, new, [(2, "new")], trusted=0)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, old, output)
+    assert [row.text for row in corpus_pipeline.run(spark, old, output).collect()] == ["old"]
+    assert calls == ["keep", "fail_once", "fail_once"]
+    assert [row.text for row in corpus_pipeline.run(spark, new, output).collect()] == ["new"]
+
+
 def test_empty_tables(spark, tmp_path):
     dataset(spark, tmp_path, [], trusted=0)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

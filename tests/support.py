@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fadeout.schema import EVENT_SCHEMA, WIRE_TYPES
 from fadeout.session import small_frame
-from fadeout.sources.dataset import TABLE_SCHEMAS
 
 SECOND, HOUR, DAY = 1_000, 3_600_000, 86_400_000
 CHURN = "Cancellation Confirmation"
@@ -60,10 +59,9 @@ def plan_of(frame: DataFrame) -> str:
 def run_sql(data_dir: str, statement: str) -> pyarrow.Table:
     """Run a DuckDB statement over a dataset folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

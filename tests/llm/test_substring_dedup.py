@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fadeout.llm.queries import repeated_passages
+from fadeout.llm.queries_sql import REPEATED_PASSAGES
 from fadeout.llm.substring_dedup import remove_repeats, rolling_hashes
 from fadeout.session import settings
 from tests.llm.support import (
@@ -18,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def brute_force(texts: dict, window: int):
@@ -84,6 +85,10 @@ def test_the_query_digests_the_kept_words(spark, sample_dir):
     assert rows_of(repeated_passages(spark, sample_dir)) == expected
 
 
+def test_the_query_equals_its_statement(spark, sample_dir):
+    assert_same_rows(repeated_passages(spark, sample_dir), run_sql(sample_dir, REPEATED_PASSAGES))
+
+
 def test_the_digest_ignores_the_kind_of_white_space(spark, tmp_path):
     corpus(spark, enumerate(ODD_TEXTS)).write.parquet(str(tmp_path / "documents.parquet"))
     digests = [row[-1] for row in rows_of(repeated_passages(spark, str(tmp_path)))]

@@ -5,10 +5,14 @@ encoding of their own text. So each prefix of a word has one possible last piece
 the automaton's matches that end there, that is compatible with the last piece before it. The ids
 are then read off that table backwards. The work is linear in the text, and nothing is shuffled.
 
+A word ends between any two characters that no piece has side by side. That is at spaces, but also
+within scripts that have none, so that words are short and each distinct one gets a single table.
+
 The ``sentencepiece`` library reads the model file and normalises; the segmentation is done here.
 """
 
 import functools
+import itertools
 import math
 import re
 from pathlib import Path
@@ -24,9 +28,9 @@ from fadeout.llm.batches import WordMemo, batched, offsets_of, to_lists
 from fadeout.llm.corpus import whole_text
 
 _SPACE = "▁"
-_WORDS = re.compile(f"{_SPACE}+[^{_SPACE}]*|[^{_SPACE}]+")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _NEVER = -math.inf
+_PAIR_BITS = 20
 
 
 def encode_texts(docs: DataFrame, model_file: str | Path, round_trip: bool = False) -> DataFrame:
@@ -95,19 +99,35 @@ class _PieceModel:
         self._automaton.make_automaton()
         self._compatible = functools.lru_cache(1 << 17)(self._stay_apart)
         self._words = WordMemo(self._encode_word)
+        pairs = "".join(a + b for piece in self._scores for a, b in itertools.pairwise(piece))
+        self._in_a_piece = np.zeros(1 << _PAIR_BITS, bool)
+        self._in_a_piece[_pair_slots(pairs)[::2]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        end = _pack([self.library.eos_id()])
-        packed = [
-            b"".join(map(self._words.__getitem__, _WORDS.findall(normalised))) + end
-            for normalised in map(self.library.normalize, texts.to_pylist())
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return to_lists(ids, offsets_of([len(each) // ids.itemsize for each in packed]))
+        words, firsts = self._split(list(map(self.library.normalize, texts.to_pylist())))
+        packed = list(map(self._words.__getitem__, words.dictionary.to_numpy(False)))
+        flat = np.frombuffer(b"".join(packed), np.int32)
+        per_word = to_lists(flat, offsets_of(list(map(len, packed))) // flat.itemsize)
+        in_order = per_word.take(words.indices)
+        bounds = in_order.offsets.to_numpy()[firsts]
+        ids = np.insert(in_order.values.to_numpy(), bounds[1:], self.library.eos_id())
+        return to_lists(ids, bounds + np.arange(len(bounds)))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         return pa.array([self._decode_one(ids.values.to_numpy()) for ids in id_lists], pa.string())
 
+    def _split(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in order, and where each text's begin and the last one's end."""
+        joined, bounds = "".join(texts), offsets_of(list(map(len, texts)))
+        is_cut = np.ones(len(joined) + 1, bool)
+        is_cut[1:-1] = ~self._in_a_piece[_pair_slots(joined)]
+        is_cut[bounds] = True
+        encoded = joined.encode()
+        opens_character = np.r_[np.frombuffer(encoded, np.uint8) >> 6 != 0b10, True]
+        cuts = np.flatnonzero(opens_character)[is_cut]
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, encoded)))
+        return words.dictionary_encode(), np.searchsorted(np.flatnonzero(is_cut), bounds)
+
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """At each step of merging ``piece`` alone: first symbol, last symbol, next merge's score.
 
@@ -184,10 +204,16 @@ def _checked_model(serialized: bytes) -> bytes:
     pieces = map(model.library.id_to_piece, range(model.library.get_piece_size()))
     probe = "".join(pieces).replace(_SPACE, " ") + "\U0010fffd"
     if model.encode(pa.array([probe]))[0].as_py() != model.library.encode(probe, add_eos=True):
-        raise ValueError("Only BPE models without user-defined or multi-word pieces are supported")
+        raise ValueError("Only BPE models without user-defined pieces are supported")
     return serialized
 
 
+def _pair_slots(text: str) -> np.ndarray:
+    """A hash of each two neighbouring characters. A collision only leaves a word longer."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return (points[:-1] * 0x9E3779B1 + points[1:] * 0x85EBCA77) >> (32 - _PAIR_BITS)
+
+
 def _pack(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 

@@ -34,6 +34,12 @@ def test_any_text_is_encoded_and_decoded_like_the_library(table, text):
     assert table.decode(ids).to_pylist() == LIBRARY.decode(ids.to_pylist())
 
 
+@given(st.lists(st.text("the ré日", max_size=6), max_size=8))
+def test_no_piece_joins_neighbouring_texts_of_a_batch(table, texts):
+    expected = [LIBRARY.encode(text, add_eos=True) for text in texts]
+    assert table.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_odd_long_and_repeated_rows(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(400_000, 1), "ab" * 50_000]), (4, "one"), (None, "x")]
     encoded = encode_texts(with_clashing_columns(corpus(spark, rows)), MODEL, round_trip=True)

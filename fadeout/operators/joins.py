@@ -13,8 +13,9 @@ from fadeout.session import broadcast_limit, materialize, shuffle_partitions
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _FIELD_BYTES = 16
 
-# A hot key is cut into pieces of about a quarter of an evenly loaded shuffle partition.
-_PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces of which this many fill an evenly loaded shuffle partition. They are
+# dealt by hash, so they must be small for the partitions to get nearly equal shares.
+_PIECES_PER_PARTITION = 16
 
 # Where no counts are given, hot keys are spotted in this share of the rows.
 _SPOTTING_SHARE = 0.01

@@ -35,6 +35,37 @@ class WordMemo(dict):
         return value
 
 
+class ArrayMemo:
+    """Applies a function to arrays of distinct words, and remembers its results for short ones.
+
+    They are kept as Arrow arrays, at some 40 bytes each. Once there are more than ``entries``, only
+    those of the latest call stay, among which are all frequent words.
+    """
+
+    LONGEST_WORD = 40
+
+    def __init__(
+        self, compute: Callable[[str], object], returns: pa.DataType, entries: int = 1_000_000
+    ):
+        self._compute, self._entries = compute, entries
+        self._known = pa.schema({"word": pa.large_string(), "result": returns}).empty_table()
+
+    def __call__(self, words: pa.LargeStringArray) -> pa.Array:
+        # Hashing the few words and probing with the many known ones stays in the CPU's cache.
+        places = pc.index_in(self._known["word"], words)
+        met, met_at = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), met_at)
+        unmet = words.take(new_at)
+        results = pa.array(map(self._compute, unmet.to_numpy(False)), met["result"].type)
+        new = pa.table([unmet, results], met.schema)
+
+        short = new.filter(pc.less_equal(pc.binary_length(unmet), self.LONGEST_WORD))
+        has_room = len(self._known) + len(short) <= self._entries
+        self._known = pa.concat_tables([self._known if has_room else met, short]).combine_chunks()
+        answers = pa.concat_arrays([*met["result"].chunks, results])
+        return answers.take(np.argsort(np.r_[met_at, new_at]))
+
+
 def expose_package() -> None:
     """Let a local session's Python workers import this package; clusters use ``--py-files``."""
     context = SparkSession.active().sparkContext
@@ -85,6 +116,31 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, words.indices.to_numpy(), owners.to_numpy()
 
 
+def code_points(text: str) -> np.ndarray:
+    """The number of each character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def cut_texts(
+    texts: list[str], apart: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts of all texts in order, and where each text's begin and the last one's end.
+
+    ``apart`` gets code points, and tells for each two neighbours whether to cut between them.
+    """
+    joined, bounds = "".join(texts), offsets_of(list(map(len, texts)))
+    is_cut = np.ones(len(joined) + 1, bool)
+    is_cut[1:-1] = apart(code_points(joined))
+    is_cut[bounds] = True
+    encoded = joined.encode()
+    opens_character = np.r_[np.frombuffer(encoded, np.uint8) >> 6 != 0b10, True]
+    opens_part = np.zeros_like(opens_character)
+    opens_part[opens_character] = is_cut
+    cuts = np.flatnonzero(opens_part)
+    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, encoded)))
+    return parts.dictionary_encode(), np.searchsorted(np.flatnonzero(is_cut), bounds)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as the rows of a matrix of doubles."""
     return np.asarray(pc.list_flatten(lists), np.float64).reshape(len(lists), width)

@@ -10,26 +10,31 @@ keys, are a broadcast table of bounded size that each task looks up. All others
 import functools
 import itertools
 import re
-from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fadeout.llm.batches import WordMemo, batched
+from fadeout.llm.batches import ArrayMemo, batched, cut_texts, offsets_of
 from fadeout.llm.corpus import settle, whole_text
 from fadeout.operators.joins import attach
 
 # The characters with Unicode's White_Space property.
-_BLANKS = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-_FRAGMENTS = re.compile(f"[{_BLANKS}]+[^{_BLANKS}]*|[^{_BLANKS}]+")
+_BLANKS = [
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+]
 _PROBE = "It's  2024,\n\n  naïve words\t(and more) ...\n end "
 
 _LONGEST_COMMON = 40
-_TALLY = pa.struct({"settled": pa.int64(), "open": pa.map_(pa.string(), pa.int32())})
+_PIECE_COUNTS = pa.schema({"pretoken": pa.string(), "pieces": pa.int64()})
 
 
 def count_tokens(
@@ -74,10 +79,10 @@ def count_tokens(
     return tallies.join(sums, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
-def _common_pretokens(docs: DataFrame, tokenizer: Broadcast, limit: int) -> dict[str, int]:
+def _common_pretokens(docs: DataFrame, tokenizer: Broadcast, limit: int) -> pa.Table:
     """The piece counts of the short pre-tokens that the most documents have."""
-    nothing = docs.sparkSession.sparkContext.broadcast({})
-    common = (
+    nothing = docs.sparkSession.sparkContext.broadcast(_PIECE_COUNTS.empty_table())
+    return (
         docs.select(_tally(tokenizer, nothing).alias("tally"))
         .select(F.explode(F.map_keys("tally.open")).alias("pretoken"))
         .where(F.length("pretoken") <= _LONGEST_COMMON)
@@ -87,25 +92,30 @@ def _common_pretokens(docs: DataFrame, tokenizer: Broadcast, limit: int) -> dict
         .limit(limit)
         .select("pretoken", _pieces(tokenizer).alias("pieces"))
         .toArrow()
+        .combine_chunks()
     )
-    return dict(zip(common["pretoken"].to_pylist(), common["pieces"].to_pylist()))
 
 
 def _tally(tokenizer: Broadcast, common: Broadcast) -> Column:
     """A text's tokens that ``common`` has ``settled``, and the frequencies left ``open``."""
 
     def tally(texts: pa.Array) -> pa.Array:
-        splitter, known, tallies = _splitter(tokenizer.value), common.value, []
-        for text in texts.to_pylist():
-            settled, frequencies = splitter.frequencies(text)
-            still_open = []
-            for pretoken, frequency in frequencies.items():
-                if (pieces := known.get(pretoken)) is None:
-                    still_open.append((pretoken, frequency))
-                else:
-                    settled += frequency * pieces
-            tallies.append((settled, still_open))
-        return pa.array(tallies, _TALLY)
+        specials, pretokens, owners = _splitter(tokenizer.value).split(texts)
+        vocabulary, known = pretokens.dictionary, common.value
+        # A pre-token in the low half and its text in the high half.
+        owned, uses = np.unique(owners << 32 | pretokens.indices.to_numpy(), return_counts=True)
+        owners, numbers = np.divmod(owned, 1 << 32)
+        pieces = known["pieces"].take(pc.index_in(vocabulary, known["pretoken"])).take(numbers)
+        settled = np.bincount(owners, uses * pieces.fill_null(0).to_numpy(), len(texts))
+
+        is_open = pieces.is_null().to_numpy()
+        still_open = pa.MapArray.from_arrays(
+            np.searchsorted(owners[is_open], np.arange(len(texts) + 1)).astype(np.int32),
+            vocabulary.take(numbers[is_open]),
+            uses[is_open].astype(np.int32),
+        )
+        columns = [specials + settled.astype(np.int64), still_open]
+        return pa.StructArray.from_arrays(columns, ["settled", "open"])
 
     return batched(tally, whole_text(), "settled long, open map<string, int>")
 
@@ -128,7 +138,7 @@ class _Splitter:
         self._added = list(tokenizer.get_added_tokens_decoder().values())
         longest_first = sorted((token.content for token in self._added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._fragments = WordMemo(self._pretokens)
+        self._fragments = ArrayMemo(self._pretokens, pa.list_(pa.string()))
 
     def check(self) -> None:
         """Refuse a tokenizer that looks further than a word and the space before it."""
@@ -137,21 +147,34 @@ class _Splitter:
             if is_normalised or token.lstrip or token.rstrip or token.single_word:
                 raise ValueError(f"The added token {token.content} must match literally")
         splits = self._pre_tokenizer is not None
-        if not splits or self.frequencies(_PROBE)[1] != Counter(self._pretokens(_PROBE)):
+        if not splits or self.split(pa.array([_PROBE]))[1].to_pylist() != self._pretokens(_PROBE):
             raise ValueError("The pre-tokenizer must split ahead of white space")
 
-    def frequencies(self, text: str) -> tuple[int, Counter]:
-        """The number of special tokens in a text, and how often it has each pre-token."""
-        stretches, frequencies = self._special.split(text), Counter()
-        for stretch in stretches:
-            pretokens = map(self._fragments.__getitem__, _FRAGMENTS.findall(stretch))
-            frequencies.update(itertools.chain.from_iterable(pretokens))
-        return len(stretches) - 1, frequencies
-
-    def _pretokens(self, fragment: str) -> tuple[str, ...]:
+    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+        """Each text's number of special tokens; all pre-tokens in order; and the text of each."""
+        stretches = list(map(self._special.split, texts.to_pylist()))
+        first_stretches = offsets_of(list(map(len, stretches)))
+        fragments, first_fragments = cut_texts([*itertools.chain(*stretches)], _ends_word)
+        per_fragment = self._fragments(fragments.dictionary)
+        numbered = per_fragment.flatten().dictionary_encode()
+        numbers = pa.ListArray.from_arrays(per_fragment.offsets, numbered.indices)
+        in_order = numbers.take(fragments.indices)
+        sizes = np.diff(in_order.offsets.to_numpy()[first_fragments[first_stretches]])
+        return (
+            np.diff(first_stretches) - 1,
+            pa.DictionaryArray.from_arrays(in_order.values, numbered.dictionary),
+            np.repeat(np.arange(len(texts)), sizes),
+        )
+
+    def _pretokens(self, fragment: str) -> list[str]:
         if self._normaliser is not None:
             fragment = self._normaliser.normalize_str(fragment)
-        return tuple([pretoken for pretoken, _ in self._pre_tokenizer.pre_tokenize_str(fragment)])
+        return [pretoken for pretoken, _ in self._pre_tokenizer.pre_tokenize_str(fragment)]
+
+
+def _ends_word(points: np.ndarray) -> np.ndarray:
+    is_blank = np.isin(points, _BLANKS)
+    return ~is_blank[:-1] & is_blank[1:]
 
 
 @functools.lru_cache(maxsize=1)

@@ -33,6 +33,12 @@ def test_odd_long_and_repeated_rows_whatever_is_broadcast(spark, at_scale, file,
     assert Counter(rows_of(counts)) == Counter(counted(rows, file))
 
 
+@pytest.mark.parametrize("text", [None, " ", "<|endoftext|>"])
+def test_a_table_without_any_pretoken(spark, text):
+    rows = [(1, text), (2, text)]
+    assert rows_of(count_tokens(corpus(spark, rows), WORD_BPE)) == counted(rows, WORD_BPE)
+
+
 def test_an_empty_table(spark):
     assert count_tokens(corpus(spark, []), WORD_BPE).collect() == []
 

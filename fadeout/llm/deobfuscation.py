@@ -8,7 +8,11 @@ import unicodedata
 from collections.abc import Callable
 from typing import NamedTuple
 
+# The English number words below a hundred, and their values.
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = dict(zip((*DIGIT_WORDS, *_TEENS, *_TENS), (*range(20), *range(20, 100, 10))))
 
 # Characters that pass for ASCII although Unicode does not fold them: Cyrillic, Greek, punctuation.
 _LOOKALIKES = {
@@ -29,6 +33,12 @@ _GAP = r"\s{0,3}"
 _DOT = rf"{_GAP}{_OPEN}(?:dot|\.){_CLOSE}{_GAP}| dot | ?(?:_dot_|-dot-) ?"
 _AT = rf"{_GAP}{_OPEN}(?:at|@){_CLOSE}{_GAP}| (?:@|_at_|-at-) |%40"
 
+# A digit belongs to a hundred only after "and": "eight hundred five" begins a phone number.
+_UNIT = f"(?:{'|'.join(DIGIT_WORDS[1:])})"
+_TWO_DIGITS = rf"(?:{'|'.join(_TEENS)}|(?:{'|'.join(_TENS)})(?:[ -]{_UNIT})?)\b"
+_LARGER_NUMBER = (
+    rf"\b(?:({_UNIT})[ -]hundred\b((?: and)? {_TWO_DIGITS}| and {_UNIT}\b)?|({_TWO_DIGITS}))"
+)
 # A spelled digit takes with it what parts it from the next digit, or from the next spelled group.
 _SPELLED_GROUP = rf"{_DIGIT_WORD}[ -](?:{'|'.join((*DIGIT_WORDS, 'oh', *_MULTIPLES))})\b"
 _SPELLED_DIGIT = (
@@ -52,10 +62,11 @@ _BARE_AT = (
 _INVITED = r"\b(?:(?<=mail )|(?<=mail: )|(?<=write to ))(?!(?:me|us|you|him|her|them|it) )"
 _NAME_AND_BARE_AT = rf"((?<=[a-z])[._0-9][a-z0-9]{{0,63}}+|{_INVITED}[a-z]++) at {_BEFORE_DOMAIN}"
 
-# A text in which this RE2 pattern finds nothing has no digit and no @, not even once normalised.
+# A text in which this RE2 pattern finds nothing has no identifier, not even once normalised.
 CUE = (
     rf"[0-9@]|&#|{_UNUSUAL}"
     rf"|(?i:{_DIGIT_WORD}|\bdot\b|_dot_|[_-]at[_-]|{_OPEN}(?:at|\.)| at [a-z-]+\.[a-z-])"
+    rf"|(?i:\b{_TWO_DIGITS}\W+(?:{_TWO_DIGITS}|point|oh|{'|'.join(_MULTIPLES)}))"
 )
 
 
@@ -124,6 +135,14 @@ def _as_number(match: re.Match) -> str:
     return word.translate(_LETTERS_AS_DIGITS) if is_number else word
 
 
+def _digit_by_digit(match: re.Match) -> str:
+    """A larger number as its spelled digits, which the next transducer reads."""
+    hundreds, *rest = (part.lower() for part in match.groups(""))
+    below = sum(NUMBER_WORDS.get(word, 0) for word in re.split("[ -]", "".join(rest)))
+    number = 100 * NUMBER_WORDS.get(hundreds, 0) + below
+    return " ".join(DIGIT_WORDS[int(digit)] for digit in str(number))
+
+
 def _multiplied(match: re.Match) -> str:
     return match[2] * _MULTIPLES[match[1].lower()]
 
@@ -140,7 +159,8 @@ def _transducers() -> list[tuple[re.Pattern, Callable[[re.Match], str]]]:
         f"{_INVISIBLE}+": lambda _: "",
         f"{_UNUSUAL}+": lambda match: match[0].translate(homoglyphs),
         r"\b(?-i:[0-9OoIl]{2,19})\b": _as_number,
-        _SPELLED_DIGIT: lambda match: str(DIGIT_WORDS.index(match[1].lower())),
+        _LARGER_NUMBER: _digit_by_digit,
+        _SPELLED_DIGIT: lambda match: str(NUMBER_WORDS[match[1].lower()]),
         r"(?:(?<=[0-9]),?[ -]|\b)(double|triple)[ -]([0-9])": _multiplied,
         r"(?<=[0-9]),?(?:[ -]oh){1,9},?[ -](?=[0-9])": _noughts,
         rf"(?:\bplus|{_OPEN}plus{_CLOSE}) ?(?=[0-9])": lambda _: "+",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fadeout.llm.batches import batched
 from fadeout.llm.corpus import whole_text
-from fadeout.llm.deobfuscation import CUE, DIGIT_WORDS, Normalised
+from fadeout.llm.deobfuscation import CUE, NUMBER_WORDS, Normalised
 
 _SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
 
@@ -101,7 +101,7 @@ def find_spans(text: str) -> list[Span]:
             start, end = normalised.source_span(*bounds)
             beyond = "".join(text[at] for at in range(start, end) if (kind, at) not in held)
             # A lone "one" beside a complete number is just the next word.
-            if beyond and beyond.strip(" -").lower() not in DIGIT_WORDS:
+            if beyond and beyond.strip(" -").lower() not in NUMBER_WORDS:
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 

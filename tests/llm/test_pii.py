@@ -22,7 +22,7 @@ PLAIN_PATTERNS = {
 BITS = [*"a_@.- +()01９\n", "a@b.c", "1.2.", "0255", "256", "0000 ", "4111111111111111", "+1555"]
 BITS += [" at ", " dot ", "[at]", "(.)", " one", " TWO ", "plus ", "\N{ZERO WIDTH SPACE}"]
 BITS += [" AT ", "mail.org", "_at_", " -at- ", "_dot_", "-dot-", " . ", "&#xAE;", "%40", "mail "]
-BITS += [" oh ", " double ", "O", "l"]
+BITS += [" oh ", " double ", "O", "l", "ten.", "ten ten ten ", " Forty", " hundred", " point "]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -74,11 +74,16 @@ def test_plain_spans_are_those_of_the_simple_patterns_and_the_cue_hides_none(tex
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "192 . 0 . 2 . 1"),
         ("ip", "one nine two point zero point two point one"),
+        ("ip", "one ninety-two dot zero dot two dot Fourteen"),
+        ("ip", "two hundred and three dot zero dot one hundred thirteen dot sixty"),
+        ("ip", "ten point ten point twenty point eleven"),
+        ("card", "forty twelve, eighty-eight eighty-eight, eighty eight 88 eighteen eighty-one"),
         ("card", "4O12 8888 8888 188l"),
         ("card", "four one one one, one one one one,\none one one one  one triple one"),
         ("card", "four 111 1111 one one one one 111 One"),
         ("card", "٤" + "١" * 15),
         ("phone", "plus one five-five-five 010 nine nine 42"),
+        ("phone", "plus one eight hundred five five five oh one ninety-nine"),
         ("phone", "(plus) one triple five oh one oh double nine four two"),
     ],
 )
@@ -91,6 +96,7 @@ def test_a_disguise_is_traced_to_its_source_characters(kind, disguise):
 def test_everyday_words_are_left_alone():
     assert not find_spans("Look at example.org at one or two, plus a dot on someone's ninety.")
     assert not any(span.disguised for span in find_spans("Call +1 555 010 9942 one day"))
+    assert not any(span.disguised for span in find_spans("Call +1 555 010 9942 twenty times"))
 
 
 @pytest.mark.parametrize(
@@ -100,6 +106,7 @@ def test_everyday_words_are_left_alone():
         "Mail us at example.org, or write to them at example.org.",
         "We met@noon . Then we left.",
         "Oh, a double one, at 3 point 5 or 10l of oil.",
+        "From nineteen eighty-four to twenty twenty, ten plus ten often made two hundred.",
     ],
 )
 def test_near_misses_of_a_disguise_are_left_alone(text):

@@ -17,24 +17,6 @@ import fadeout
 SLICE_SIZE = 2 << 20
 
 
-class WordMemo(dict):
-    """Remembers a function's results for short strings, and starts afresh when it is full."""
-
-    ENTRIES, LONGEST_KEY = 300_000, 40
-
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self._compute = compute
-
-    def __missing__(self, word: str) -> object:
-        value = self._compute(word)
-        if len(word) <= self.LONGEST_KEY:
-            if len(self) >= self.ENTRIES:
-                self.clear()
-            self[word] = value
-        return value
-
-
 class ArrayMemo:
     """Applies a function to arrays of distinct words, and remembers its results for short ones.
 

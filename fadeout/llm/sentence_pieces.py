@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fadeout.llm.batches import WordMemo, batched, offsets_of, to_lists
+from fadeout.llm.batches import ArrayMemo, batched, code_points, cut_texts, to_lists
 from fadeout.llm.corpus import whole_text
 
 _SPACE = "▁"
@@ -75,7 +75,7 @@ class _PieceModel:
 
     def __init__(self, serialized: bytes):
         self.library = library = SentencePieceProcessor(model_proto=serialized)
-        self._scores, self._packed_ids, self._byte_ids, surfaces = {}, {}, {}, []
+        self._scores, self._piece_ids, self._byte_ids, surfaces = {}, {}, {}, []
         for number in range(library.get_piece_size()):
             piece = library.id_to_piece(number)
             if library.is_byte(number):
@@ -85,7 +85,7 @@ class _PieceModel:
                 surfaces.append(library.decode([number]).encode())
             else:
                 self._scores[piece] = library.get_score(number)
-                self._packed_ids[piece] = _pack([number])
+                self._piece_ids[piece] = (number,)
                 surfaces.append(piece.replace(_SPACE, " ").encode())
         self._surfaces = np.array(surfaces, object)
         self._silent = np.array([not surface for surface in surfaces])
@@ -98,17 +98,15 @@ class _PieceModel:
                 self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
         self._compatible = functools.lru_cache(1 << 17)(self._stay_apart)
-        self._words = WordMemo(self._encode_word)
+        self._words = ArrayMemo(self._encode_word, pa.list_(pa.int32()))
         pairs = "".join(a + b for piece in self._scores for a, b in itertools.pairwise(piece))
         self._in_a_piece = np.zeros(1 << _PAIR_BITS, bool)
-        self._in_a_piece[_pair_slots(pairs)[::2]] = True
+        self._in_a_piece[_pair_slots(code_points(pairs))[::2]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words, firsts = self._split(list(map(self.library.normalize, texts.to_pylist())))
-        packed = list(map(self._words.__getitem__, words.dictionary.to_numpy(False)))
-        flat = np.frombuffer(b"".join(packed), np.int32)
-        per_word = to_lists(flat, offsets_of(list(map(len, packed))) // flat.itemsize)
-        in_order = per_word.take(words.indices)
+        normalised = list(map(self.library.normalize, texts.to_pylist()))
+        words, firsts = cut_texts(normalised, lambda points: ~self._in_a_piece[_pair_slots(points)])
+        in_order = self._words(words.dictionary).take(words.indices)
         bounds = in_order.offsets.to_numpy()[firsts]
         ids = np.insert(in_order.values.to_numpy(), bounds[1:], self.library.eos_id())
         return to_lists(ids, bounds + np.arange(len(bounds)))
@@ -116,18 +114,6 @@ class _PieceModel:
     def decode(self, id_lists: pa.Array) -> pa.Array:
         return pa.array([self._decode_one(ids.values.to_numpy()) for ids in id_lists], pa.string())
 
-    def _split(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all texts in order, and where each text's begin and the last one's end."""
-        joined, bounds = "".join(texts), offsets_of(list(map(len, texts)))
-        is_cut = np.ones(len(joined) + 1, bool)
-        is_cut[1:-1] = ~self._in_a_piece[_pair_slots(joined)]
-        is_cut[bounds] = True
-        encoded = joined.encode()
-        opens_character = np.r_[np.frombuffer(encoded, np.uint8) >> 6 != 0b10, True]
-        cuts = np.flatnonzero(opens_character)[is_cut]
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, encoded)))
-        return words.dictionary_encode(), np.searchsorted(np.flatnonzero(is_cut), bounds)
-
     def _merge_history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """At each step of merging ``piece`` alone: first symbol, last symbol, next merge's score.
 
@@ -160,7 +146,7 @@ class _PieceModel:
             else:
                 j += 1
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         # last[i] ends the encoding of word[: i + 1]. Where no longer piece does, word[i] does.
         last, settled, compatible = list(word), -1, self._compatible
         for end, piece in self._automaton.iter(word):
@@ -171,14 +157,14 @@ class _PieceModel:
         backwards, end = [], len(word) - 1
         while end >= 0:
             piece = last[end]
-            backwards.append(self._packed_ids.get(piece) or self._unknown(piece))
+            backwards += self._piece_ids.get(piece) or reversed(self._unknown(piece))
             end -= len(piece)
-        return b"".join(reversed(backwards))
+        return backwards[::-1]
 
-    def _unknown(self, character: str) -> bytes:
+    def _unknown(self, character: str) -> list[int]:
         if not self._byte_ids:
             raise ValueError("The model needs byte fallback")
-        return _pack([self._byte_ids[byte] for byte in character.encode()])
+        return [self._byte_ids[byte] for byte in character.encode()]
 
     def _decode_one(self, ids: np.ndarray) -> str:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.library.unk_id())
@@ -208,16 +194,11 @@ def _checked_model(serialized: bytes) -> bytes:
     return serialized
 
 
-def _pair_slots(text: str) -> np.ndarray:
+def _pair_slots(points: np.ndarray) -> np.ndarray:
     """A hash of each two neighbouring characters. A collision only leaves a word longer."""
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     return (points[:-1] * 0x9E3779B1 + points[1:] * 0x85EBCA77) >> (32 - _PAIR_BITS)
 
 
-def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
 def _utf8(data: bytes) -> str:
     try:
         return data.decode()

@@ -1,9 +1,10 @@
 """Selecting, ordering and de-duplicating events."""
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fadeout.functions import ColumnOrName
@@ -28,6 +29,9 @@ CONTEXT_SOURCES = {"state": "location", "device": "useragent"}
 # Up to this many days are selected by a filter that reaches the files; more take a join.
 _MAX_DAYS_IN_FILTER = 100
 
+# The filter of repeated rows has at most 2 ** 20 words of 64 bits; a row sets four bits of one.
+_FILTER_ADDRESS_BITS, _FILTER_BITS_PER_ROW = 20, 4
+
 _TIE_BREAKERS = ("userid", "sessionid", "iteminsession", "page", "level")
 
 
@@ -117,8 +121,31 @@ def deduplicate(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """The different rows, each with its number of ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """The different rows, each with its number of ``copies``.
+
+    Digests that come more than once make a Bloom filter of bounded size. A row outside it has no
+    copy and is never shuffled. The others are compared on all columns, so neither a collision nor
+    a full filter changes the result. ``rows`` is read three times and must give the same each time.
+    """
+    digest = F.col("_digest")
+    digested = rows.withColumn("_digest", F.xxhash64(*rows.columns))
+    repeated = digested.groupBy(digest).count().where(F.col("count") > 1)
+    word, bits = _filter_place(digest)
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    marked = digested.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    single = marked.where(~may_repeat).select(*rows.columns, F.lit(1).cast("long").alias("copies"))
+    return single.union(marked.where(may_repeat).groupBy(*rows.columns).count())
+
+
+def _filter_place(digest: Column) -> tuple[Column, Column]:
+    """The number of the digest's word in the filter, and the bits that it sets there."""
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_ROW)]
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_ADDRESS_BITS)
+    return word, functools.reduce(Column.bitwiseOR, bits)
 
 
 def on_same_days(events: DataFrame, arrivals: DataFrame) -> DataFrame:
